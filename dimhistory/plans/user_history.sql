@@ -1,0 +1,24 @@
+-- Type 2 history of user accounts from the CDC events (DuckDB dialect).
+WITH valid AS (
+  SELECT * FROM user_cdc WHERE userId IS NOT NULL AND sequenceNum IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, sequenceNum ORDER BY event_id DESC) AS rn
+  FROM valid
+), ev AS (
+  SELECT userId, sequenceNum, city, email, plan, address,
+         coalesce(operation = 'DELETE', false) AS is_delete
+  FROM ranked WHERE rn = 1
+), marked AS (
+  SELECT *, lag(is_delete) OVER w AS prev_delete, lag(city) OVER w AS p_city,
+         lag(email) OVER w AS p_email, lag(plan) OVER w AS p_plan, lag(address) OVER w AS p_address
+  FROM ev WINDOW w AS (PARTITION BY userId ORDER BY sequenceNum)
+), kept AS (
+  SELECT * FROM marked
+  WHERE NOT coalesce(NOT is_delete AND NOT prev_delete
+                     AND city IS NOT DISTINCT FROM p_city AND email IS NOT DISTINCT FROM p_email
+                     AND plan IS NOT DISTINCT FROM p_plan AND address IS NOT DISTINCT FROM p_address, false)
+), ended AS (
+  SELECT *, lead(sequenceNum) OVER (PARTITION BY userId ORDER BY sequenceNum) AS end_at FROM kept
+)
+SELECT userId, city, email, plan, address, sequenceNum AS __START_AT, end_at AS __END_AT
+FROM ended WHERE NOT is_delete
