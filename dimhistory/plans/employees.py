@@ -19,6 +19,7 @@ from dimhistory.config import job_root
 from dimhistory.functions import hashing, schema
 from dimhistory.functions.compare import same_values
 from dimhistory.functions.keys import assign_identity, max_key
+from dimhistory.operators import changes
 from dimhistory.operators import merge as m
 from dimhistory.operators import scd2
 from dimhistory.operators.diff import change_feed
@@ -377,3 +378,19 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     upd = batches.updates(spark, data_dir)
     return schema.derive_version_columns(upd.select("batch_id", "id", "name", "age", "dept", "extracted_at"),
                                          F.to_date("extracted_at")).drop("extracted_at")
+
+
+def batches_history(all_updates: DataFrame) -> DataFrame:
+    """Type 2 history of the extracted values, treating the batches as a change stream.
+
+    Each batch is cleaned under the loading rules, so an id has at most one
+    row per batch; rows are sequenced by ``extracted_at`` and no-op repeats
+    of the previous values are dropped. Batches never delete.
+    """
+    kept, _ = batches.split_batch(all_updates.select(*batches.BATCH_COLUMNS), group=["batch_id"])
+    return changes.apply_changes(kept.select(*batches.KEYS, *batches.TRACKED, "extracted_at"),
+                                 batches.KEYS, ["extracted_at"], payload=batches.TRACKED)
+
+
+def update_batches_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches_history(batches.updates(spark, data_dir))
