@@ -168,3 +168,22 @@ def latest_state(events: DataFrame, keys: str | Sequence[str], sequence_by: str
               .agg(F.max_by(F.struct(*columns, _DELETE), F.struct(*seq)).alias(_ROW)))
     return (latest.where(~F.col(f"{_ROW}.{_DELETE}"))
             .select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in columns if c not in keys]))
+
+
+def versions_sql(events_sql: str, key: str, order: list[str], payload: list[str]) -> str:
+    """The Type 2 rule of ``apply_changes`` written as SQL, for checking results.
+
+    ``events_sql`` must give one row per (key, order) with the payload
+    columns and a boolean ``is_delete``.
+    """
+    lags = ", ".join(f"lag({c}) OVER w AS __p{i}" for i, c in enumerate(payload))
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM __p{i}" for i, c in enumerate(payload))
+    by = ", ".join(order)
+    return f"""
+WITH ev AS ({events_sql}),
+marked AS (SELECT *, lag(is_delete) OVER w AS __pd, {lags}
+           FROM ev WINDOW w AS (PARTITION BY {key} ORDER BY {by})),
+kept AS (SELECT * FROM marked WHERE NOT coalesce(NOT is_delete AND NOT __pd AND {same}, false)),
+ended AS (SELECT *, lead({order[0]}) OVER (PARTITION BY {key} ORDER BY {by}) AS __END_AT FROM kept)
+SELECT {key}, {", ".join(payload)}, {order[0]} AS __START_AT, __END_AT FROM ended WHERE NOT is_delete
+"""

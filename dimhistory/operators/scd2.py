@@ -165,6 +165,8 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: S
     Fails if a key has several current versions.
     """
     keys, tracked = list(keys), list(tracked)
+    if batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
+        raise ValueError("the batch gives a key more than once; clean it first")
     if check_single_current(dim, keys).limit(1).count():
         raise ValueError("a key has more than one current version")
     base = max_key(dim, SURROGATE)

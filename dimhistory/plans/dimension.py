@@ -262,3 +262,98 @@ def hours_by_dept_as_of(spark, data_dir):
 
 def late_fact_restatement(spark, data_dir):
     return late_restatements(timesheets(spark, data_dir), dimension(spark, data_dir))
+
+
+# The same results in SQL (DuckDB dialect), used to check the jobs above.
+
+ORDERED_HISTORY_SQL = "SELECT * FROM dim_employee ORDER BY id, valid_from, surrogate_id"
+
+DIM_AS_OF_VIEW_SQL = """
+SELECT surrogate_id, id, name, age, dept FROM dim_employee
+WHERE valid_from <= DATE '2022-06-30' AND (valid_to IS NULL OR DATE '2022-06-30' < valid_to)
+"""
+
+DIM_CURRENT_VIEW_SQL = """
+SELECT id, name, age, dept, valid_from AS since FROM dim_employee WHERE is_current
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY valid_from DESC, surrogate_id DESC) = 1
+"""
+
+DIM_INTEGRITY_REPORT_SQL = """
+WITH multi AS (SELECT id FROM dim_employee WHERE is_current GROUP BY id HAVING count(*) > 1),
+spans AS (SELECT *, lag(valid_to) OVER w AS prev_to, lag(true) OVER w AS has_prev
+          FROM dim_employee WHERE valid_to IS NULL OR valid_to <> valid_from
+          WINDOW w AS (PARTITION BY id ORDER BY valid_from, valid_to IS NULL, valid_to, surrogate_id))
+SELECT id, surrogate_id, 'multiple_current' AS problem FROM dim_employee WHERE is_current AND id IN (SELECT id FROM multi)
+UNION ALL SELECT id, surrogate_id, 'open_not_current' FROM dim_employee WHERE valid_to IS NULL AND NOT is_current
+UNION ALL SELECT id, surrogate_id, 'closed_current' FROM dim_employee WHERE valid_to IS NOT NULL AND is_current
+UNION ALL SELECT id, surrogate_id, 'negative_interval' FROM dim_employee WHERE valid_to < valid_from
+UNION ALL SELECT id, surrogate_id, 'overlap' FROM spans WHERE has_prev AND (prev_to IS NULL OR valid_from < prev_to)
+UNION ALL SELECT id, surrogate_id, 'gap' FROM spans WHERE has_prev AND valid_from > prev_to
+"""
+
+DIM_MONTHLY_CHANGES_SQL = """
+WITH e AS (SELECT date_trunc('month', valid_from)::DATE AS month, 1 AS o, 0 AS c FROM dim_employee
+           UNION ALL SELECT date_trunc('month', valid_to)::DATE, 0, 1 FROM dim_employee WHERE valid_to IS NOT NULL)
+SELECT month, sum(o) AS opened, sum(c) AS closed FROM e GROUP BY month
+"""
+
+DIM_ATTRIBUTE_CHANGES_SQL = """
+WITH x AS (SELECT *, lag(name) OVER w AS pn, lag(age) OVER w AS pa, lag(dept) OVER w AS pd,
+                  lag(true) OVER w AS has_prev
+           FROM dim_employee WINDOW w AS (PARTITION BY id ORDER BY valid_from, surrogate_id))
+SELECT id, valid_from, 'name', pn, name FROM x WHERE has_prev AND name IS DISTINCT FROM pn
+UNION ALL SELECT id, valid_from, 'age', pa::VARCHAR, age::VARCHAR FROM x WHERE has_prev AND age IS DISTINCT FROM pa
+UNION ALL SELECT id, valid_from, 'dept', pd, dept FROM x WHERE has_prev AND dept IS DISTINCT FROM pd
+"""
+
+DIM_COLLAPSE_NOOP_VERSIONS_SQL = """
+WITH x AS (SELECT *, coalesce(lag(valid_to) OVER w = valid_from AND lag(name) OVER w IS NOT DISTINCT FROM name
+                              AND lag(age) OVER w IS NOT DISTINCT FROM age
+                              AND lag(dept) OVER w IS NOT DISTINCT FROM dept, false) AS joins_prev
+           FROM dim_employee WINDOW w AS (PARTITION BY id ORDER BY valid_from, surrogate_id)),
+r AS (SELECT *, sum(CASE WHEN joins_prev THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY id ORDER BY valid_from, surrogate_id) AS run FROM x)
+SELECT first(surrogate_id ORDER BY valid_from, surrogate_id) AS surrogate_id, id, min(name), min(age), min(dept),
+       min(valid_from), first(valid_to ORDER BY valid_from DESC, surrogate_id DESC),
+       first(is_current ORDER BY valid_from DESC, surrogate_id DESC)
+FROM r GROUP BY id, run
+"""
+
+DIM_TO_CHANGE_EVENTS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT id, 'upsert' AS op, name, age, dept, valid_from AS at FROM dim_employee
+  UNION ALL
+  SELECT id, 'delete', NULL, NULL, NULL, valid_to FROM dim_employee d
+  WHERE valid_to IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dim_employee n WHERE n.id = d.id AND n.valid_from = d.valid_to))
+"""
+
+TIMESHEET_VERSION_LOOKUP_SQL = """
+SELECT entry_id, id, work_date, hours, surrogate_id, dept FROM (
+  SELECT t.entry_id, t.id, t.work_date, t.hours, d.surrogate_id, d.dept,
+         row_number() OVER (PARTITION BY t.entry_id
+                            ORDER BY d.valid_from DESC NULLS LAST, d.surrogate_id DESC NULLS LAST) AS r
+  FROM emp_timesheets t LEFT JOIN dim_employee d
+    ON d.id = t.id AND d.valid_from <= t.work_date AND (d.valid_to IS NULL OR t.work_date < d.valid_to))
+WHERE r = 1
+"""
+
+HOURS_BY_DEPT_AS_OF_SQL = f"""
+SELECT dept, year(work_date)::INTEGER AS year, count(*) AS entries, sum(hours) AS hours
+FROM ({TIMESHEET_VERSION_LOOKUP_SQL}) GROUP BY ALL
+"""
+
+LATE_FACT_RESTATEMENT_SQL = """
+WITH t AS (SELECT *, entered_at::DATE AS entered_on FROM emp_timesheets),
+w AS (SELECT t.entry_id, d.dept, row_number() OVER (PARTITION BY t.entry_id
+                                                    ORDER BY d.valid_from DESC, d.surrogate_id DESC) AS r
+      FROM t JOIN dim_employee d ON d.id = t.id AND d.valid_from <= t.work_date
+                                AND (d.valid_to IS NULL OR t.work_date < d.valid_to)),
+e AS (SELECT t.entry_id, d.dept, row_number() OVER (PARTITION BY t.entry_id
+                                                    ORDER BY d.valid_from DESC, d.surrogate_id DESC) AS r
+      FROM t JOIN dim_employee d ON d.id = t.id AND d.valid_from <= t.entered_on
+                                AND (d.valid_to IS NULL OR t.entered_on < d.valid_to))
+SELECT t.entry_id, t.id, t.work_date, t.entered_on, w.dept AS dept_at_work, e.dept AS dept_at_entry
+FROM t JOIN w ON w.entry_id = t.entry_id AND w.r = 1 JOIN e ON e.entry_id = t.entry_id AND e.r = 1
+WHERE w.dept IS DISTINCT FROM e.dept
+"""

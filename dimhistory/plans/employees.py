@@ -394,3 +394,225 @@ def batches_history(all_updates: DataFrame) -> DataFrame:
 
 def update_batches_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches_history(batches.updates(spark, data_dir))
+
+
+# The same results in SQL (DuckDB dialect), used to check the jobs above.
+# Generated surrogate ids follow employee id order above the previous maximum.
+
+BATCH_ONE_SQL = """
+b1 AS (SELECT * FROM emp_updates WHERE batch_id = 1),
+d1 AS (SELECT DISTINCT id, name, age, dept FROM b1 WHERE id IS NOT NULL AND name IS NOT NULL),
+kept AS (SELECT * FROM d1 WHERE id IN (SELECT id FROM d1 GROUP BY id HAVING count(*) = 1)),
+load_day AS (SELECT min(extracted_at)::date AS d FROM b1),
+cur AS (SELECT * FROM dim_employee WHERE is_current),
+chg AS (SELECT k.id FROM kept k JOIN cur c USING (id)
+        WHERE c.name IS DISTINCT FROM k.name OR c.age IS DISTINCT FROM k.age OR c.dept IS DISTINCT FROM k.dept)
+"""
+
+SCD2_EXPIRE_SQL = f"""
+WITH {BATCH_ONE_SQL}
+SELECT surrogate_id, id, name, age, dept, valid_from,
+       CASE WHEN is_current AND id IN (SELECT id FROM chg) THEN (SELECT d FROM load_day) ELSE valid_to END AS valid_to,
+       CASE WHEN is_current AND id IN (SELECT id FROM chg) THEN false ELSE is_current END AS is_current
+FROM dim_employee
+"""
+
+SCD2_NEW_VERSIONS_WITHOUT_HASH_SQL = f"""
+WITH {BATCH_ONE_SQL},
+opening AS (SELECT * FROM kept WHERE id IN (SELECT id FROM chg) OR id NOT IN (SELECT id FROM cur))
+SELECT (SELECT max(surrogate_id) FROM dim_employee) + row_number() OVER (ORDER BY id) AS surrogate_id,
+       id, name, age, dept, (SELECT d FROM load_day) AS valid_from, NULL::DATE AS valid_to, true AS is_current
+FROM opening
+"""
+
+EMPLOYEE_DIM_BATCH_LOAD_WITHOUT_HASH_SQL = f"""
+SELECT * FROM ({SCD2_EXPIRE_SQL}) UNION ALL SELECT * FROM ({SCD2_NEW_VERSIONS_WITHOUT_HASH_SQL})
+"""
+
+CHANGED_ROWS_SQL = """
+SELECT DISTINCT id, name, age, dept FROM emp_updates b
+WHERE batch_id = 1 AND NOT EXISTS (
+  SELECT 1 FROM dim_employee c
+  WHERE c.is_current AND c.id = b.id AND c.name IS NOT DISTINCT FROM b.name
+    AND c.age IS NOT DISTINCT FROM b.age AND c.dept IS NOT DISTINCT FROM b.dept)
+"""
+
+VALIDITY_STAMPS_SQL = """
+SELECT batch_id, min(extracted_at)::date AS as_of, min(extracted_at) AS as_of_ts, count(*) AS batch_rows
+FROM emp_updates GROUP BY batch_id
+"""
+
+BATCH_QUARANTINE_SQL = """
+WITH nn AS (SELECT DISTINCT batch_id, id, name, age, dept FROM emp_updates WHERE id IS NOT NULL AND name IS NOT NULL),
+conf AS (SELECT batch_id, id FROM nn GROUP BY batch_id, id HAVING count(*) > 1)
+SELECT DISTINCT batch_id, id, name, age, dept, extracted_at,
+       CASE WHEN id IS NULL THEN 'null_id' WHEN name IS NULL THEN 'null_name' ELSE 'conflicting_id' END AS reason
+FROM emp_updates u
+WHERE id IS NULL OR name IS NULL
+   OR EXISTS (SELECT 1 FROM conf c WHERE c.batch_id = u.batch_id AND c.id = u.id)
+"""
+
+HASH_RULE_MISMATCHES_SQL = f"""
+WITH {BATCH_ONE_SQL},
+pairs AS (
+  SELECT k.id, k.name AS batch_name, k.age AS batch_age, k.dept AS batch_dept,
+         c.name AS dim_name, c.age AS dim_age, c.dept AS dim_dept,
+         concat_ws('~', k.name, k.age::VARCHAR, k.dept) <> concat_ws('~', c.name, c.age::VARCHAR, c.dept)
+           AS legacy_changed,
+         NOT (k.name IS NOT DISTINCT FROM c.name AND k.age IS NOT DISTINCT FROM c.age
+              AND k.dept IS NOT DISTINCT FROM c.dept) AS changed
+  FROM kept k JOIN cur c USING (id))
+SELECT * FROM pairs WHERE legacy_changed <> changed
+"""
+
+NOT_NULL_CHECK_SQL = """
+SELECT batch_id, id, name, age, dept, CASE WHEN id IS NULL THEN 'id' ELSE 'name' END AS null_column
+FROM emp_updates WHERE id IS NULL OR name IS NULL
+"""
+
+IDENTITY_KEY_SQL = """
+SELECT id, (SELECT max(surrogate_id) FROM dim_employee) + row_number() OVER (ORDER BY id) AS surrogate_id
+FROM emp_master WHERE id NOT IN (SELECT id FROM dim_employee)
+"""
+
+INSERT_COLUMNS_SQL = """
+SELECT surrogate_id, id, name, age, dept, valid_from, valid_to, is_current FROM dim_employee
+UNION ALL
+SELECT (SELECT max(surrogate_id) FROM dim_employee) + row_number() OVER (ORDER BY id), id, name, age, dept,
+       DATE '2025-12-31', NULL::DATE, true
+FROM emp_master WHERE id NOT IN (SELECT id FROM dim_employee) AND name IS NOT NULL
+"""
+
+DIM_CLOSE_DEPARTED_SQL = """
+SELECT surrogate_id, id, name, age, dept, valid_from,
+       CASE WHEN is_current AND id NOT IN (SELECT id FROM emp_master) THEN DATE '2025-12-31' ELSE valid_to END,
+       CASE WHEN is_current AND id NOT IN (SELECT id FROM emp_master) THEN false ELSE is_current END
+FROM dim_employee
+"""
+
+DIM_MASTER_RECONCILE_SQL = """
+WITH d AS (SELECT * FROM dim_employee WHERE is_current)
+SELECT coalesce(d.id, m.id) AS id,
+       CASE WHEN m.id IS NULL THEN 'missing_in_master' WHEN d.id IS NULL THEN 'missing_in_dim'
+            ELSE 'different' END AS status,
+       d.surrogate_id, d.name, d.age, d.dept, m.name, m.age, m.dept
+FROM d FULL OUTER JOIN emp_master m ON d.id = m.id
+WHERE m.id IS NULL OR d.id IS NULL OR d.name IS DISTINCT FROM m.name
+   OR d.age IS DISTINCT FROM m.age OR d.dept IS DISTINCT FROM m.dept
+"""
+
+FILTER_PREDICATES_SQL = """
+SELECT surrogate_id, id, name, age, dept, valid_from, valid_to, is_current FROM dim_employee
+WHERE is_current = true AND dept = 'ENG' AND age <> 30
+"""
+
+UPDATE_WHERE_SQL = """
+SELECT id, name, CASE WHEN dept = 'LOGISTICS' THEN age + 1 ELSE age END,
+       CASE WHEN dept = 'LOGISTICS' THEN 'OPS' ELSE dept END, email, sys_edit_dt
+FROM emp_master
+"""
+
+MERGE_SOURCE_SQL = """
+src_all AS (SELECT DISTINCT id, name, age, dept FROM emp_updates WHERE batch_id = 1 AND id IS NOT NULL),
+src AS (SELECT * FROM src_all WHERE id IN (SELECT id FROM src_all GROUP BY id HAVING count(*) = 1)),
+tgt AS (SELECT id, name, age, dept FROM emp_master)
+"""
+
+MERGE_CONDITIONAL_UPDATE_SQL = f"""
+WITH {MERGE_SOURCE_SQL}
+SELECT t.id, t.name, CASE WHEN s.id IS NOT NULL AND t.age <> s.age THEN s.age ELSE t.age END, t.dept
+FROM tgt t LEFT JOIN src s USING (id)
+"""
+
+MERGE_UPDATE_ALL_SQL = f"""
+WITH {MERGE_SOURCE_SQL}
+SELECT t.id, CASE WHEN s.id IS NULL THEN t.name ELSE s.name END,
+       CASE WHEN s.id IS NULL THEN t.age ELSE s.age END, CASE WHEN s.id IS NULL THEN t.dept ELSE s.dept END
+FROM tgt t LEFT JOIN src s USING (id)
+"""
+
+MERGE_INSERT_ALL_SQL = f"""
+WITH {MERGE_SOURCE_SQL}
+SELECT * FROM tgt UNION ALL SELECT * FROM src WHERE id NOT IN (SELECT id FROM tgt)
+"""
+
+MERGE_DELETE_MISSING_SQL = f"WITH {MERGE_SOURCE_SQL} SELECT * FROM tgt WHERE id IN (SELECT id FROM src)"
+
+MERGE_DELETE_MATCHED_SQL = f"WITH {MERGE_SOURCE_SQL} SELECT * FROM tgt WHERE id NOT IN (SELECT id FROM src)"
+
+MERGE_UPSERT_SQL = f"""
+WITH {MERGE_SOURCE_SQL}
+SELECT * FROM src UNION ALL SELECT * FROM tgt WHERE id NOT IN (SELECT id FROM src)
+"""
+
+MERGE_SYNC_SQL = f"WITH {MERGE_SOURCE_SQL} SELECT * FROM src"
+
+TABLE_SCAN_SQL = "SELECT * FROM emp_master"
+
+TYPED_ROWS_SQL = "SELECT id, name, age FROM emp_updates WHERE batch_id = 1"
+
+INSERT_VALUES_SQL = """
+SELECT * FROM emp_master
+UNION ALL SELECT id, name, age, dept, NULL, extracted_at FROM emp_updates WHERE batch_id = 1
+"""
+
+APPEND_BY_NAME_SQL = """
+SELECT * FROM emp_master
+UNION ALL SELECT id, name, age::BIGINT, dept, NULL, snapshot_date::TIMESTAMPTZ FROM emp_snapshots
+WHERE snapshot_id = 108
+"""
+
+DERIVE_COLUMNS_SQL = """
+SELECT batch_id, id, name, age, dept, extracted_at::date AS valid_from, NULL::DATE AS valid_to, true AS is_current
+FROM emp_updates
+"""
+
+BATCHES_HISTORY_SQL = changes.versions_sql("""
+WITH d AS (SELECT DISTINCT batch_id, id, name, age, dept FROM emp_updates WHERE id IS NOT NULL AND name IS NOT NULL),
+ok AS (SELECT batch_id, id FROM d GROUP BY ALL HAVING count(*) = 1)
+SELECT u.id, max(u.extracted_at) AS extracted_at, u.name, u.age, u.dept, false AS is_delete
+FROM emp_updates u JOIN ok USING (batch_id, id) WHERE u.name IS NOT NULL
+GROUP BY u.batch_id, u.id, u.name, u.age, u.dept
+""", "id", ["extracted_at"], ["name", "age", "dept"])
+
+
+def master_chain_sql(batch_ids: list[int]) -> list[str]:
+    """CTEs s0..sN: the employee table before and after each batch, in SQL."""
+    ctes = ["s0 AS (SELECT id, name, age, dept, email, sys_edit_dt FROM emp_master)"]
+    for i, b in enumerate(batch_ids, start=1):
+        ctes.append(f"""
+d{i} AS (SELECT DISTINCT id, name, age, dept FROM emp_updates
+         WHERE batch_id = {b} AND id IS NOT NULL AND name IS NOT NULL),
+k{i} AS (SELECT id, name, age, dept, max(extracted_at) AS extracted_at FROM emp_updates
+         WHERE batch_id = {b} AND name IS NOT NULL
+           AND id IN (SELECT id FROM d{i} GROUP BY id HAVING count(*) = 1)
+         GROUP BY id, name, age, dept),
+s{i} AS (SELECT t.id,
+                CASE WHEN k.id IS NULL THEN t.name ELSE k.name END AS name,
+                CASE WHEN k.id IS NULL THEN t.age ELSE k.age END AS age,
+                CASE WHEN k.id IS NULL THEN t.dept ELSE k.dept END AS dept,
+                t.email,
+                CASE WHEN k.id IS NULL THEN t.sys_edit_dt ELSE k.extracted_at END AS sys_edit_dt
+         FROM s{i - 1} t LEFT JOIN k{i} k USING (id)
+         UNION ALL
+         SELECT id, name, age, dept, NULL, extracted_at FROM k{i} WHERE id NOT IN (SELECT id FROM s{i - 1}))""")
+    return ctes
+
+
+EMPLOYEE_MASTER_LOAD_SQL = "WITH " + ",".join(master_chain_sql([1, 2, 3, 4, 5])) + " SELECT * FROM s5"
+
+
+def _master_feed_sql(batch_ids: list[int]) -> str:
+    parts = []
+    cols = "id, name, age, dept, email, sys_edit_dt"
+    for i, b in enumerate(batch_ids, start=1):
+        ts = f"(SELECT min(extracted_at) FROM emp_updates WHERE batch_id = {b})"
+        differs = " OR ".join(f"a.{c} IS DISTINCT FROM p.{c}" for c in ["name", "age", "dept", "email", "sys_edit_dt"])
+        parts.append(f"""
+SELECT {cols}, 'insert', {b}::BIGINT, {ts} FROM s{i} WHERE id NOT IN (SELECT id FROM s{i - 1})
+UNION ALL SELECT p.*, 'update_preimage', {b}::BIGINT, {ts} FROM s{i - 1} p JOIN s{i} a USING (id) WHERE {differs}
+UNION ALL SELECT a.*, 'update_postimage', {b}::BIGINT, {ts} FROM s{i - 1} p JOIN s{i} a USING (id) WHERE {differs}""")
+    return "WITH " + ",".join(master_chain_sql(batch_ids)) + " " + " UNION ALL ".join(parts)
+
+
+EMPLOYEE_MASTER_CHANGE_FEED_SQL = _master_feed_sql([1, 2, 3, 4, 5])

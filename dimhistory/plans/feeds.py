@@ -193,3 +193,79 @@ def feed_net_changes(spark: SparkSession, data_dir: str, from_version: int = 100
 
 def feed_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency_problems(feed_rows(spark, data_dir))
+
+
+# The same results in SQL (DuckDB dialect), used to check the jobs above.
+
+EXCEPT_COLUMNS_SQL = """
+SELECT id, name, age, dept, _change_type = 'delete' AS is_delete FROM emp_changes
+WHERE _change_type <> 'update_preimage'
+"""
+
+CAST_TO_SCHEMA_SQL = """
+SELECT id::BIGINT, name, age::BIGINT, sys_edit_dt::DATE AS valid_from, _commit_version::BIGINT FROM emp_changes
+"""
+
+FEED_DIM_BY_COMMIT_SQL = changes.versions_sql("""
+SELECT DISTINCT id, _commit_version, name, age, dept, _change_type = 'delete' AS is_delete
+FROM emp_changes WHERE _change_type <> 'update_preimage' AND id IS NOT NULL
+""", "id", ["_commit_version"], ["name", "age", "dept"])
+
+# The edit-time dimension without its hash column: the version key follows
+# the edit time, so comparing the edit time stands in for comparing the key.
+FEED_DIM_BY_EDIT_TIME_WITHOUT_KEY_SQL = changes.versions_sql("""
+SELECT DISTINCT id, sys_edit_dt, _commit_version, name, age, dept, sys_edit_dt AS edit_time,
+       _change_type = 'delete' AS is_delete
+FROM emp_changes WHERE _change_type <> 'update_preimage' AND id IS NOT NULL AND sys_edit_dt IS NOT NULL
+""", "id", ["sys_edit_dt", "_commit_version"], ["name", "age", "dept", "edit_time"])
+
+FEED_CURRENT_SQL = """
+SELECT id, name, age, dept, sys_edit_dt FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY sys_edit_dt DESC, _commit_version DESC) AS r
+  FROM (SELECT DISTINCT * FROM emp_changes
+        WHERE _change_type <> 'update_preimage' AND id IS NOT NULL AND sys_edit_dt IS NOT NULL))
+WHERE r = 1 AND _change_type <> 'delete'
+"""
+
+
+def state_at_sql(version: int) -> str:
+    return f"""
+SELECT id, name, age, dept, sys_edit_dt FROM (
+  SELECT *, rank() OVER (PARTITION BY id ORDER BY _commit_version DESC) AS r
+  FROM (SELECT DISTINCT id, name, age, dept, sys_edit_dt, _change_type, _commit_version FROM emp_changes
+        WHERE _change_type <> 'update_preimage' AND id IS NOT NULL AND _commit_version <= {version}))
+WHERE r = 1 AND _change_type <> 'delete'
+"""
+
+
+SOURCE_STATE_AT_VERSION_SQL = state_at_sql(200)
+
+FEED_NET_CHANGES_SQL = f"""
+WITH b AS ({state_at_sql(100)}), a AS ({state_at_sql(300)})
+SELECT a.*, 'insert' AS change FROM a WHERE id NOT IN (SELECT id FROM b)
+UNION ALL SELECT b.*, 'delete' FROM b WHERE id NOT IN (SELECT id FROM a)
+UNION ALL SELECT a.*, 'update' FROM a JOIN b USING (id)
+WHERE a.name IS DISTINCT FROM b.name OR a.age IS DISTINCT FROM b.age OR a.dept IS DISTINCT FROM b.dept
+   OR a.sys_edit_dt IS DISTINCT FROM b.sys_edit_dt
+"""
+
+FEED_CONSISTENCY_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM emp_changes),
+x AS (SELECT *, lag(_change_type) OVER w AS pt, lag(name) OVER w AS pn, lag(age) OVER w AS pa,
+             lag(dept) OVER w AS pd, lag(sys_edit_dt) OVER w AS ps
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY _commit_version,
+                          CASE WHEN _change_type = 'update_preimage' THEN 0 ELSE 1 END,
+                          _change_type NULLS FIRST, sys_edit_dt NULLS FIRST, name NULLS FIRST,
+                          age NULLS FIRST, dept NULLS FIRST)),
+posts AS (SELECT DISTINCT id, _commit_version FROM r WHERE _change_type = 'update_postimage')
+SELECT id, _commit_version, _change_type, 'preimage_mismatch' AS problem FROM x
+WHERE _change_type = 'update_preimage' AND pt IN ('insert', 'update_postimage')
+  AND (name IS DISTINCT FROM pn OR age IS DISTINCT FROM pa OR dept IS DISTINCT FROM pd
+       OR sys_edit_dt IS DISTINCT FROM ps)
+UNION ALL SELECT id, _commit_version, _change_type, 'no_prior_image' FROM x
+WHERE _change_type IN ('update_preimage', 'delete') AND (pt IS NULL OR pt IN ('delete', 'update_preimage'))
+UNION ALL SELECT id, _commit_version, _change_type, 'missing_postimage' FROM x
+WHERE _change_type = 'update_preimage'
+  AND NOT EXISTS (SELECT 1 FROM posts p WHERE p.id IS NOT DISTINCT FROM x.id
+                  AND p._commit_version = x._commit_version)
+"""

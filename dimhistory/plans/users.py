@@ -156,3 +156,75 @@ def cdc_daily_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataF
 
 def cdc_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_users(user_events(spark, data_dir))
+
+
+# The same results in SQL (DuckDB dialect), used to check the jobs above.
+
+USER_EVENTS_SQL = """
+SELECT userId, sequenceNum, city, email, plan, address, coalesce(operation = 'DELETE', false) AS is_delete
+FROM (SELECT *, row_number() OVER (PARTITION BY userId, sequenceNum ORDER BY event_id DESC) AS rn
+      FROM user_cdc WHERE userId IS NOT NULL AND sequenceNum IS NOT NULL)
+WHERE rn = 1
+"""
+
+USER_HISTORY_SQL = changes.versions_sql(USER_EVENTS_SQL, KEY, [SEQUENCE], PAYLOAD)
+
+USER_STATE_SQL = f"""
+SELECT userId, city, email, plan, address
+FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY sequenceNum DESC) AS r
+      FROM ({USER_EVENTS_SQL}))
+WHERE r = 1 AND NOT is_delete
+"""
+
+USER_STATE_AT_SEQUENCE_SQL = f"""
+SELECT userId, city, email, plan, address, __START_AT FROM ({USER_HISTORY_SQL})
+WHERE __START_AT <= 170000000000000 AND (__END_AT IS NULL OR 170000000000000 < __END_AT)
+"""
+
+DELETED_USERS_SQL = f"""
+WITH h AS ({USER_HISTORY_SQL}),
+last AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY sequenceNum DESC) AS r
+         FROM ({USER_EVENTS_SQL}))
+SELECT l.userId, l.sequenceNum AS deleted_at,
+       (SELECT max(h.__START_AT) FROM h WHERE h.userId = l.userId) AS last_start
+FROM last l WHERE r = 1 AND is_delete
+"""
+
+USER_CDC_QUARANTINE_SQL = """
+SELECT DISTINCT *, CASE WHEN userId IS NULL THEN 'null_key' ELSE 'null_sequence' END AS reason
+FROM user_cdc WHERE userId IS NULL OR sequenceNum IS NULL
+"""
+
+USER_CDC_DEDUP_SQL = "SELECT DISTINCT * FROM user_cdc"
+
+USER_CDC_RAW_SQL = "SELECT * FROM user_cdc"
+
+USER_KEY_CONFLICTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM user_cdc WHERE userId IS NOT NULL AND sequenceNum IS NOT NULL),
+g AS (SELECT userId, sequenceNum, max(event_id) AS w FROM e GROUP BY ALL HAVING count(*) >= 2)
+SELECT e.event_id, e.userId, e.sequenceNum, e.operation, e.city, e.event_id = g.w AS wins
+FROM e JOIN g USING (userId, sequenceNum)
+"""
+
+USER_LATE_ARRIVALS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM user_cdc WHERE userId IS NOT NULL AND sequenceNum IS NOT NULL)
+SELECT a.event_id, a.userId, a.sequenceNum, a.ingested_at, count(*) AS overtaken_by
+FROM e a JOIN e b ON a.userId = b.userId AND b.sequenceNum > a.sequenceNum AND b.ingested_at < a.ingested_at
+GROUP BY ALL
+"""
+
+CDC_DAILY_VOLUME_SQL = """
+SELECT ingested_at::date AS day, operation, count(*) AS events, count(DISTINCT userId) AS users
+FROM (SELECT DISTINCT event_id, userId, operation, ingested_at FROM user_cdc)
+GROUP BY ALL
+"""
+
+CDC_TOP_USERS_SQL = """
+WITH c AS (SELECT userId, count(DISTINCT event_id) AS events FROM user_cdc WHERE userId IS NOT NULL GROUP BY 1)
+SELECT userId, events, CAST(row_number() OVER (ORDER BY events DESC, userId) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 20
+"""
+
+CDC_DAILY_DISTINCT_USERS_EXACT_SQL = """
+SELECT ingested_at::date AS day, count(DISTINCT userId) AS users FROM user_cdc GROUP BY 1
+"""
