@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimhistory.operators import changes
+from dimhistory.operators.dominance import count_overtaking
 from dimhistory.sources.tables import read_table
 
 KEY = "userId"
@@ -87,6 +88,17 @@ def key_conflicts(events: DataFrame) -> DataFrame:
                     (F.col("event_id") == F.col("winner")).alias("wins")))
 
 
+def late_arrivals(events: DataFrame) -> DataFrame:
+    """Events that arrived after a later change of the same user had arrived.
+
+    ``overtaken_by`` counts the user's events with a larger sequence and a
+    strictly earlier arrival; heavy users are split so no task holds one whole.
+    """
+    valid = changes.valid_events(dedup_events(events.select("event_id", KEY, SEQUENCE, "ingested_at")),
+                                 KEY, SEQUENCE)
+    return count_overtaking(valid, [KEY], "ingested_at", SEQUENCE, "event_id")
+
+
 def daily_volume(events: DataFrame) -> DataFrame:
     """Events and distinct users per arrival day (UTC) and operation code."""
     day = F.to_date(F.col("ingested_at"))
@@ -129,6 +141,10 @@ def user_cdc_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_conflicts(user_events(spark, data_dir))
 
 
+def user_cdc_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals(user_events(spark, data_dir))
+
+
 def user_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(user_events(spark, data_dir))
 

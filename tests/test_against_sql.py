@@ -9,6 +9,7 @@ CASES = [
     (users.user_cdc_quarantine, users.USER_CDC_QUARANTINE_SQL),
     (users.user_cdc_dedup, users.USER_CDC_DEDUP_SQL),
     (users.user_cdc_key_conflicts, users.USER_KEY_CONFLICTS_SQL),
+    (users.user_cdc_late_arrivals, users.USER_LATE_ARRIVALS_SQL),
     (users.user_state_at_sequence, users.USER_STATE_AT_SEQUENCE_SQL),
     (users.cdc_daily_volume, users.CDC_DAILY_VOLUME_SQL),
     (users.cdc_top_users, users.CDC_TOP_USERS_SQL),
