@@ -27,7 +27,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -79,15 +79,31 @@ def count_earlier_greater(time: np.ndarray, value: np.ndarray) -> np.ndarray:
 
 
 def _count_in_groups(rows: DataFrame, group: list[str], time_col: str, value_col: str,
-                     id_col: str, name: str) -> DataFrame:
-    schema = StructType([StructField(id_col, LongType()), StructField(name, LongType())])
+                     carry: list[str], name: str) -> DataFrame:
+    """Counts per row inside each group, for groups where some row is overtaken.
+
+    A strict running maximum of the value over earlier times (a window on the
+    same partitioning as the grouping, so no extra shuffle) marks groups that
+    have an overtaken row; only those reach Python.
+    """
+    earlier = (Window.partitionBy(*group).orderBy(F.col(time_col))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    marked = rows.withColumn("__dh_late", F.max(value_col).over(earlier) > F.col(value_col))
+    flagged = marked.withColumn("__dh_any", F.max(F.col("__dh_late").cast("int"))
+                                .over(Window.partitionBy(*group)))
+    needed = list(dict.fromkeys([*group, *carry, time_col, value_col]))
+    candidates = flagged.where(F.col("__dh_any") == 1).select(*needed)
+    fields = [f for f in rows.schema.fields if f.name in carry]
+    schema = StructType([*fields, StructField(name, LongType())])
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
         counts = count_earlier_greater(pdf[time_col].to_numpy(), pdf[value_col].to_numpy())
         keep = counts > 0
-        return pd.DataFrame({id_col: pdf[id_col].to_numpy()[keep], name: counts[keep]})
+        out = pdf.loc[keep, carry].reset_index(drop=True)
+        out[name] = counts[keep]
+        return out
 
-    return rows.select(*group, id_col, time_col, value_col).groupBy(*group).applyInPandas(per_group, schema)
+    return candidates.groupBy(*group).applyInPandas(per_group, schema)
 
 
 def _grid_counts(hot_rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -121,26 +137,27 @@ def count_overtaking(rows: DataFrame, keys: list[str], time_col: str, value_col:
     """``rows`` with ``overtaken_by`` > 0: earlier-arriving rows of the key with a larger value.
 
     ``id_col`` must identify rows; ``time_col`` and ``value_col`` must be
-    orderable numbers or timestamps and not NULL.
+    orderable numbers or timestamps and not NULL. Chunk boundaries are
+    pinned inside ``assign_chunks``, so every branch below sees the same
+    chunk of each row.
     """
     base = rows.select(*keys, id_col, time_col, value_col)
-    by_time = assign_chunks(base, keys, time_col, skew).withColumnsRenamed({CHUNK: _TC, HOT: _HOT_T})
+    as_number = F.unix_micros(F.col(time_col)) if _is_time(base, time_col) else F.col(time_col)
+    by_time = (assign_chunks(base.withColumn("__dh_t", as_number), keys, "__dh_t", skew)
+               .withColumnsRenamed({CHUNK: _TC, HOT: _HOT_T}))
     both = (assign_chunks(by_time, keys, value_col, skew)
             .withColumnsRenamed({CHUNK: _VC, HOT: _HOT_V})
-            .withColumns({_TC: F.col(_TC).cast("long"), _VC: F.col(_VC).cast("long")})
-            .checkpoint(eager=True))
-    as_number = F.unix_micros(F.col(time_col)) if _is_time(both, time_col) else F.col(time_col)
-    numeric = both.withColumns({"__dh_t": as_number, "__dh_v": F.col(value_col)})
-    within_time = _count_in_groups(numeric, [*keys, _TC], "__dh_t", "__dh_v", id_col, "__dh_a")
-    split = numeric.where(F.col(_HOT_T))
-    within_value = _count_in_groups(split, [*keys, _VC], _TC, "__dh_v", id_col, "__dh_b")
-    grid = _grid_counts(split, keys)
+            .withColumns({_TC: F.col(_TC).cast("long"), _VC: F.col(_VC).cast("long")}))
+    carry = [id_col, *keys, value_col, time_col]
+    within_time = _count_in_groups(both, [*keys, _TC], "__dh_t", value_col, carry, "__dh_n")
+    split = both.where(F.col(_HOT_T))
+    within_value = _count_in_groups(split, [*keys, _VC], _TC, value_col, carry, "__dh_n")
     # One row per non-empty (time chunk, value chunk) of a split key: bounded by the chunk limits.
-    counted = (both.join(within_time, id_col, "left").join(within_value, id_col, "left")
-               .join(F.broadcast(grid), [*keys, _TC, _VC], "left"))
-    total = (F.coalesce(F.col("__dh_a"), F.lit(0)) + F.coalesce(F.col("__dh_b"), F.lit(0))
-             + F.coalesce(F.col("__dh_c"), F.lit(0)))
-    return (counted.withColumn("overtaken_by", total.cast("long")).where(F.col("overtaken_by") > 0)
+    grid = _grid_counts(split, keys)
+    across = (split.join(F.broadcast(grid), [*keys, _TC, _VC])
+              .where(F.col("__dh_c") > 0).select(*carry, F.col("__dh_c").alias("__dh_n")))
+    parts = within_time.unionByName(within_value).unionByName(across)
+    return (parts.groupBy(*carry).agg(F.sum("__dh_n").cast("long").alias("overtaken_by"))
             .select(id_col, *keys, value_col, time_col, "overtaken_by"))
 
 

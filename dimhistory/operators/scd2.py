@@ -95,13 +95,34 @@ def changed_rows(batch: DataFrame, dim: DataFrame, keys: Sequence[str],
     return b.join(cur, cond, "left_anti")
 
 
+def _single_current(dim: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """One row per key with its current version's values; several fail the job."""
+    values = F.struct(*tracked)
+    agg = (current_versions(dim).groupBy(*keys)
+           .agg(F.count(F.lit(1)).alias("__dh_n"), F.first(values).alias("__dh_v")))
+    checked = F.when(F.col("__dh_n") == 1, F.col("__dh_v")).otherwise(
+        F.raise_error(F.lit("a key has more than one current version")))
+    return agg.select(*keys, checked.alias("__dh_v")).select(
+        *keys, *[F.col(f"__dh_v.{c}").alias(f"__dh_cur_{c}") for c in tracked],
+        F.lit(True).alias("__dh_has_cur"))
+
+
+def _unique_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch, failing the job if it gives a key twice."""
+    columns = batch.columns
+    agg = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("__dh_n"),
+                                   F.first(F.struct(*[c for c in columns if c not in keys])).alias("__dh_r"))
+    checked = F.when(F.col("__dh_n") == 1, F.col("__dh_r")).otherwise(
+        F.raise_error(F.lit("the batch gives a key more than once; clean it first")))
+    return agg.select(*keys, checked.alias("__dh_r")).select(
+        *[F.col(c) if c in keys else F.col(f"__dh_r.{c}").alias(c) for c in columns])
+
+
 def _compare(batch: DataFrame, dim: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Batch rows joined to their key's current version (if any), with flags."""
     keys, tracked = list(keys), list(tracked)
-    cur = (current_versions(dim)
-           .select(*keys, *[F.col(c).alias(f"__dh_cur_{c}") for c in tracked],
-                   F.col(VALID_FROM).alias("__dh_cur_from"), F.lit(True).alias("__dh_has_cur")))
-    joined = batch.join(cur, keys, "left")
+    cur = _single_current(dim, keys, tracked)
+    joined = _unique_keys(batch, keys).join(cur, keys, "left")
     has_cur = F.coalesce(F.col("__dh_has_cur"), F.lit(False))
     same = same_values([F.col(c) for c in tracked], [F.col(f"__dh_cur_{c}") for c in tracked])
     return joined.withColumns({"__dh_has_cur": has_cur, "__dh_changed": has_cur & ~same,
@@ -165,10 +186,6 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: S
     Fails if a key has several current versions.
     """
     keys, tracked = list(keys), list(tracked)
-    if batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
-        raise ValueError("the batch gives a key more than once; clean it first")
-    if check_single_current(dim, keys).limit(1).count():
-        raise ValueError("a key has more than one current version")
     base = max_key(dim, SURROGATE)
     closed = expire_changed(batch, dim, keys, tracked, as_of)
     if HASH not in closed.columns:

@@ -80,12 +80,23 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        self._entries: list[dict] | None = None
 
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/_ledger"
 
     def ledger(self) -> list[dict]:
+        """Committed versions, oldest first.
+
+        Read once per instance and then kept up to date by this instance's
+        own commits (one writer per table, as the jobs here are run).
+        """
+        if self._entries is None:
+            self._entries = self._read_ledger()
+        return list(self._entries)
+
+    def _read_ledger(self) -> list[dict]:
         if not path_exists(self.spark, self.ledger_path):
             return []
         try:
@@ -134,6 +145,8 @@ class VersionedTable:
             [(version, label, path, None)], LEDGER_SCHEMA
         ).withColumn("committed_at", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
         row.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        if self._entries is not None:
+            self._entries.append({"version": version, "label": label, "path": path, "committed_at": None})
 
 
 class AppendLog:
