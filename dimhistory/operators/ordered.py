@@ -97,7 +97,9 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
 def _scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
           values: Mapping[str, Column], forward: bool) -> DataFrame:
     keys = list(keys)
-    window = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    # HOT depends only on the key, so adding it changes no partition; it lets
+    # the optimizer push the split-keys-only filters below this window.
+    window = Window.partitionBy(*keys, CHUNK, HOT).orderBy(*order)
     shift = F.lag if forward else F.lead
     scanned = df.select(
         "*",
