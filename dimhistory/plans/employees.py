@@ -24,7 +24,8 @@ from dimhistory.operators import merge as m
 from dimhistory.operators import scd2
 from dimhistory.operators.diff import change_feed
 from dimhistory.plans import batches
-from dimhistory.sources.tables import AppendLog, VersionedTable, read_table, register_tables
+from dimhistory.sources.tables import (AppendLog, VersionedTable, create_or_replace_table, read_table,
+                                       register_tables)
 
 DIM_COLUMNS = ["surrogate_id", "id", "name", "age", "dept", "valid_from", "valid_to", "is_current"]
 MASTER_COLUMNS = ["id", "name", "age", "dept", "email", "sys_edit_dt"]
@@ -94,8 +95,11 @@ def scd2_initial_load(spark: SparkSession, data_dir: str, run_id: str | None = N
     seeded = scd2.initial_load(master.where(F.col("name").isNotNull()), batches.KEYS, batches.TRACKED,
                                SEED_DATE)
     table = VersionedTable(spark, f"{root}/dimension")
-    table.write(schema.cast_to_schema(seeded, schema.DIMENSION_SCHEMA), "seed")
-    return table.read()
+    path = table.write(schema.enforce_not_null(schema.cast_to_schema(seeded, schema.DIMENSION_SCHEMA),
+                                               schema.required_columns(schema.DIMENSION_SCHEMA), "dimension"),
+                       "seed")
+    create_or_replace_table(spark, "dim_employee_seeded", schema.DIMENSION_SCHEMA, path)
+    return spark.read.table("dim_employee_seeded")
 
 
 def _batch_one(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, dt.date]:

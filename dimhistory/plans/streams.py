@@ -14,7 +14,7 @@ from dimhistory.config import job_root
 from dimhistory.functions.hashing import version_key
 from dimhistory.plans import feeds, users
 from dimhistory.streaming.apply import (append_stream, read_table_stream, run_to_end,
-                                        stream_apply_changes)
+                                        stream_apply_changes, streaming_view)
 
 SURROGATE_TABLE = "employee_dim_surrogate_table"
 
@@ -53,10 +53,14 @@ def employee_feed_applied(spark: SparkSession, data_dir: str, root: str,
     return applier.target.read(), applier.derived_tables[SURROGATE_TABLE].read()
 
 
+FEED_VIEW = "employee_feed_with_version_key"
+
+
 def materialize_feed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    stream = feeds.with_version_key(read_table_stream(spark, data_dir, "emp_changes")
-                                    .select(*feeds.FEED_COLUMNS))
-    run_to_end(append_stream(stream, f"{root}/feed", f"{root}/checkpoint"))
+    """Store the feed, read as a stream through a named view that adds the version key."""
+    streaming_view(read_table_stream(spark, data_dir, "emp_changes").select(*feeds.FEED_COLUMNS),
+                   FEED_VIEW, feeds.with_version_key)
+    run_to_end(append_stream(spark.table(FEED_VIEW), f"{root}/feed", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/feed")
 
 

@@ -107,15 +107,28 @@ def daily_volume(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct(KEY).alias("users")))
 
 
-def daily_distinct_users_approx(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per arrival day.
-
-    The sketch merges map-side, so a day dominated by one user or by
-    redeliveries costs no more than any other; ``relative_sd`` 0.01 keeps
-    the estimate well inside a 5% error bound.
+def daily_distinct_users_approx(events: DataFrame, relative_sd: float = 0.01,
+                                exact_below: int = 2000) -> DataFrame:
+    """Estimate of distinct users per arrival day, within 5% on every day.
+
+    A HyperLogLog++ sketch per day merges map-side, so a day dominated by one
+    user or by redeliveries costs no more than any other; at ``relative_sd``
+    0.01 a large day's estimate is far inside 5%. A sketch can still be off
+    by one on a small day, which is more than 5% below 20 users, so days
+    whose estimate is under ``exact_below`` are counted exactly. That second
+    pass only shuffles the distinct (day, user) pairs of those days, a
+    number bounded by ``exact_below`` per day.
     """
-    return (events.groupBy(F.to_date("ingested_at").alias("day"))
-            .agg(F.approx_count_distinct(KEY, relative_sd).cast("double").alias("users_estimate")))
+    day = F.to_date("ingested_at").alias("day")
+    sketched = (events.groupBy(day)
+                .agg(F.approx_count_distinct(KEY, relative_sd).alias("__estimate")))
+    # One row per calendar day of the data: bounded by the time span, not the volume.
+    small_days = sketched.where(F.col("__estimate") < exact_below).select("day")
+    exact = (events.select(day, KEY).where(F.col(KEY).isNotNull())
+             .join(F.broadcast(small_days), "day", "left_semi")
+             .distinct().groupBy("day").agg(F.count(F.lit(1)).alias("__exact")))
+    return (sketched.join(exact, "day", "left")
+            .select("day", F.coalesce("__exact", "__estimate").cast("double").alias("users_estimate")))
 
 
 def top_users(events: DataFrame, n: int = 20) -> DataFrame:

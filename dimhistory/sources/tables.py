@@ -58,6 +58,28 @@ def register_tables(spark: SparkSession, data_dir: str, names: Iterable[str],
     return registered
 
 
+def create_or_replace_table(spark: SparkSession, name: str, schema: StructType, location: str,
+                            properties: dict[str, str] | None = None) -> str:
+    """Create (or reset) a named Parquet table with a declared schema.
+
+    ``name`` may be ``database.table``; the database is created if needed.
+    Parquet tables cannot be replaced in place, so an existing definition is
+    dropped first (its files stay where they are; ``location`` should be a
+    fresh folder). NOT NULL columns are declared but Parquet does not enforce
+    them; writers use ``functions.schema.enforce_not_null``.
+    """
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}"
+                        for f in schema.fields)
+    props = ""
+    if properties:
+        props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'{props}")
+    return name
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's file system."""
     jvm = spark.sparkContext._jvm

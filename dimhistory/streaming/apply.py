@@ -55,6 +55,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def streaming_view(stream: DataFrame, name: str,
+                   transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Name an (optionally enriched) stream without storing it.
+
+    Later streaming queries read it with ``spark.readStream.table``-style
+    access through ``spark.table(name)``; nothing is written until a query
+    that uses the view starts.
+    """
+    view = transform(stream) if transform else stream
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def append_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append every micro-batch to a Parquet table exactly once.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dimhistory.plans import dimension, employees, feeds, snapshots, streams, users
+from dimhistory.plans import activity, dimension, employees, feeds, snapshots, streams, users
 from support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
@@ -69,6 +69,7 @@ CASES = [
     (streams.user_cdc_raw_ingest, users.USER_CDC_RAW_SQL),
     (streams.user_history_stream_scd2, users.USER_HISTORY_SQL),
     (streams.user_state_stream_scd1, users.USER_STATE_SQL),
+    (activity.activity_history, activity.ACTIVITY_HISTORY_SQL),
 ]
 
 # Jobs that must fail on the odd tables: an id given twice with different
