@@ -59,6 +59,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def pin(df):
+    """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where several branches of a plan must see exactly the same rows
+    (sampled split points, numbered partitions).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_root(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job under the shared checkpoint folder.
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimhistory.config import pin
+
 
 def max_key(df: DataFrame, column: str) -> int:
     value = df.agg(F.max(column)).first()[0]
@@ -34,8 +36,8 @@ def assign_identity(rows: DataFrame, order_by: Sequence[str], name: str, start_a
     ranged = (rows.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)
               .withColumns({"__dh_part": F.spark_partition_id(),
-                            "__dh_mono": F.monotonically_increasing_id()})
-              .checkpoint(eager=True))
+                            "__dh_mono": F.monotonically_increasing_id()}))
+    ranged = pin(ranged)
     # One row per partition: the offsets table is bounded by the partition count.
     offsets = (ranged.groupBy("__dh_part")
                .agg(F.count(F.lit(1)).alias("__dh_n"), F.min("__dh_mono").alias("__dh_first"))

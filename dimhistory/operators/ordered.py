@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from dimhistory.config import SkewConfig
+from dimhistory.config import SkewConfig, pin
 
 CHUNK = "__dh_chunk"
 HOT = "__dh_hot"
@@ -83,8 +83,8 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
         .where(chunks > 1)
         .select(*keys, F.array_distinct(
             F.filter("__dh_q", lambda x, i: ((i + 1) % stride) == 0)).alias(_SPLITS))
-        .checkpoint(eager=True)
     )
+    splits = pin(splits)
     joined = df.join(F.broadcast(splits), keys, "left")
     position = F.size(F.filter(F.col(_SPLITS), lambda s: s <= F.col(order_col)))
     return (joined

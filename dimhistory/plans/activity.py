@@ -3,7 +3,8 @@
 Which activity state (the type of the user's latest event) was each user in,
 and from when to when? Each event is a change of the user's state, keyed by
 ``user_id`` and sequenced by ``ts``; consecutive events of the same type
-extend one version.
+extend one version. Events without a user or a time are set aside, and of
+distinct events at the same user and time the largest ``event_id`` counts.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from dimhistory.sources.tables import read_table
 
 
 def activity_versions(events: DataFrame) -> DataFrame:
-    return changes.apply_changes(events.select("user_id", "ts", "event_type"), "user_id", "ts",
-                                 payload=["event_type"])
+    return changes.apply_changes(events.select("event_id", "user_id", "ts", "event_type"), "user_id", "ts",
+                                 payload=["event_type"], tie_breaker="event_id")
 
 
 def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +25,9 @@ def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The same result in SQL (DuckDB dialect), used to check the job above.
-ACTIVITY_HISTORY_SQL = """
-WITH marked AS (
-  SELECT user_id, ts, event_type, lag(event_type) OVER (PARTITION BY user_id ORDER BY ts) AS previous_type
-  FROM events
-), versions AS (
-  SELECT user_id, event_type, ts AS __START_AT, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS __END_AT
-  FROM marked WHERE previous_type IS DISTINCT FROM event_type
-)
-SELECT * FROM versions
-"""
+ACTIVITY_HISTORY_SQL = changes.versions_sql("""
+SELECT user_id, ts, event_type, false AS is_delete
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, ts ORDER BY event_id DESC) AS rn
+      FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+WHERE rn = 1
+""", "user_id", ["ts"], ["event_type"])

@@ -8,11 +8,15 @@ micro-batch, inside ``foreachBatch``:
 
 1. appends its valid events to an event store and its invalid ones to a
    quarantine table, each as an idempotent commit labelled by the batch id;
-2. recomputes ``apply_changes`` for the keys the batch touched, reading only
-   their events back (a semi join);
-3. unions that with the untouched keys of the previous target and publishes
-   the result as a new version, labelled by the batch id;
-4. refreshes derived tables from the published target.
+2. recomputes ``apply_changes`` for the keys the batch touched, reading back
+   only the stored events of their hash buckets (then a semi join);
+3. unions that with the other keys of those buckets and rewrites only those
+   buckets of the target, as one commit labelled by the batch id;
+4. refreshes the same buckets of derived tables from the target.
+
+The number of buckets trades rewrite size against file count: a micro-batch
+touching few keys rewrites few buckets, one touching many keys rewrites
+them all.
 
 A batch replayed after a failure finds its labels committed and skips the
 work already done, so nothing is applied twice. Store, target and stream
@@ -28,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dimhistory.operators import changes
-from dimhistory.sources.tables import AppendLog, VersionedTable
+from dimhistory.sources.tables import AppendLog, BucketedLog, BucketedTable
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
@@ -79,11 +83,16 @@ def append_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamingQue
 
 
 class ChangeApplier:
-    """The ``foreachBatch`` function of ``stream_apply_changes``."""
+    """The ``foreachBatch`` function of ``stream_apply_changes``.
+
+    Events, target and derived tables are stored in ``buckets`` hash buckets
+    of the key, so a micro-batch reads and rewrites only the buckets its keys
+    fall in; the rest of the target is left as it is.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: Sequence[str],
                  apply_kwargs: Mapping[str, object], prepare: Callable[[DataFrame], DataFrame] | None,
-                 derived: Mapping[str, Callable[[DataFrame], DataFrame]]):
+                 derived: Mapping[str, Callable[[DataFrame], DataFrame]], buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
@@ -91,10 +100,11 @@ class ChangeApplier:
         self.apply_kwargs = dict(apply_kwargs)
         self.prepare = prepare
         self.derived = dict(derived)
-        self.events = AppendLog(spark, f"{self.root}/events")
+        self.events = BucketedLog(spark, f"{self.root}/events", self.keys, buckets)
         self.quarantine = AppendLog(spark, f"{self.root}/quarantine")
-        self.target = VersionedTable(spark, f"{self.root}/target")
-        self.derived_tables = {n: VersionedTable(spark, f"{self.root}/derived/{n}") for n in self.derived}
+        self.target = BucketedTable(spark, f"{self.root}/target", self.keys, buckets)
+        self.derived_tables = {n: BucketedTable(spark, f"{self.root}/derived/{n}", self.keys, buckets)
+                               for n in self.derived}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id:012d}"
@@ -102,28 +112,31 @@ class ChangeApplier:
             rows = self.prepare(batch) if self.prepare else batch
             self.quarantine.append(changes.invalid_events(rows, self.keys, self.sequence_by), label)
             self.events.append(changes.valid_events(rows, self.keys, self.sequence_by), label)
-            self.target.write(self._recompute(label), label)
+            touched = self._touched(label)
+            self.target.write(self._recompute(label, touched), label, touched)
         for name, build in self.derived.items():
             table = self.derived_tables[name]
             if label not in table.labels():
-                table.write(build(self.target.read()), label)
+                touched = self._touched(label)
+                table.write(build(self.target.read(touched)), label, touched)
 
-    def _recompute(self, label: str) -> DataFrame:
-        stored = self.events.read()
-        touched = (self.spark.read.parquet(self._path_of(label)).select(*self.keys).distinct())
-        affected = stored.join(touched, self.keys, "left_semi")
-        rebuilt = changes.apply_changes(affected, self.keys, self.sequence_by, **self.apply_kwargs)
+    def _touched(self, label: str) -> list[int]:
+        for entry in self.events._ledger.ledger():
+            name, _, covered = (entry["label"] or "").partition("|")
+            if name == label:
+                return [int(b) for b in covered.split(",") if b]
+        raise KeyError(label)
+
+    def _recompute(self, label: str, touched: list[int]) -> DataFrame:
+        """Versions of the touched buckets: untouched keys kept, touched keys rebuilt."""
+        new_keys = self.spark.read.parquet(self.events.path_of(label)).select(*self.keys).distinct()
+        history = self.events.read(touched).join(new_keys, self.keys, "left_semi")
+        rebuilt = changes.apply_changes(history, self.keys, self.sequence_by, **self.apply_kwargs)
         if not self.target.exists():
             return rebuilt
-        kept = self.target.read().join(touched, self.keys, "left_anti")
+        kept = self.target.read(touched).join(new_keys, self.keys, "left_anti")
         return kept.unionByName(rebuilt)
 
-    def _path_of(self, label: str) -> str:
-        for entry in self.events._ledger.ledger():
-            if entry["label"] == label:
-                return entry["path"]
-        raise KeyError(label)
-
 
 def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str],
                          sequence_by: str | Sequence[str], *,
@@ -134,12 +147,15 @@ def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str]
                          scd_type: int = 2,
                          prepare: Callable[[DataFrame], DataFrame] | None = None,
                          derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-                         trigger_available_now: bool = True) -> tuple[StreamingQuery, ChangeApplier]:
+                         trigger_available_now: bool = True,
+                         buckets: int = 64) -> tuple[StreamingQuery, ChangeApplier]:
     """Start a stream that maintains ``apply_changes`` of ``source`` under ``root``.
 
     ``prepare`` runs on each micro-batch before events are stored (adding
-    derived columns, for instance). ``derived`` maps names to functions of
-    the published target whose results are refreshed after every batch.
+    derived columns, for instance). ``derived`` maps names to row-wise
+    functions of the target whose results are refreshed, for the buckets a
+    batch touched, after every batch. ``buckets`` sets how finely the stored
+    events and tables are split by key.
     Returns the query and the applier, whose ``target`` table holds the
     result.
     """
@@ -149,7 +165,7 @@ def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str]
         source.sparkSession, root, keys, seq,
         {"payload": payload, "apply_as_deletes": apply_as_deletes, "except_columns": except_columns,
          "tie_breaker": tie_breaker, "scd_type": scd_type},
-        prepare, derived or {})
+        prepare, derived or {}, buckets)
     writer = (source.writeStream.foreachBatch(applier)
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     if trigger_available_now:
