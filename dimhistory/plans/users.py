@@ -42,7 +42,8 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 def quarantine(events: DataFrame) -> DataFrame:
     """Events that cannot be applied (NULL key or sequence), once per event_id."""
-    return changes.invalid_events(dedup_events(events), KEY, SEQUENCE).select(*CDC_COLUMNS, "reason")
+    # Copies of an event are identical, so filtering first lets the scan skip valid rows.
+    return dedup_events(changes.invalid_events(events, KEY, SEQUENCE)).select(*CDC_COLUMNS, "reason")
 
 
 def history(events: DataFrame) -> DataFrame:

@@ -70,6 +70,10 @@ CASES = [
     (streams.user_history_stream_scd2, users.USER_HISTORY_SQL),
     (streams.user_state_stream_scd1, users.USER_STATE_SQL),
     (activity.activity_history, activity.ACTIVITY_HISTORY_SQL),
+    (activity.activity_history_with_deletes, activity.ACTIVITY_HISTORY_WITH_DELETES_SQL),
+    (activity.activity_current_state, activity.ACTIVITY_CURRENT_STATE_SQL),
+    (activity.activity_history_stream, activity.ACTIVITY_HISTORY_SQL),
+    (activity.events_raw_stream, activity.EVENTS_RAW_SQL),
 ]
 
 # Jobs that must fail on the odd tables: an id given twice with different
