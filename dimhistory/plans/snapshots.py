@@ -1,33 +1,22 @@
-"""History, state and change feeds from successive full snapshots.
-
-Each snapshot (``snapshot_id``, increasing with ``snapshot_date``) is the
-complete state of the HR system: an id missing from a snapshot has left.
-Rows equal in all columns count once; an id with two different payloads in
-one snapshot fails the job. Rows without an id cannot be tracked and are
-left out.
-
-Rather than diffing every neighbouring pair of snapshots with its own join,
-each id's rows are scanned once in snapshot order (``operators.ordered``,
-balanced under skewed ids): its previous and next appearance, compared with
-the table's previous and next snapshot, tell whether it is new, changed,
-gone or unchanged. The list of snapshots (one row per snapshot) is
-broadcast.
+"""Jobs over the monthly full extracts of the HR system (``emp_snapshots``).
+
+Key ``id``, snapshots ordered by ``snapshot_id``, payload name, age, dept and
+location (compared exactly and null-safely); ``snapshot_date`` dates each
+snapshot. The work is done by ``operators.snapshots``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.functions.compare import same_values
-from dimhistory.operators.changes import END_AT, START_AT
-from dimhistory.operators.diff import change_feed
-from dimhistory.operators.ordered import assign_chunks, drop_chunks, with_next, with_prev
 from dimhistory.config import job_root
+from dimhistory.operators import snapshots as ops
 from dimhistory.sources.tables import AppendLog, read_table
 
 KEY = "id"
 ORDER = "snapshot_id"
+DATE = "snapshot_date"
 PAYLOAD = ["name", "age", "dept", "location"]
 
 
@@ -35,112 +24,24 @@ def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "emp_snapshots")
 
 
-def collapse(rows: DataFrame) -> DataFrame:
-    """One row per (snapshot, id); differing payloads fail the job."""
-    values = F.struct(*PAYLOAD)
-    agg = (rows.where(F.col(KEY).isNotNull())
-           .groupBy(ORDER, KEY)
-           .agg(F.min(values).alias("lo"), F.max(values).alias("hi")))
-    row = F.when(F.col("lo").eqNullSafe(F.col("hi")), F.col("lo")).otherwise(
-        F.raise_error(F.lit("an id has two different rows in one snapshot")))
-    return agg.select(ORDER, KEY, row.alias("p")).select(
-        ORDER, KEY, *[F.col(f"p.{c}").alias(c) for c in PAYLOAD])
-
-
-def snapshot_list(rows: DataFrame) -> DataFrame:
-    """One row per snapshot with its date, position and neighbours.
-
-    The window runs over the snapshot list only (one row per snapshot).
-    """
-    w = Window.orderBy(ORDER)
-    return (rows.groupBy(ORDER).agg(F.min("snapshot_date").alias("snapshot_date"))
-            .select(ORDER, "snapshot_date",
-                    F.row_number().over(w).alias("position"),
-                    F.lag(ORDER).over(w).alias("prev_snapshot"),
-                    F.lead(ORDER).over(w).alias("next_snapshot"),
-                    F.lead("snapshot_date").over(w).alias("next_date")))
-
-
-def _scanned(rows: DataFrame) -> DataFrame:
-    """Each (id, snapshot) row with its previous/next appearance and the table's neighbours."""
-    snaps = snapshot_list(rows)
-    base = collapse(rows).join(F.broadcast(snaps), ORDER)
-    chunked = assign_chunks(base, [KEY], ORDER)
-    prev = {"prev_present": F.col(ORDER), **{f"prev_{c}": F.col(c) for c in PAYLOAD}}
-    nxt = {"next_present": F.col(ORDER), **{f"next_{c}": F.col(c) for c in PAYLOAD}}
-    scanned = with_next(with_prev(chunked, [KEY], [ORDER], prev), [KEY], [ORDER], nxt)
-    continued = F.col("prev_present").isNotNull() & (F.col("prev_present") == F.col("prev_snapshot"))
-    stays = F.col("next_present").isNotNull() & (F.col("next_present") == F.col("next_snapshot"))
-    same_prev = same_values([F.col(c) for c in PAYLOAD], [F.col(f"prev_{c}") for c in PAYLOAD])
-    same_next = same_values([F.col(c) for c in PAYLOAD], [F.col(f"next_{c}") for c in PAYLOAD])
-    return scanned.withColumns({
-        "continued": continued, "stays": stays,
-        "opens": ~(continued & same_prev), "closes": ~(stays & same_next),
-        "changed_from_prev": continued & ~same_prev,
-    })
-
-
 def history(rows: DataFrame) -> DataFrame:
-    """Type 2 versions: one row per run of equal payloads in consecutive snapshots."""
-    scanned = _scanned(rows)
-    bounds = scanned.where(F.col("opens") | F.col("closes"))
-    ends = with_next(bounds, [KEY], [ORDER], {"run_end": F.col("next_snapshot")})
-    versions = ends.where(F.col("opens")).withColumn(
-        END_AT, F.when(F.col("closes"), F.col("next_snapshot")).otherwise(F.col("run_end")))
-    return drop_chunks(versions).select(KEY, *PAYLOAD, F.col(ORDER).alias(START_AT), END_AT)
-
-
-def _image(kind: str, prefix: str, version: Column, date: Column) -> Column:
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in PAYLOAD],
-                    F.lit(kind).alias("_change_type"), version.alias("_commit_version"),
-                    F.to_timestamp(date).alias("_commit_timestamp"))
+    return ops.snapshot_history(rows, [KEY], ORDER, PAYLOAD)
 
 
 def feed(rows: DataFrame) -> DataFrame:
-    """Row-level change feed: each snapshot compared with the one before it."""
-    scanned = _scanned(rows)
-    here, nxt = F.col(ORDER), F.col("next_snapshot")
-    date, next_date = F.col("snapshot_date"), F.col("next_date")
-    arrival = F.when(~F.col("continued"), F.array(_image("insert", "", here, date)))
-    update = F.when(F.col("changed_from_prev"), F.array(_image("update_preimage", "prev_", here, date),
-                                                         _image("update_postimage", "", here, date)))
-    leaving = F.when(nxt.isNotNull() & ~F.col("stays"), F.array(_image("delete", "", nxt, next_date)))
-    images = F.concat(F.coalesce(arrival, F.array()), F.coalesce(update, F.array()),
-                      F.coalesce(leaving, F.array()))
-    return (drop_chunks(scanned).select(KEY, F.explode(images).alias("img"))
-            .select(KEY, *[F.col(f"img.{c}").alias(c) for c in PAYLOAD],
-                    F.col("img._change_type").alias("_change_type"),
-                    F.col("img._commit_version").cast("bigint").alias("_commit_version"),
-                    F.col("img._commit_timestamp").alias("_commit_timestamp")))
+    return ops.snapshot_feed(rows, [KEY], ORDER, PAYLOAD, DATE)
 
 
 def latest_state(rows: DataFrame) -> DataFrame:
-    """Type 1: the ids of the last snapshot with their values there."""
-    last = rows.agg(F.max(ORDER)).first()[0]
-    return collapse(rows.where(F.col(ORDER) == F.lit(last))).select(KEY, *PAYLOAD)
+    return ops.snapshot_state(rows, [KEY], ORDER, PAYLOAD)
 
 
 def diff(rows: DataFrame, before_id: int, after_id: int) -> DataFrame:
-    """Change rows from snapshot ``before_id`` to snapshot ``after_id``."""
-    before = collapse(rows.where(F.col(ORDER) == before_id))
-    after = collapse(rows.where(F.col(ORDER) == after_id))
-    date = rows.where(F.col(ORDER) == after_id).agg(F.min("snapshot_date")).first()[0]
-    return change_feed(before, after, [KEY], PAYLOAD, after_id, F.to_timestamp(F.lit(date)))
+    return ops.snapshot_diff(rows, [KEY], ORDER, PAYLOAD, DATE, before_id, after_id)
 
 
 def lifecycle(rows: DataFrame) -> DataFrame:
-    """Per id: first and last snapshot, appearances, absences between, and whether active."""
-    snaps = snapshot_list(rows)
-    last = rows.agg(F.max(ORDER)).first()[0]
-    present = (rows.where(F.col(KEY).isNotNull()).select(KEY, ORDER).dropDuplicates()
-               .join(F.broadcast(snaps.select(ORDER, "position")), ORDER))
-    per_id = present.groupBy(KEY).agg(
-        F.min(ORDER).alias("first_snapshot"), F.max(ORDER).alias("last_snapshot"),
-        F.count(F.lit(1)).alias("present_count"),
-        (F.max("position") - F.min("position") + 1).alias("span"))
-    return per_id.select(KEY, "first_snapshot", "last_snapshot", "present_count",
-                         (F.col("span") - F.col("present_count")).cast("bigint").alias("gaps"),
-                         (F.col("last_snapshot") == F.lit(last)).alias("active"))
+    return ops.key_lifecycle(rows, [KEY], ORDER)
 
 
 def employee_snapshot_history(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -159,7 +60,7 @@ def employee_snapshot_change_feed(spark: SparkSession, data_dir: str, run_id: st
     rows = snapshot_rows(spark, data_dir)
     changes = feed(rows)
     log = AppendLog(spark, f"{job_root(spark, 'employee_snapshot_change_feed', run_id)}/feed")
-    ids = [r[0] for r in snapshot_list(rows).select(ORDER).orderBy(ORDER).collect()]
+    ids = [r[0] for r in rows.select(ORDER).distinct().orderBy(ORDER).collect()]
     staged = AppendLog(spark, f"{log.root}/_staged")
     staged.append(changes, "all")
     written = staged.read()

@@ -222,3 +222,18 @@ def test_update_where_reads_old_values(spark):
                                "id long, dept string, age long")
     out = m.update_where(df, "dept = 'LOGISTICS'", {"dept": F.lit("OPS"), "age": "age + 1"})
     assert sorted(tuple(r) for r in out.collect()) == [(1, "OPS", 31), (2, None, 40), (3, "ENG", None)]
+
+
+def test_apply_snapshots_history_and_state(spark):
+    from dimhistory.operators.snapshots import apply_snapshots
+
+    schema = "k long, v string"
+    snaps = [(1, spark.createDataFrame([(1, "a"), (2, "b")], schema)),
+             (2, spark.createDataFrame([(1, "a"), (3, "c")], schema)),
+             (3, spark.createDataFrame([(1, "x"), (2, "b")], schema))]
+    history = sorted((tuple(r) for r in apply_snapshots(snaps, ["k"]).collect()), key=lambda t: (t[0], t[2]))
+    assert history == [(1, "a", 1, 3), (1, "x", 3, None), (2, "b", 1, 2), (2, "b", 3, None), (3, "c", 2, 3)]
+    state = sorted(tuple(r) for r in apply_snapshots(snaps, ["k"], scd_type=1).collect())
+    assert state == [(1, "x"), (2, "b")]
+    closed = apply_snapshots([*snaps, (4, spark.createDataFrame([], schema))], ["k"]).collect()
+    assert all(r["__END_AT"] is not None for r in closed)
