@@ -41,14 +41,22 @@ def collapse(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequen
         version, *keys, *[F.col(f"__dh_p.{c}").alias(c) for c in payload])
 
 
-def snapshot_list(rows: DataFrame, version: str, date: str | None = None) -> DataFrame:
+def snapshot_list(rows: DataFrame, version: str, date: str | None = None,
+                  versions: Sequence[object] | None = None) -> DataFrame:
     """One row per snapshot with its date, position and neighbours.
 
-    The window runs over the snapshot list only (one row per snapshot).
+    ``versions`` names snapshots explicitly, so an empty snapshot (no rows)
+    still counts. The window runs over the snapshot list only (one row per
+    snapshot).
     """
     w = Window.orderBy(version)
     dated = F.min(date) if date else F.lit(None).cast("date")
-    return (rows.groupBy(version).agg(dated.alias("__dh_date"))
+    listed = rows.select(version, *([date] if date else []))
+    if versions is not None:
+        extra = rows.sparkSession.createDataFrame([(v,) for v in versions], f"{version} "
+                                                  f"{rows.schema[version].dataType.simpleString()}")
+        listed = listed.unionByName(extra, allowMissingColumns=True)
+    return (listed.groupBy(version).agg(dated.alias("__dh_date"))
             .select(version, "__dh_date",
                     F.row_number().over(w).alias("__dh_position"),
                     F.lag(version).over(w).alias("__dh_prev_snapshot"),
@@ -57,9 +65,9 @@ def snapshot_list(rows: DataFrame, version: str, date: str | None = None) -> Dat
 
 
 def _scanned(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str],
-             date: str | None) -> DataFrame:
+             date: str | None, versions: Sequence[object] | None = None) -> DataFrame:
     keys, payload = list(keys), list(payload)
-    snaps = snapshot_list(rows, version, date)
+    snaps = snapshot_list(rows, version, date, versions)
     base = collapse(rows, keys, version, payload).join(F.broadcast(snaps), version)
     chunked = assign_chunks(base, keys, version)
     prev = {"__dh_prev_present": F.col(version), **{f"__dh_prev_{c}": F.col(c) for c in payload}}
@@ -77,7 +85,8 @@ def _scanned(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequen
     })
 
 
-def snapshot_history(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str]) -> DataFrame:
+def snapshot_history(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str],
+                     versions: Sequence[object] | None = None) -> DataFrame:
     """Type 2 versions: one per run of equal payloads in consecutive snapshots.
 
     ``__START_AT`` is the opening snapshot, ``__END_AT`` the first later
@@ -85,7 +94,7 @@ def snapshot_history(rows: DataFrame, keys: Sequence[str], version: str, payload
     leaves and returns gets a new version even with the same values.
     """
     keys, payload = list(keys), list(payload)
-    scanned = _scanned(rows, keys, version, payload, None)
+    scanned = _scanned(rows, keys, version, payload, None, versions)
     bounds = scanned.where(F.col("__dh_opens") | F.col("__dh_closes"))
     ends = with_next(bounds, keys, [version], {"__dh_run_end": F.col("__dh_next_snapshot")})
     versions = ends.where(F.col("__dh_opens")).withColumn(
@@ -172,5 +181,6 @@ def apply_snapshots(snapshots: Iterable[tuple[object, DataFrame]], keys: Sequenc
         tagged = df.select(F.lit(v).alias(version), *keys, *payload)
         rows = tagged if rows is None else rows.unionByName(tagged)
     if scd_type == 1:
-        return snapshot_state(rows, keys, version, payload)
-    return snapshot_history(rows, keys, version, payload)
+        last = max(v for v, _ in pairs)
+        return collapse(rows.where(F.col(version) == F.lit(last)), keys, version, payload).select(*keys, *payload)
+    return snapshot_history(rows, keys, version, payload, [v for v, _ in pairs])
