@@ -6,7 +6,8 @@ them by name through the API (``spark.read.table``) or SQL text.
 
 Without a table format (no transaction log is available), outputs are
 published as ``VersionedTable``: every write goes to a fresh directory, and
-a small commit ledger, itself written with Spark, records which directory is
+a commit ledger (one small JSON file per commit, published by an atomic
+rename through the cluster's file system) records which directory is
 current and which labels (batch ids, micro-batch ids) it contains. A write
 that fails leaves the previous version current; a rerun that finds its label
 in the ledger skips the work. Readers resolve the newest committed version
@@ -15,20 +16,14 @@ only, so they never see a half-written table.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-LEDGER_SCHEMA = StructType([
-    StructField("version", LongType(), False),
-    StructField("label", StringType(), True),
-    StructField("path", StringType(), False),
-    StructField("committed_at", StringType(), True),
-])
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -80,22 +75,64 @@ def create_or_replace_table(spark: SparkSession, name: str, schema: StructType,
     return name
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's file system."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's file system."""
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small file atomically: write a hidden temporary file, then rename.
+
+    The rename fails if ``path`` exists, so two writers cannot commit the
+    same version.
+    """
+    fs, target = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    temp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(temp, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(temp, target):
+        fs.delete(temp, False)
+        raise RuntimeError(f"could not commit {path}: it already exists or the rename failed")
+
+
+def _read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    texts = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(".") or not name.endswith(suffix):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return texts
+
+
 class VersionedTable:
     """A table published as immutable versions plus a commit ledger.
 
     ``root`` lives in shared storage. Data of version ``n`` is written under
-    ``root/data/<n>-<random>``; only after that write completes is a ledger
-    row appended under ``root/_ledger``. The ledger is tiny (one row per
-    commit), so reading it to the driver is cheap and bounded by the number
-    of commits, not by data size.
+    ``root/data/<n>-<random>``; only after that write completes is the
+    ledger entry ``root/_ledger/<n>.json`` published. The ledger is tiny
+    (one file per commit), so reading it to the driver is cheap and bounded
+    by the number of commits, not by data size. A second writer racing for
+    the same version fails at its rename instead of overwriting.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
@@ -119,13 +156,8 @@ class VersionedTable:
         return list(self._entries)
 
     def _read_ledger(self) -> list[dict]:
-        if not path_exists(self.spark, self.ledger_path):
-            return []
-        try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        entries = [json.loads(t) for t in _read_small_files(self.spark, self.ledger_path, ".json")]
+        return sorted(entries, key=lambda r: r["version"])
 
     def labels(self) -> set[str]:
         return {r["label"] for r in self.ledger() if r["label"] is not None}
@@ -163,12 +195,12 @@ class VersionedTable:
         return path
 
     def _commit(self, version: int, label: str | None, path: str) -> None:
-        row = self.spark.createDataFrame(
-            [(version, label, path, None)], LEDGER_SCHEMA
-        ).withColumn("committed_at", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-        row.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        """Record a completed write as version ``version`` (one small file per commit)."""
+        entry = {"version": version, "label": label, "path": path,
+                 "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        _write_small_file(self.spark, f"{self.ledger_path}/{version:012d}.json", json.dumps(entry))
         if self._entries is not None:
-            self._entries.append({"version": version, "label": label, "path": path, "committed_at": None})
+            self._entries.append(entry)
 
 
 class AppendLog:
