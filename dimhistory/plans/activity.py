@@ -105,7 +105,7 @@ def events_enriched_stream(spark: SparkSession, data_dir: str, run_id: str | Non
 
 
 ACTIVITY_EVENTS_WITH_DELETES_SQL = """
-SELECT user_id, ts, event_type, event_type = 'error' AS is_delete
+SELECT user_id, ts, event_type, coalesce(event_type = 'error', false) AS is_delete
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, ts ORDER BY event_id DESC) AS rn
       FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
 WHERE rn = 1
