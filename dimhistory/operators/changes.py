@@ -136,7 +136,8 @@ def apply_changes(events: DataFrame, keys: str | Sequence[str], sequence_by: str
     if scd_type != 2:
         raise ValueError("scd_type must be 1 or 2")
 
-    chunked = assign_chunks(collapsed.select(*keys, *seq, *payload, _DELETE), keys, seq[0], skew)
+    chunked = assign_chunks(collapsed.select(*keys, *seq, *payload, _DELETE), keys, seq[0], skew,
+                            sample_from=events)
     prev = {f"__dh_prev_{i}": F.col(c) for i, c in enumerate(payload)}
     prev["__dh_prev_delete"] = F.col(_DELETE)
     marked = with_prev(chunked, keys, seq, prev)

@@ -133,19 +133,22 @@ def _grid_counts(hot_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def count_overtaking(rows: DataFrame, keys: list[str], time_col: str, value_col: str, id_col: str,
-                     skew: SkewConfig | None = None) -> DataFrame:
+                     skew: SkewConfig | None = None, sample_from: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``overtaken_by`` > 0: earlier-arriving rows of the key with a larger value.
 
     ``id_col`` must identify rows; ``time_col`` and ``value_col`` must be
     orderable numbers or timestamps and not NULL. Chunk boundaries are
     pinned inside ``assign_chunks``, so every branch below sees the same
-    chunk of each row.
+    chunk of each row. ``sample_from`` (default ``rows``) is what the chunk
+    boundaries are estimated from; pass the raw input when ``rows`` comes out
+    of a shuffle.
     """
     base = rows.select(*keys, id_col, time_col, value_col)
     as_number = F.unix_micros(F.col(time_col)) if _is_time(base, time_col) else F.col(time_col)
-    by_time = (assign_chunks(base.withColumn("__dh_t", as_number), keys, "__dh_t", skew)
+    raw = (sample_from if sample_from is not None else rows).withColumn("__dh_t", as_number)
+    by_time = (assign_chunks(base.withColumn("__dh_t", as_number), keys, "__dh_t", skew, sample_from=raw)
                .withColumnsRenamed({CHUNK: _TC, HOT: _HOT_T}))
-    both = (assign_chunks(by_time, keys, value_col, skew)
+    both = (assign_chunks(by_time, keys, value_col, skew, sample_from=raw)
             .withColumnsRenamed({CHUNK: _VC, HOT: _HOT_V})
             .withColumns({_TC: F.col(_TC).cast("long"), _VC: F.col(_VC).cast("long")}))
     carry = [id_col, *keys, value_col, time_col]

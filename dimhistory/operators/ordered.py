@@ -48,17 +48,23 @@ def _orderable_for_quantiles(df: DataFrame, column: str) -> bool:
 
 
 def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
-                  skew: SkewConfig | None = None) -> DataFrame:
+                  skew: SkewConfig | None = None, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``CHUNK`` and ``HOT`` columns splitting heavy keys by ``order_col``.
 
     Rows of one key with equal ``order_col`` always share a chunk, and a
     larger ``order_col`` never gets a smaller chunk, so ordering by
     ``(key, chunk, order...)`` equals ordering by ``(key, order...)``.
+
+    ``sample_from`` (default ``df``) is what split points are estimated from.
+    Pass the raw input when ``df`` is derived from it by a shuffle (an
+    aggregation, say): the estimate then costs one pruned scan of the key and
+    order columns instead of running that shuffle a second time.
     """
     keys = list(keys)
     skew = skew or SkewConfig.from_session(df.sparkSession)
     if skew.sample_fraction <= 0 or not _orderable_for_quantiles(df, order_col):
         return df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
+    source = df if sample_from is None else sample_from
 
     fraction = min(1.0, skew.sample_fraction)
     min_hits = max(2, math.ceil(skew.rows_per_chunk * fraction))
@@ -68,7 +74,7 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     not_null = F.col(order_col).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    sample = (df.select(*keys, order_col).where(not_null)
+    sample = (source.select(*keys, order_col).where(not_null)
               .sample(withReplacement=False, fraction=fraction, seed=skew.seed))
     hot = (sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__dh_hits"))
            .where(F.col("__dh_hits") >= min_hits)

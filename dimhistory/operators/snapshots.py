@@ -69,7 +69,7 @@ def _scanned(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequen
     keys, payload = list(keys), list(payload)
     snaps = snapshot_list(rows, version, date, versions)
     base = collapse(rows, keys, version, payload).join(F.broadcast(snaps), version)
-    chunked = assign_chunks(base, keys, version)
+    chunked = assign_chunks(base, keys, version, sample_from=rows)
     prev = {"__dh_prev_present": F.col(version), **{f"__dh_prev_{c}": F.col(c) for c in payload}}
     nxt = {"__dh_next_present": F.col(version), **{f"__dh_next_{c}": F.col(c) for c in payload}}
     scanned = with_next(with_prev(chunked, keys, [version], prev), keys, [version], nxt)

@@ -125,7 +125,7 @@ def consistency_problems(feed: DataFrame) -> DataFrame:
     rank = F.when(F.col("_change_type") == "update_preimage", F.lit(0)).otherwise(F.lit(1))
     ordered = rows.withColumn("__rank", rank)
     order = ["_commit_version", "__rank", "_change_type", "sys_edit_dt", "name", "age", "dept"]
-    chunked = assign_chunks(ordered, [KEY], "_commit_version")
+    chunked = assign_chunks(ordered, [KEY], "_commit_version", sample_from=feed)
     prev = {"p_type": F.col("_change_type"), **{f"p_{c}": F.col(c) for c in [*PAYLOAD, "sys_edit_dt"]}}
     scanned = drop_chunks(with_prev(chunked, [KEY], order, prev))
     posts = (rows.where(F.col("_change_type") == "update_postimage")

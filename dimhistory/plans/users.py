@@ -97,7 +97,8 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     """
     valid = changes.valid_events(dedup_events(events.select("event_id", KEY, SEQUENCE, "ingested_at")),
                                  KEY, SEQUENCE)
-    return count_overtaking(valid, [KEY], "ingested_at", SEQUENCE, "event_id")
+    raw = changes.valid_events(events, KEY, SEQUENCE)
+    return count_overtaking(valid, [KEY], "ingested_at", SEQUENCE, "event_id", sample_from=raw)
 
 
 def daily_volume(events: DataFrame) -> DataFrame:
