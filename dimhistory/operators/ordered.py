@@ -146,3 +146,32 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
 def drop_chunks(df: DataFrame) -> DataFrame:
     return df.drop(CHUNK, HOT)
+
+
+def with_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], flag: Column,
+              values: Mapping[str, Column]) -> DataFrame:
+    """Add, per name in ``values``, that expression on the key's latest earlier row where ``flag`` holds.
+
+    "Earlier" is strictly before in ``order``; rows with no such row get
+    NULL. ``df`` must carry ``CHUNK``/``HOT`` from ``assign_chunks``. Within a
+    chunk this is ``last(..., ignorenulls)`` over the preceding rows; a row
+    with nothing flagged before it in its chunk takes the last flagged row of
+    the nearest earlier chunk, from a table with one row per chunk of a split
+    key (broadcast, bounded like the other repair tables).
+    """
+    keys = list(keys)
+    packed = F.struct(*[e.alias(n) for n, e in values.items()])
+    before = (Window.partitionBy(*keys, CHUNK, HOT).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    scanned = df.withColumn(_NEIGHBOUR, F.last(F.when(flag, packed), ignorenulls=True).over(before))
+    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    per_chunk = (df.where(F.col(HOT)).groupBy(*keys, CHUNK)
+                 .agg(F.max_by(F.when(flag, packed), F.when(flag, ordering)).alias("__dh_last")))
+    earlier_chunks = (Window.partitionBy(*keys).orderBy(CHUNK)
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    repair = per_chunk.select(*keys, CHUNK, F.last("__dh_last", ignorenulls=True).over(earlier_chunks)
+                              .alias(_FIX))
+    repaired = scanned.join(F.broadcast(repair), [*keys, CHUNK], "left")
+    carried = F.coalesce(F.col(_NEIGHBOUR), F.when(F.col(HOT), F.col(_FIX)))
+    return (repaired.withColumns({n: carried[n] for n in values})
+            .drop(_NEIGHBOUR, _FIX).select(*df.columns, *values))

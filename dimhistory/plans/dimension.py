@@ -3,10 +3,10 @@
 Versions are half-open ``[valid_from, valid_to)`` intervals, NULL
 ``valid_to`` while open. Per-employee sequences (attribute changes,
 collapsing runs, integrity checks) use the skew-balanced ordered scans of
-``operators.ordered``. Fact lookups (timesheets) are band joins on the
-employee id with the interval as a join filter; each fact keeps the valid
-version with the latest start, chosen by an aggregation on the fact's own
-key, which lets adaptive execution split employees that book most hours.
+``operators.ordered``. Fact lookups (timesheets) are as-of joins: the
+latest started version is carried forward through a merged, skew-split scan
+of version starts and fact days, so no employee's facts meet all its
+versions; each fact gets the valid version with the latest start.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.functions.compare import same_values
-from dimhistory.operators.ordered import assign_chunks, drop_chunks, with_next, with_prev
+from dimhistory.operators.ordered import assign_chunks, drop_chunks, with_last, with_next, with_prev
 from dimhistory.sources.tables import read_table
 
 KEY = "id"
@@ -162,26 +162,71 @@ def duration_quantiles(dim: DataFrame, accuracy: int = 10_000) -> DataFrame:
                                           for i, n in enumerate(["p25", "p50", "p75"])]))
 
 
+def _versions_valid_somewhere(dim: DataFrame) -> DataFrame:
+    """Versions that are valid on at least one day (not zero-length or reversed)."""
+    return (dim.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+            .select(KEY, "valid_from", "valid_to", "surrogate_id", "dept"))
+
+
 def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key: str,
             keep: list[str]) -> DataFrame:
-    """Band join facts to versions; per fact and per named day, the valid version.
+    """Per fact and per named day, the version valid that day: an as-of join.
+
+    Version starts and fact days of each employee are merged in day order
+    (versions first on equal days, then by surrogate id) and the latest
+    started version is carried forward to every fact with the skew-split
+    scan of ``operators.ordered``; it is the answer when still valid on the
+    fact's day. When an employee's versions never overlap that is exact: a
+    closed carried version means no version is valid. Only facts of
+    employees with overlapping versions whose carried version has closed
+    are looked up again with a band join on those employees, so no
+    employee's facts are paired with all of its versions.
 
-    The dimension side carries only key, interval, surrogate id and dept.
     For each name in ``days`` the result has ``<name>`` = struct(surrogate_id,
-    dept) of the version valid that day with the latest start (then largest
-    surrogate id), or NULL if none.
+    dept) of the valid version with the latest start (then largest surrogate
+    id), or NULL if none.
     """
-    d = dim.select(F.col(KEY).alias("__vid"), "valid_from", "valid_to", "surrogate_id", "dept")
-    f = facts.select(*keep, *[c.alias(f"__day_{n}") for n, c in days.items()])
-    any_day = None
-    for n in days:
-        cond = valid_on(F.col(f"__day_{n}"))
-        any_day = cond if any_day is None else any_day | cond
-    joined = f.join(d, (F.col(KEY) == F.col("__vid")) & any_day, "left")
-    picks = [F.max_by(F.struct("surrogate_id", "dept"),
-                      F.when(valid_on(F.col(f"__day_{n}")), F.struct("valid_from", "surrogate_id"))).alias(n)
+    named = F.array(*[F.struct(F.lit(n).alias("name"), c.cast("date").alias("day")) for n, c in days.items()])
+    queries = (facts.select(*keep, F.explode(named).alias("__q"))
+               .select(*keep, F.col("__q.name").alias("__name"), F.col("__q.day").alias("__day")))
+    spans = _versions_valid_somewhere(dim)
+    version_rows = spans.select(KEY, F.col("valid_from").alias("__day"), F.lit(0).alias("__kind"),
+                                F.struct("valid_from", "valid_to", "surrogate_id", "dept").alias("__v"))
+    query_rows = queries.select(*keep, "__name", "__day", F.lit(1).alias("__kind"))
+    merged = version_rows.unionByName(query_rows, allowMissingColumns=True)
+    chunked = assign_chunks(merged, [KEY], "__day")
+    carried = with_last(chunked, [KEY], ["__day", "__kind", F.col("__v.surrogate_id")],
+                        F.col("__kind") == 0, {"__c": F.col("__v")})
+    # On a version row the carried value is the previous version: a start
+    # before its end means this employee's versions overlap.
+    overlapping = (carried.where((F.col("__kind") == 0) & F.col("__c").isNotNull()
+                                 & (F.col("__c.valid_to").isNull() | (F.col("__day") < F.col("__c.valid_to"))))
+                   .select(KEY).distinct())
+    asked = drop_chunks(carried.where(F.col("__kind") == 1))
+    still_valid = F.col("__c").isNotNull() & (F.col("__c.valid_to").isNull()
+                                              | (F.col("__day") < F.col("__c.valid_to")))
+    answered = asked.withColumn("__pick", F.when(still_valid, F.struct(F.col("__c.surrogate_id").alias(
+        "surrogate_id"), F.col("__c.dept").alias("dept"))))
+    sure = answered.where(F.col("__pick").isNotNull())
+    # Facts without a valid carried version: usually few (unknown ids, days
+    # before the first version); only those of overlapping employees are
+    # matched again, against those employees' versions.
+    missing = answered.where(F.col("__pick").isNull())
+    rematched = (missing.join(overlapping, KEY, "left_semi").select(fact_key, KEY, "__name", "__day")
+                 .join(spans.withColumnRenamed(KEY, "__vid"),
+                       (F.col(KEY) == F.col("__vid")) & valid_on(F.col("__day")))
+                 .groupBy(fact_key, "__name")
+                 .agg(F.max_by(F.struct("surrogate_id", "dept"), F.struct("valid_from", "surrogate_id"))
+                      .alias("__again")))
+    filled = (missing.join(rematched, [fact_key, "__name"], "left")
+              .withColumn("__pick", F.col("__again")).drop("__again"))
+    resolved = sure.unionByName(filled.select(*sure.columns))
+    if len(days) == 1:
+        (name,) = days
+        return resolved.select(*keep, F.col("__pick").alias(name))
+    picks = [F.first(F.when(F.col("__name") == F.lit(n), F.col("__pick")), ignorenulls=True).alias(n)
              for n in days]
-    return joined.groupBy(fact_key).agg(*[F.first(c).alias(c) for c in keep if c != fact_key], *picks)
+    return resolved.groupBy(fact_key).agg(*[F.first(c).alias(c) for c in keep if c != fact_key], *picks)
 
 
 def timesheet_versions(sheets: DataFrame, dim: DataFrame) -> DataFrame:

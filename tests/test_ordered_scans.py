@@ -109,3 +109,21 @@ def test_overtaking_counts_with_split_keys(spark, split_keys):
         if n:
             expected[i] = n
     assert got == expected
+
+
+def test_last_flagged_row_crosses_chunks(spark):
+    from dimhistory.operators.ordered import with_last
+
+    rng = random.Random(11)
+    rows = [(1, s, rng.random() < 0.1, s * 10) for s in range(300)] + [(2, 1, False, 5), (2, 2, True, 6),
+                                                                        (2, 3, False, 7)]
+    df = spark.createDataFrame(rows, "k long, s long, f boolean, v long")
+    chunked = assign_chunks(df, ["k"], "s", SPLIT)
+    out = with_last(chunked, ["k"], ["s"], F.col("f"), {"lv": F.col("v")})
+    got = {(r.k, r.s): r.lv for r in out.collect()}
+    for key in (1, 2):
+        last = None
+        for k, s, f, v in sorted(r for r in rows if r[0] == key):
+            assert got[(k, s)] == last
+            if f:
+                last = v
