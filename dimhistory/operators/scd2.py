@@ -183,11 +183,18 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: S
     """The whole dimension after loading ``batch`` (one row per key) at ``as_of``.
 
     Returns every column of ``dim`` plus ``hash`` when ``dim`` lacks it.
-    Fails if a key has several current versions.
+    Fails (inside the job, so nothing is written) if a key has several
+    current versions or if any current version starts after ``as_of``: a
+    batch older than the dimension cannot be loaded on top of it.
     """
     keys, tracked = list(keys), list(tracked)
     base = max_key(dim, SURROGATE)
-    closed = expire_changed(batch, dim, keys, tracked, as_of)
+    day = _lit_date(as_of)
+    guarded = dim.withColumn(VALID_FROM, F.when(
+        F.col(IS_CURRENT) & (F.col(VALID_FROM) > day),
+        F.raise_error(F.lit("a current version starts after the load date")).cast("date"),
+    ).otherwise(F.col(VALID_FROM)))
+    closed = expire_changed(batch, guarded, keys, tracked, as_of)
     if HASH not in closed.columns:
         closed = closed.withColumn(HASH, row_hash(tracked))
     opened = new_versions(batch, dim, keys, tracked, as_of, start_after=base)

@@ -237,3 +237,8 @@ def test_apply_snapshots_history_and_state(spark):
     assert state == [(1, "x"), (2, "b")]
     closed = apply_snapshots([*snaps, (4, spark.createDataFrame([], schema))], ["k"]).collect()
     assert all(r["__END_AT"] is not None for r in closed)
+
+
+def test_batch_older_than_dimension_fails(spark, loaded):
+    with pytest.raises(Exception):
+        scd2_merge(loaded, _batch(spark, [(77, "Zoe", 5)]), ["id"], ["name", "age"], D(2024, 1, 1)).collect()
