@@ -168,19 +168,55 @@ def _versions_valid_somewhere(dim: DataFrame) -> DataFrame:
             .select(KEY, "valid_from", "valid_to", "surrogate_id", "dept"))
 
 
+# Ids of overlapping employees broadcast to filter facts: 8 bytes each, so at
+# most about 8 MB; beyond that the filter is a shuffle join.
+_BROADCAST_IDS = 1_000_000
+
+
+def _overlapping_employees(spans: DataFrame) -> DataFrame:
+    """Ids of employees with two versions valid on a common day.
+
+    Sorted by start, versions are disjoint exactly when none starts before
+    its predecessor ends, so comparing each version with the previous one is
+    enough. Only the dimension is scanned.
+    """
+    chunked = assign_chunks(spans.select(KEY, "valid_from", "valid_to", "surrogate_id"), [KEY], "valid_from")
+    paired = with_prev(chunked, [KEY], ["valid_from", "surrogate_id"],
+                       {"__prev": F.struct(F.col("valid_to").alias("valid_to"))})
+    starts_early = F.col("__prev.valid_to").isNull() | (F.col("valid_from") < F.col("__prev.valid_to"))
+    return paired.where(F.col("__prev").isNotNull() & starts_early).select(KEY).distinct()
+
+
+def _carry_versions(queries: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each query row with ``__c``: the latest version started on or before its day.
+
+    Versions sort before queries on the same day, then by surrogate id.
+    """
+    version_rows = spans.select(KEY, F.col("valid_from").alias("__day"), F.lit(0).alias("__kind"),
+                                F.struct("valid_from", "valid_to", "surrogate_id", "dept").alias("__v"))
+    merged = version_rows.unionByName(queries.withColumn("__kind", F.lit(1)), allowMissingColumns=True)
+    carried = with_last(assign_chunks(merged, [KEY], "__day"), [KEY],
+                        ["__day", "__kind", F.col("__v.surrogate_id")],
+                        F.col("__kind") == 0, {"__c": F.col("__v")})
+    return drop_chunks(carried.where(F.col("__kind") == 1)).drop("__kind", "__v")
+
+
 def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key: str,
             keep: list[str]) -> DataFrame:
     """Per fact and per named day, the version valid that day: an as-of join.
 
     Version starts and fact days of each employee are merged in day order
-    (versions first on equal days, then by surrogate id) and the latest
-    started version is carried forward to every fact with the skew-split
-    scan of ``operators.ordered``; it is the answer when still valid on the
-    fact's day. When an employee's versions never overlap that is exact: a
-    closed carried version means no version is valid. Only facts of
-    employees with overlapping versions whose carried version has closed
-    are looked up again with a band join on those employees, so no
-    employee's facts are paired with all of its versions.
+    and the latest started version is carried forward to every fact with the
+    skew-split scan of ``operators.ordered``; it is the answer when still
+    valid on the fact's day. When an employee's versions never overlap that
+    is exact: a closed carried version means no version is valid. Employees
+    with overlapping versions (a broken dimension) are found from the
+    dimension alone; only their facts are scanned a second time, and of
+    those only the ones whose carried version has closed are matched with a
+    band join against those employees' versions, so no employee's facts are
+    paired with all of its versions. The full fact scan runs once; when the
+    dimension has no overlaps (checked by counting them) there is no second
+    pass, otherwise its answers are joined back by fact.
 
     For each name in ``days`` the result has ``<name>`` = struct(surrogate_id,
     dept) of the valid version with the latest start (then largest surrogate
@@ -190,37 +226,31 @@ def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key:
     queries = (facts.select(*keep, F.explode(named).alias("__q"))
                .select(*keep, F.col("__q.name").alias("__name"), F.col("__q.day").alias("__day")))
     spans = _versions_valid_somewhere(dim)
-    version_rows = spans.select(KEY, F.col("valid_from").alias("__day"), F.lit(0).alias("__kind"),
-                                F.struct("valid_from", "valid_to", "surrogate_id", "dept").alias("__v"))
-    query_rows = queries.select(*keep, "__name", "__day", F.lit(1).alias("__kind"))
-    merged = version_rows.unionByName(query_rows, allowMissingColumns=True)
-    chunked = assign_chunks(merged, [KEY], "__day")
-    carried = with_last(chunked, [KEY], ["__day", "__kind", F.col("__v.surrogate_id")],
-                        F.col("__kind") == 0, {"__c": F.col("__v")})
-    # On a version row the carried value is the previous version: a start
-    # before its end means this employee's versions overlap.
-    overlapping = (carried.where((F.col("__kind") == 0) & F.col("__c").isNotNull()
-                                 & (F.col("__c.valid_to").isNull() | (F.col("__day") < F.col("__c.valid_to"))))
-                   .select(KEY).distinct())
-    asked = drop_chunks(carried.where(F.col("__kind") == 1))
     still_valid = F.col("__c").isNotNull() & (F.col("__c.valid_to").isNull()
                                               | (F.col("__day") < F.col("__c.valid_to")))
-    answered = asked.withColumn("__pick", F.when(still_valid, F.struct(F.col("__c.surrogate_id").alias(
-        "surrogate_id"), F.col("__c.dept").alias("dept"))))
-    sure = answered.where(F.col("__pick").isNotNull())
-    # Facts without a valid carried version: usually few (unknown ids, days
-    # before the first version); only those of overlapping employees are
-    # matched again, against those employees' versions.
-    missing = answered.where(F.col("__pick").isNull())
-    rematched = (missing.join(overlapping, KEY, "left_semi").select(fact_key, KEY, "__name", "__day")
-                 .join(spans.withColumnRenamed(KEY, "__vid"),
-                       (F.col(KEY) == F.col("__vid")) & valid_on(F.col("__day")))
-                 .groupBy(fact_key, "__name")
-                 .agg(F.max_by(F.struct("surrogate_id", "dept"), F.struct("valid_from", "surrogate_id"))
-                      .alias("__again")))
-    filled = (missing.join(rematched, [fact_key, "__name"], "left")
-              .withColumn("__pick", F.col("__again")).drop("__again"))
-    resolved = sure.unionByName(filled.select(*sure.columns))
+    pick = F.struct(F.col("__c.surrogate_id").alias("surrogate_id"), F.col("__c.dept").alias("dept"))
+    answered = _carry_versions(queries, spans).withColumn("__pick", F.when(still_valid, pick)).drop("__c")
+    overlapping = _overlapping_employees(spans)
+    # One small job over the dimension: a well-formed one has no overlaps and
+    # needs no second pass at all.
+    n_overlapping = overlapping.count()
+    if n_overlapping == 0:
+        resolved = answered
+    else:
+        ids = F.broadcast(overlapping) if n_overlapping <= _BROADCAST_IDS else overlapping
+        # The carry is per employee, so restricting it to overlapping
+        # employees leaves their carried versions unchanged.
+        their_spans = spans.join(ids, KEY, "left_semi")
+        asked_again = queries.select(fact_key, KEY, "__name", "__day").join(ids, KEY, "left_semi")
+        match = [fact_key, KEY, "__name", "__day"]
+        rematched = (_carry_versions(asked_again, their_spans).where(~still_valid).select(*match)
+                     .join(their_spans.withColumnRenamed(KEY, "__vid"),
+                           (F.col(KEY) == F.col("__vid")) & valid_on(F.col("__day")))
+                     .groupBy(*match)
+                     .agg(F.max_by(F.struct("surrogate_id", "dept"), F.struct("valid_from", "surrogate_id"))
+                          .alias("__again")))
+        resolved = (answered.join(rematched, match, "left")
+                    .withColumn("__pick", F.coalesce("__pick", "__again")))
     if len(days) == 1:
         (name,) = days
         return resolved.select(*keep, F.col("__pick").alias(name))

@@ -116,3 +116,13 @@ def test_ordered_history_order(spark):
     rows = dimension.ordered_history(spark, data_dir("sf0.001")).collect()
     keys = [(r.id, r.valid_from, r.surrogate_id) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("job,sql", [(dimension.timesheet_version_lookup, dimension.TIMESHEET_VERSION_LOOKUP_SQL),
+                                     (dimension.late_fact_restatement, dimension.LATE_FACT_RESTATEMENT_SQL)],
+                         ids=["timesheet_version_lookup", "late_fact_restatement"])
+def test_lookup_without_broadcast_of_overlapping_ids(spark, job, sql, monkeypatch):
+    # The odd tables hold employees with overlapping versions; with no ids
+    # allowed in a broadcast their facts are filtered by a shuffle join.
+    monkeypatch.setattr(dimension, "_BROADCAST_IDS", 0)
+    _check(spark, job, sql, "odd")
