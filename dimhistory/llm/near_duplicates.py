@@ -35,6 +35,7 @@ from dimhistory.llm.text import map_texts
 
 BITMAP_BITS = 2048
 BLOCK_ROWS = 1000
+HASH_BYTES = 5  # of each n-gram in a comparison of two documents
 FILTER_BITS = 1 << 25
 _BUCKET_BITS = 8 * 4096  # bits of one row of Spark's bitmap aggregates
 
@@ -131,13 +132,32 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def pack(grams: np.ndarray) -> bytes:
+    """A sorted array with the leading ``HASH_BYTES`` of each hash, for the shuffles."""
+    return (grams >> np.uint64(64 - 8 * HASH_BYTES)).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return out.view(np.uint64).ravel()
+
+
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Set size, a hash of the whole set (``content``) and the tiles of each text; a task gives tiles once per set."""
     def prepare():
+        seen: set[int] = set()
+
         def work(texts):
-            sets = [shingle_set(t, words) for t in texts]
-            whole = [int(_mix(s.sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None
-                     for s in sets]
-            return [len(s) for s in sets], whole, [tile_keys(s, percent) if len(s) else None for s in sets]
+            sizes, contents, tiles = [], [], []
+            for text in texts:
+                grams = shingle_set(text, words)
+                sizes.append(len(grams))
+                whole = int(_mix(grams.sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
+                contents.append(whole if len(grams) else None)
+                tiles.append(tile_keys(grams, percent) if len(grams) and whole not in seen else None)
+                seen.add(whole)
+            return sizes, contents, tiles
         return work
 
     return map_texts(docs, "text", "n bigint, content bigint, tiles array<bigint>", prepare,
@@ -209,7 +229,7 @@ def _candidate_sets(docs: DataFrame, groups: DataFrame, words: int) -> DataFrame
                 part = batch.take(pa.array(rows[start:start + 200]))
                 sets = [shingle_set(t, words) for t in part.column(1).cast(pa.binary()).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
+                    [part.column(0), pa.array([pack(s) for s in sets], pa.binary()),
                      pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
                     names=["node", "grams", "bits"])
 
@@ -228,7 +248,7 @@ def _against_first(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             out = []
             for a, x, b, y in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                a, b = unpack(a), unpack(b)
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 out.append(bool(may_link(np.array([len(a)]), x[None], len(b), y, percent)[0])
                            and linked(a, b, percent))
@@ -246,10 +266,9 @@ def _remaining_links(sets: DataFrame, verdicts: DataFrame, percent: int) -> Data
     sides are dealt into blocks of about ``BLOCK_ROWS``, so no task holds more
     than two blocks, however large the group is.
     """
-    rest = verdicts.where("not same")
-    band = F.floor(F.log(F.length("grams") / 8) / F.lit(math.log(100 / (percent - 1))))
-    members = (sets.join(rest.select("component").distinct(), "component", "left_semi")
-               .withColumn("band", band).join(verdicts.select("node", "same"), "node"))
+    rest = verdicts.where("not same").select("component").distinct()
+    band = F.floor(F.log(F.length("grams") / HASH_BYTES) / F.lit(math.log(100 / (percent - 1))))
+    members = pin(sets.drop("component").join(verdicts.join(rest, "component"), "node").withColumn("band", band))
     near = members.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
     blocks = (near.groupBy("component", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("across"))
               .join(members.where("not same").groupBy("component", "band")
@@ -264,7 +283,7 @@ def _remaining_links(sets: DataFrame, verdicts: DataFrame, percent: int) -> Data
 
     def compare(table: pa.Table) -> pa.Table:
         role, node = np.asarray(table["role"]), np.asarray(table["node"])
-        grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+        grams = [unpack(g) for g in table["grams"].to_pylist()]
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
         sizes = np.array([len(g) for g in grams])
         across = np.flatnonzero(role == 1)
@@ -303,17 +322,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select("doc_id", "text")
     summary = pin(_summaries(docs, words, percent))
-    nodes = (summary.where("content is not null and doc_id is not null").groupBy("content")
-             .agg(F.min(F.struct("doc_id", "tiles")).alias("first"))
-             .select("content", F.col("first.doc_id").alias("node"), F.col("first.tiles").alias("tiles")))
-    groups = pin(connected_components(_tile_links(nodes.select(F.explode("tiles").alias("tile"), "node"))))
+    known = summary.where("content is not null and doc_id is not null")
+    texts = known.groupBy("content").agg(F.min("doc_id").alias("node"))
+    tiles = summary.select(F.explode("tiles").alias("tile"), F.col("content").alias("node"))
+    alike = connected_components(_tile_links(tiles)).withColumnsRenamed({"node": "content", "component": "tiled"})
+    grouped = pin(texts.join(alike, "content").select("node", "tiled"))
+    groups = grouped.join(grouped.groupBy("tiled").agg(F.min("node").alias("component")), "tiled").drop("tiled")
     sets = pin(_candidate_sets(docs, groups, words).dropDuplicates(["node", "grams"]))
     verdicts = pin(_against_first(sets, percent))
     links = (verdicts.where("same").select(F.col("node").alias("src"), F.col("component").alias("dst"))
              .union(_remaining_links(sets, verdicts, percent)))
-    found = connected_components(links)
-    owner = (summary.where("content is not null and doc_id is not null").groupBy("content")
-             .agg(F.min("doc_id").alias("node")).join(found, "node", "left")
+    owner = (texts.join(connected_components(links), "node", "left")
              .select("content", F.coalesce("component", "node").alias("component")))
     return (summary.join(owner, "content", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
