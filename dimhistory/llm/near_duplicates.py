@@ -10,19 +10,18 @@ The join never compares all documents. It works in these steps:
    ``h + 1`` non-empty parts of either set there is then one part that is
    equal in both. A tile is a size band, a part number and the hash of the
    part's content, and every link lies within some tile.
-3. Documents that share tiles form candidate groups. Each member is compared
-   with the smallest member of its group, which settles nearly all of them.
-   Only members that do not match it are compared with the rest of their
-   group, in blocks of similar size.
-4. A comparison first bounds the overlap from above by the bit counts of
-   hashed bitmaps and intersects the sorted arrays only where that bound
-   reaches the threshold.
+3. Each set is compared with the first set of the tiles it shares most, which
+   links nearly all near copies into components at a cost that grows with their
+   number, not with its square.
+4. Only tiles that still hold sets of different components are searched for
+   further links, in blocks. Sizes and the bit counts of hashed bitmaps bound
+   the overlap of two sets from above; pairs that can still reach the threshold
+   have their sorted arrays intersected.
 """
 
 from __future__ import annotations
 
 import functools
-import math
 
 import numpy as np
 import pyarrow as pa
@@ -143,33 +142,40 @@ def unpack(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def _content(grams: np.ndarray) -> int | None:
+    """One number for the whole set, equal for equal sets; None for an empty one."""
+    return int(_mix(grams.sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0]) if len(grams) else None
+
+
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Set size, a hash of the whole set (``content``) and the tiles of each text; a task gives tiles once per set."""
+    """Set size and content of each text, with tiles and bitmap once per task and set."""
     def prepare():
-        seen: set[int] = set()
+        seen: set[int | None] = {None}
 
         def work(texts):
-            sizes, contents, tiles = [], [], []
+            sizes, contents, tiles, bits = [], [], [], []
             for text in texts:
                 grams = shingle_set(text, words)
+                content = _content(grams)
+                new = content not in seen
                 sizes.append(len(grams))
-                whole = int(_mix(grams.sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
-                contents.append(whole if len(grams) else None)
-                tiles.append(tile_keys(grams, percent) if len(grams) and whole not in seen else None)
-                seen.add(whole)
-            return sizes, contents, tiles
+                contents.append(content)
+                tiles.append(tile_keys(grams, percent) if new else None)
+                bits.append(bitmap(grams).tobytes() if new else None)
+                seen.add(content)
+            return sizes, contents, tiles, bits
         return work
 
-    return map_texts(docs, "text", "n bigint, content bigint, tiles array<bigint>", prepare,
+    return map_texts(docs, "text", "n bigint, content bigint, tiles array<bigint>, bits binary", prepare,
                      keep=["doc_id"], binary=True)
 
 
-def _tile_links(tiles: DataFrame) -> DataFrame:
-    """Links (src, dst) that connect all nodes of each tile.
+def _shared_tiles(tiles: DataFrame) -> DataFrame:
+    """Tiles that hold several sets, as links (tile, src, dst) from each set to the tile's first one.
 
-    Rows are dealt by ranges of (tile, node), so a tile with very many nodes
-    spreads over several tasks. Each task links a tile's nodes to the first one
-    it holds; the first nodes of a tile cut by a range border are linked after.
+    Rows are dealt by ranges of (tile, node), so a tile with very many sets
+    spreads over several tasks. Each task links to the first set it holds; the
+    first sets of a tile cut by a range border are linked after.
     """
     def run(batches):
         first = last = centre = None
@@ -181,26 +187,23 @@ def _tile_links(tiles: DataFrame) -> DataFrame:
             centres = node[starts].copy()
             if last is not None and tile[0] == last:
                 centres[0] = centre
-            if first is None:
-                first = (int(centres[0]), int(tile[0]))
+            first = first or (int(tile[0]), int(centres[0]))
             to = np.repeat(centres, np.diff(np.r_[starts, len(tile)]))
             real = to != node
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node[real]), pa.array(to[real]), pa.nulls(int(real.sum()), pa.int64())],
-                names=["src", "dst", "tile"])
+            yield pa.RecordBatch.from_arrays([pa.array(tile[real]), pa.array(node[real]), pa.array(to[real])],
+                                             names=["tile", "src", "dst"])
             last, centre = int(tile[-1]), int(centres[-1])
         if first is not None:
-            ends = [first, (centre, last)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([c for c, _ in ends], pa.int64())] * 2 + [pa.array([t for _, t in ends], pa.int64())],
-                names=["src", "dst", "tile"])
+            ends = list({first, (last, centre)})
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in ends], pa.int64()), pa.array([c for _, c in ends], pa.int64()),
+                                              pa.nulls(len(ends), pa.int64())], names=["tile", "src", "dst"])
 
     dealt = tiles.repartitionByRange("tile", "node").sortWithinPartitions("tile", "node")
-    found = pin(dealt.mapInArrow(run, "src bigint, dst bigint, tile bigint").distinct())
-    borders = found.where("tile is not null")
-    centres = borders.groupBy("tile").agg(F.min("dst").alias("centre"))
-    return (found.where("tile is null").select("src", "dst")
-            .union(borders.join(centres, "tile").select("src", F.col("centre").alias("dst"))))
+    found = pin(dealt.mapInArrow(run, "tile bigint, src bigint, dst bigint"))
+    borders = found.where("dst is null")
+    tops = borders.groupBy("tile").agg(F.min("src").alias("top"))
+    return (found.where("dst is not null")
+            .union(borders.join(tops, "tile").where("src <> top").select("tile", "src", F.col("top").alias("dst"))))
 
 
 def _node_filter(nodes: DataFrame) -> np.ndarray:
@@ -215,98 +218,82 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     return out
 
 
-def _candidate_sets(docs: DataFrame, groups: DataFrame, words: int) -> DataFrame:
-    """Sets and bitmaps of the documents in candidate groups; other texts are passed over before any shuffle."""
-    spark: SparkSession = docs.sparkSession
-    wanted = spark.sparkContext.broadcast(_node_filter(groups))
+def _linked_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (src, dst) of contents whose sets link.
 
-    def run(batches):
+    Sets are made anew from the texts that the pairs name; other texts are
+    passed over before any shuffle.
+    """
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("content")).distinct()
+    wanted = docs.sparkSession.sparkContext.broadcast(_node_filter(texts.join(named, "content")))
+
+    def make(batches):
         bits = wanted.value
         for batch in batches:
-            slot = np.asarray(batch.column(2)).astype(np.int64)
+            slot = np.asarray(batch.column(1)).astype(np.int64)
             rows = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
             for start in range(0, len(rows), 200):
-                part = batch.take(pa.array(rows[start:start + 200]))
-                sets = [shingle_set(t, words) for t in part.column(1).cast(pa.binary()).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([pack(s) for s in sets], pa.binary()),
-                     pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
-                    names=["node", "grams", "bits"])
-
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    sets = (docs.where("doc_id is not null").select("doc_id", "text", slot.alias("slot"))
-            .mapInArrow(run, "node bigint, grams binary, bits binary"))
-    return sets.join(groups, "node")
-
-
-def _against_first(sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each member of a group links with the group's first node (``same``)."""
-    first = sets.where("node = component").select("component", F.col("grams").alias("first_grams"),
-                                                  F.col("bits").alias("first_bits"))
+                part = batch.column(0).take(pa.array(rows[start:start + 200])).cast(pa.binary())
+                sets = [s for s in (shingle_set(t, words) for t in part.to_pylist()) if len(s)]
+                yield pa.RecordBatch.from_arrays([pa.array([_content(s) for s in sets], pa.int64()),
+                                                  pa.array([pack(s) for s in sets], pa.binary())], names=["content", "grams"])
 
-    def run(batches):
+    def compare(batches):
         for batch in batches:
-            out = []
-            for a, x, b, y in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
-                a, b = unpack(a), unpack(b)
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                out.append(bool(may_link(np.array([len(a)]), x[None], len(b), y, percent)[0])
-                           and linked(a, b, percent))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.bool_())],
-                                             names=["node", "component", "same"])
+            same = [linked(unpack(a), unpack(b), percent)
+                    for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["src", "dst"]).filter(pa.array(same, pa.bool_()))
 
-    return (sets.join(first, "component").select("node", "component", "grams", "bits", "first_grams", "first_bits")
-            .mapInArrow(run, "node bigint, component bigint, same boolean"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    sets = pin(docs.where("doc_id is not null").select("text", slot.alias("slot")).mapInArrow(make, "content bigint, grams binary"))
+    return pin(pairs.join(sets.select(F.col("content").alias("src"), F.col("grams").alias("a")), "src")
+               .join(sets.select(F.col("content").alias("dst"), F.col("grams").alias("b")), "dst")
+               .select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint"))
 
 
-def _remaining_links(sets: DataFrame, verdicts: DataFrame, percent: int) -> DataFrame:
-    """Links of members that differ from their group's first node, found block against block.
+def _possible_links(stars: DataFrame, components: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in one tile but different components whose sizes and bitmaps allow a link.
 
-    A group's unmatched members meet all its members of a linkable size. Both
-    sides are dealt into blocks of about ``BLOCK_ROWS``, so no task holds more
-    than two blocks, however large the group is.
+    Tiles are dealt to groups of about ``BLOCK_ROWS`` rows. A larger tile is cut
+    into blocks, and each pair of blocks is a group of its own.
     """
-    rest = verdicts.where("not same").select("component").distinct()
-    band = F.floor(F.log(F.length("grams") / HASH_BYTES) / F.lit(math.log(100 / (percent - 1))))
-    members = pin(sets.drop("component").join(verdicts.join(rest, "component"), "node").withColumn("band", band))
-    near = members.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
-    blocks = (near.groupBy("component", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("across"))
-              .join(members.where("not same").groupBy("component", "band")
-                    .agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("down")), ["component", "band"]))
-    columns = ["component", "band", "i", "j", "role", "node", "grams", "bits"]
-
-    def deal(rows: DataFrame, role: int, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
-        return (rows.join(blocks, ["component", "band"])
-                .withColumn(own, F.pmod(F.xxhash64("node"), F.col(own_blocks)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_blocks) - 1)))
-                .withColumn("role", F.lit(role)).select(*columns))
-
-    def compare(table: pa.Table) -> pa.Table:
-        role, node = np.asarray(table["role"]), np.asarray(table["node"])
-        grams = [unpack(g) for g in table["grams"].to_pylist()]
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
-        sizes = np.array([len(g) for g in grams])
-        across = np.flatnonzero(role == 1)
-        label = {int(n): int(n) for n in node}
-
-        def root(n: int) -> int:
-            while label[n] != n:
-                label[n] = n = label[label[n]]
-            return n
-
+    def labelled(rows: DataFrame, column: str) -> DataFrame:
+        named = components.select(F.col("node").alias(column), F.col("component").alias(f"{column}_in"))
+        return rows.join(named, column, "left").withColumn(f"{column}_in", F.coalesce(f"{column}_in", column))
+
+    stars = labelled(labelled(stars, "src"), "dst")
+    mixed = stars.groupBy("tile").agg(F.max(F.col("src_in") != F.col("dst_in")).alias("mixed")).where("mixed").select("tile")
+    members = pin(stars.join(mixed, "tile").select("tile", F.explode(F.array(
+        F.struct(F.col("src").alias("content"), F.col("src_in").alias("label")),
+        F.struct(F.col("dst").alias("content"), F.col("dst_in").alias("label")))).alias("m")).select("tile", "m.*").distinct())
+    total = members.count()
+    blocks = members.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    sketches = (bitmaps.join(members.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]))
+    own = F.pmod(F.xxhash64("content"), F.col("blocks"))
+    dealt = (members.join(blocks, "tile").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .select("tile", "content", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     F.when(F.col("blocks") > 1, F.col("tile"))
+                     .otherwise(F.pmod(F.xxhash64("tile"), F.lit(total // BLOCK_ROWS + 1))).alias("deal"))
+             .join(sketches, "content"))
+
+    def search(table: pa.Table) -> pa.Table:
+        tile, content, label, n = (np.asarray(table[c]) for c in ("tile", "content", "label", "n"))
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(tile), -1)
+        order = np.lexsort((n, tile))
+        starts = np.flatnonzero(np.r_[True, tile[order][1:] != tile[order][:-1]])
         found = []
-        for i in np.flatnonzero(role == 0):
-            for j in across[may_link(sizes[across], bits[across], int(sizes[i]), bits[i], percent)]:
-                a, b = root(int(node[i])), root(int(node[j]))
-                if a != b and linked(grams[i], grams[j], percent):
-                    label[max(a, b)] = min(a, b)
-                    found.append((int(node[i]), int(node[j])))
-        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()),
-                         "dst": pa.array([b for _, b in found], pa.int64())})
+        for rows in np.split(order, starts[1:]):
+            for at, row in enumerate(rows[:-1]):
+                rest = rows[at + 1:]
+                rest = rest[:np.searchsorted(n[rest], n[row] * 100 // percent, "right")]
+                rest = rest[label[rest] != label[row]]
+                if len(rest):
+                    fits = rest[may_link(n[rest], bits[rest], int(n[row]), bits[row], percent)]
+                    found += [(int(content[row]), int(c)) for c in content[fits]]
+        return pa.table({"src": pa.array([min(p) for p in found], pa.int64()), "dst": pa.array([max(p) for p in found], pa.int64())})
 
-    dealt = (deal(members.where("not same"), 0, "i", "down", "j", "across")
-             .union(deal(near, 1, "j", "across", "i", "down")))
-    return dealt.groupBy("component", "band", "i", "j").applyInArrow(compare, "src bigint, dst bigint")
+    return pin(dealt.groupBy("deal", "i", "j").applyInArrow(search, "src bigint, dst bigint").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -322,20 +309,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select("doc_id", "text")
     summary = pin(_summaries(docs, words, percent))
-    known = summary.where("content is not null and doc_id is not null")
-    texts = known.groupBy("content").agg(F.min("doc_id").alias("node"))
-    tiles = summary.select(F.explode("tiles").alias("tile"), F.col("content").alias("node"))
-    alike = connected_components(_tile_links(tiles)).withColumnsRenamed({"node": "content", "component": "tiled"})
-    grouped = pin(texts.join(alike, "content").select("node", "tiled"))
-    groups = grouped.join(grouped.groupBy("tiled").agg(F.min("node").alias("component")), "tiled").drop("tiled")
-    sets = pin(_candidate_sets(docs, groups, words).dropDuplicates(["node", "grams"]))
-    verdicts = pin(_against_first(sets, percent))
-    links = (verdicts.where("same").select(F.col("node").alias("src"), F.col("component").alias("dst"))
-             .union(_remaining_links(sets, verdicts, percent)))
-    owner = (texts.join(connected_components(links), "node", "left")
-             .select("content", F.coalesce("component", "node").alias("component")))
-    return (summary.join(owner, "content", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+    texts = summary.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("node"))
+    stars = _shared_tiles(summary.select(F.explode("tiles").alias("tile"), F.col("content").alias("node")))
+    # One or two shared tiles are mostly chance; those sets are left to the search of mixed tiles.
+    nearest = (stars.groupBy("src", "dst").count().where("count > 2")
+               .groupBy("src").agg(F.max(F.struct("count", "dst")).alias("most")).select("src", "most.dst"))
+    links = _linked_pairs(docs, texts, pin(nearest), words, percent)
+    possible = _possible_links(stars, pin(connected_components(links)),
+                               summary.where("bits is not null").select("content", "n", "bits"), percent)
+    found = connected_components(links.union(_linked_pairs(docs, texts, possible, words, percent)))
+    named = texts.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
+    owner = named.join(named.groupBy("component").agg(F.min("node").alias("component_id")), "component").select("content", "component_id")
+    return (summary.select("doc_id", "n", "content").join(owner, "content", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

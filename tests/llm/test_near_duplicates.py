@@ -58,7 +58,7 @@ def test_groups_match_all_pairs(spark, words, percent, seed):
     assert len(got) == len(rows)
 
 
-def test_unmatched_members_are_compared_in_blocks(spark, monkeypatch):
+def test_large_tiles_are_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("dimhistory.llm.near_duplicates.BLOCK_ROWS", 3)
     rows = _corpus(4)
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA), 4, 85).collect()
