@@ -111,15 +111,15 @@ def bitmap(grams: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
-def may_link(n: np.ndarray, bits: np.ndarray, m: int, other: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets (sizes ``n``, one bitmap per row) can still link with a set of size ``m``.
+def highest_similarity(n: np.ndarray, bits: np.ndarray, m: int, other: np.ndarray) -> np.ndarray:
+    """Most percent of similarity that sets (sizes ``n``, one bitmap per row) can have with a set of size ``m``.
 
     A bit that only one side has stands for at least one n-gram the other lacks.
     """
     here = np.bitwise_count(bits & ~other).sum(axis=1, dtype=np.int64)
     there = np.bitwise_count(~bits & other).sum(axis=1, dtype=np.int64)
     most = np.minimum(n - here, m - there)
-    return 100 * most >= percent * (n + m - most)
+    return 100 * most / (n + m - most)
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -251,9 +251,12 @@ def _linked_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: in
                .select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint"))
 
 
-def _possible_links(stars: DataFrame, components: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+def _possible_links(stars: DataFrame, components: DataFrame, bitmaps: DataFrame, percent: int,
+                    closest: int | None = None) -> DataFrame:
     """Pairs of sets in one tile but different components whose sizes and bitmaps allow a link.
 
+    With ``closest``, only that many of the likeliest partners of each set.
+
     Tiles are dealt to groups of about ``BLOCK_ROWS`` rows. A larger tile is cut
     into blocks, and each pair of blocks is a group of its own.
     """
@@ -289,7 +292,8 @@ def _possible_links(stars: DataFrame, components: DataFrame, bitmaps: DataFrame,
                 rest = rest[:np.searchsorted(n[rest], n[row] * 100 // percent, "right")]
                 rest = rest[label[rest] != label[row]]
                 if len(rest):
-                    fits = rest[may_link(n[rest], bits[rest], int(n[row]), bits[row], percent)]
+                    similar = highest_similarity(n[rest], bits[rest], int(n[row]), bits[row])
+                    fits = rest[np.argsort(-similar, kind="stable")[:closest]][:np.count_nonzero(similar >= percent)]
                     found += [(int(content[row]), int(c)) for c in content[fits]]
         return pa.table({"src": pa.array([min(p) for p in found], pa.int64()), "dst": pa.array([max(p) for p in found], pa.int64())})
 
@@ -315,9 +319,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nearest = (stars.groupBy("src", "dst").count().where("count > 2")
                .groupBy("src").agg(F.max(F.struct("count", "dst")).alias("most")).select("src", "most.dst"))
     links = _linked_pairs(docs, texts, pin(nearest), words, percent)
-    possible = _possible_links(stars, pin(connected_components(links)),
-                               summary.where("bits is not null").select("content", "n", "bits"), percent)
-    found = connected_components(links.union(_linked_pairs(docs, texts, possible, words, percent)))
+    bitmaps = summary.where("bits is not null").select("content", "n", "bits")
+    # Large families of near copies join up over their closest members first; the last search then misses no pair.
+    for closest in (4, None):
+        possible = _possible_links(stars, pin(connected_components(links)), bitmaps, percent, closest)
+        links = links.union(_linked_pairs(docs, texts, possible, words, percent))
+    found = connected_components(links)
     named = texts.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
     owner = named.join(named.groupBy("component").agg(F.min("node").alias("component_id")), "component").select("content", "component_id")
     return (summary.select("doc_id", "n", "content").join(owner, "content", "left")
