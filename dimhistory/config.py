@@ -87,15 +87,11 @@ class SkewConfig:
     contiguous ranges of its ordering column so that no single task holds
     it whole. Estimates come from a ``sample_fraction`` sample of the key
     and ordering columns; the results never depend on the sample, only the
-    balance does. At most ``max_hot_keys`` keys are split, each into at most
-    ``max_chunks_per_key`` ranges, which bounds every table that is
-    broadcast by the scan.
+    balance does. Every such key is split, into as many ranges as it needs.
     """
 
     sample_fraction: float = 0.001
     rows_per_chunk: int = 2_000_000
-    max_hot_keys: int = 1024
-    max_chunks_per_key: int = 256
     seed: int = 7
 
     @classmethod
@@ -104,7 +100,5 @@ class SkewConfig:
         return cls(
             sample_fraction=float(get("dimhistory.skew.sampleFraction", str(cls.sample_fraction))),
             rows_per_chunk=int(get("dimhistory.skew.rowsPerChunk", str(cls.rows_per_chunk))),
-            max_hot_keys=int(get("dimhistory.skew.maxHotKeys", str(cls.max_hot_keys))),
-            max_chunks_per_key=int(get("dimhistory.skew.maxChunksPerKey", str(cls.max_chunks_per_key))),
             seed=int(get("dimhistory.skew.seed", str(cls.seed))),
         )

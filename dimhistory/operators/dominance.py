@@ -155,9 +155,9 @@ def count_overtaking(rows: DataFrame, keys: list[str], time_col: str, value_col:
     within_time = _count_in_groups(both, [*keys, _TC], "__dh_t", value_col, carry, "__dh_n")
     split = both.where(F.col(_HOT_T))
     within_value = _count_in_groups(split, [*keys, _VC], _TC, value_col, carry, "__dh_n")
-    # One row per non-empty (time chunk, value chunk) of a split key: bounded by the chunk limits.
+    # One row per non-empty (time chunk, value chunk) of a split key.
     grid = _grid_counts(split, keys)
-    across = (split.join(F.broadcast(grid), [*keys, _TC, _VC])
+    across = (split.join(grid, [*keys, _TC, _VC])
               .where(F.col("__dh_c") > 0).select(*carry, F.col("__dh_c").alias("__dh_n")))
     parts = within_time.unionByName(within_value).unionByName(across)
     return (parts.groupBy(*carry).agg(F.sum("__dh_n").cast("long").alias("overtaken_by"))

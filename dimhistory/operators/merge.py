@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 _T = "__dh_in_target"
 _S = "__dh_in_source"
+_N = "__dh_source_rows"
 _ACTION = "__dh_action"
 
 Expr = Column | str
@@ -77,35 +78,52 @@ def _resolve(spark: SparkSession, side: DataFrame | str) -> DataFrame:
     return spark.read.table(side) if isinstance(side, str) else side
 
 
-def duplicate_source_keys(source: DataFrame, on: Sequence[str]) -> DataFrame:
-    return source.groupBy(*on).count().where(F.col("count") > 1)
+def merge(target: DataFrame | str, source: DataFrame | str, on: Sequence[str] | Mapping[str, str],
+          clauses: Sequence[object], spark: SparkSession | None = None) -> DataFrame:
+    """Return the target after applying MERGE ``clauses``; columns keep target order.
 
-
-def merge(target: DataFrame | str, source: DataFrame | str, on: Sequence[str],
-          clauses: Sequence[object], spark: SparkSession | None = None,
-          check_duplicates: bool = True) -> DataFrame:
-    """Return the target after applying MERGE ``clauses``; columns keep target order."""
+    ``on`` names the key columns, or maps target columns to source columns. A
+    target row that several source rows match fails the job if a matched clause
+    could change it; source keys without a target row may repeat, and each such
+    row is inserted.
+    """
     if isinstance(target, DataFrame):
         spark = spark or target.sparkSession
     elif isinstance(source, DataFrame):
         spark = spark or source.sparkSession
     tgt, src = _resolve(spark, target), _resolve(spark, source)
-    on = list(on)
-    columns = tgt.columns
+    keys = dict(on) if isinstance(on, Mapping) else {k: k for k in on}
     has_matched = any(isinstance(c, MATCHED) for c in clauses)
-    has_insert = any(isinstance(c, NOT_MATCHED) for c in clauses)
-    if has_matched and check_duplicates:
-        if duplicate_source_keys(src.where(reduce(lambda a, b: a & b,
-                                                  [F.col(k).isNotNull() for k in on])), on).limit(1).count():
-            raise ValueError(f"several source rows match one target row on {on}")
 
+    def key_equal(left: str, right: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(f"{left}.{t}") == F.col(f"{right}.{s}") for t, s in keys.items()])
+
+    # One source row per key, so that a target row is never repeated.
+    grouped = (src.groupBy(*[F.col(s).alias(f"{_S}{i}") for i, s in enumerate(keys.values())])
+               .agg(F.first(F.struct(*src.columns)).alias(_S), F.count(F.lit(1)).alias(_N)))
+    single = F.col(_N) == 1
+    flag = F.when(single, True).otherwise(
+        F.raise_error(F.lit(f"several source rows match one target row on {list(keys)}")).cast("boolean")
+        if has_matched else F.lit(True))
+    one_each = grouped.select(*[F.col(f"{_S}.{c}").alias(c) for c in src.columns], F.col(_N)).alias("source")
     t = tgt.withColumn(_T, F.lit(True)).alias("target")
-    s = src.withColumn(_S, F.lit(True)).alias("source")
-    cond = reduce(lambda a, b: a & b, [F.col(f"target.{k}") == F.col(f"source.{k}") for k in on])
-    joined = t.join(s, cond, "full_outer" if has_insert else "left")
-
+    matched = t.join(one_each, key_equal("target", "source"), "left").withColumn(
+        _S, F.when(F.col(_N).isNotNull(), flag))
+    result = _apply(matched, tgt, src, clauses)
+    if any(isinstance(c, NOT_MATCHED) for c in clauses):
+        present = tgt.select(*[F.col(k) for k in keys]).distinct().withColumn(_T, F.lit(True)).alias("present")
+        new = (src.alias("source").join(present, key_equal("present", "source"), "left_anti").alias("source")
+               .join(tgt.limit(0).withColumn(_T, F.lit(True)).alias("target"), F.lit(False), "left")
+               .withColumn(_S, F.lit(True)))
+        result = result.union(_apply(new, tgt, src, clauses))
+    return result
+
+
+def _apply(joined: DataFrame, tgt: DataFrame, src: DataFrame, clauses: Sequence[object]) -> DataFrame:
+    """Project joined target and source rows by the first clause that applies to each."""
+    columns = tgt.columns
     in_t = F.coalesce(F.col(f"target.{_T}"), F.lit(False))
-    in_s = F.coalesce(F.col(f"source.{_S}"), F.lit(False))
+    in_s = F.coalesce(F.col(_S), F.lit(False))
     groups = [(in_t & in_s, MATCHED), (~in_t & in_s, NOT_MATCHED), (in_t & ~in_s, BY_SOURCE)]
 
     action = F.lit(None).cast("int")

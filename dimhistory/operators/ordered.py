@@ -8,16 +8,14 @@ ranges of the ordering column ("chunks"):
 
 1. ``assign_chunks`` samples the key and ordering columns, finds keys whose
    estimated count exceeds ``SkewConfig.rows_per_chunk`` and gives each of
-   them range boundaries from ``percentile_approx``. The boundary table is
-   small (at most ``max_hot_keys`` rows of at most ``max_chunks_per_key``
-   values) and is pinned with ``checkpoint()`` so every later branch of the
+   them range boundaries from ``percentile_approx``, as many as its size needs.
+   The boundary table has about one value per ``rows_per_chunk`` rows and is pinned with ``checkpoint()`` so every later branch of the
    plan sees the same boundaries. Each row gets ``CHUNK``, a monotone
    function of its ordering value, and ``HOT``.
 2. ``with_prev``/``with_next`` run the window over ``(key, chunk)``, then
    repair the first (last) row of every chunk of a split key from the last
    (first) row of the neighbouring non-empty chunk. The repair table has one
-   row per chunk of a split key, so its row count is bounded by
-   ``max_hot_keys * max_chunks_per_key`` and it is broadcast.
+   row per chunk of a split key.
 
 Keys that are not split get chunk 0 and behave exactly like a plain window.
 The answer never depends on the sample; only the balance does.
@@ -68,30 +66,29 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
 
     fraction = min(1.0, skew.sample_fraction)
     min_hits = max(2, math.ceil(skew.rows_per_chunk * fraction))
-    grid_size = max(2, skew.max_chunks_per_key)
-    grid = [i / grid_size for i in range(1, grid_size)]
-
     not_null = F.col(order_col).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     sample = (source.select(*keys, order_col).where(not_null)
               .sample(withReplacement=False, fraction=fraction, seed=skew.seed))
     hot = (sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__dh_hits"))
-           .where(F.col("__dh_hits") >= min_hits)
-           .orderBy(F.desc("__dh_hits"), *keys)
-           .limit(skew.max_hot_keys))
+           .where(F.col("__dh_hits") >= min_hits))
+    hot = pin(hot)
+    # As many ranges as the largest key needs; smaller keys use every n-th of them.
+    grid_size = max(2, math.ceil((hot.agg(F.max("__dh_hits")).first()[0] or 0) / min_hits))
+    grid = [i / grid_size for i in range(1, grid_size)]
     chunks = F.least(F.lit(grid_size), F.ceil(F.col("__dh_hits") / F.lit(min_hits)))
     stride = F.ceil(F.lit(grid_size) / chunks)
     splits = (
-        sample.join(F.broadcast(hot), keys)
+        sample.join(hot, keys)
         .groupBy(*keys, "__dh_hits")
-        .agg(F.percentile_approx(order_col, grid, 10_000).alias("__dh_q"))
+        .agg(F.percentile_approx(order_col, grid, max(10_000, 10 * grid_size)).alias("__dh_q"))
         .where(chunks > 1)
         .select(*keys, F.array_distinct(
             F.filter("__dh_q", lambda x, i: ((i + 1) % stride) == 0)).alias(_SPLITS))
     )
     splits = pin(splits)
-    joined = df.join(F.broadcast(splits), keys, "left")
+    joined = df.join(splits, keys, "left")
     position = F.size(F.filter(F.col(_SPLITS), lambda s: s <= F.col(order_col)))
     return (joined
             .withColumns({CHUNK: F.coalesce(position, F.lit(0)),
@@ -121,8 +118,8 @@ def _scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     across = Window.partitionBy(*keys).orderBy(CHUNK)
     neighbour = shift(_NEIGHBOUR, 1).over(across)
     repair = edge_rows.select(*keys, CHUNK, neighbour.alias(_FIX))
-    # One row per chunk of a split key: at most max_hot_keys * max_chunks_per_key.
-    repaired = scanned.join(F.broadcast(repair), [*keys, CHUNK], "left")
+    # One row per chunk of a split key; Spark broadcasts it where its size allows.
+    repaired = scanned.join(repair, [*keys, CHUNK], "left")
     fixed = {name: F.when(F.col(_EDGE) & F.col(HOT), F.col(f"{_FIX}.{name}")).otherwise(F.col(name))
              for name in values}
     return repaired.withColumns(fixed).drop(_FIX, _EDGE).select(*scanned.columns[:-1])
@@ -157,7 +154,7 @@ def with_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     chunk this is ``last(..., ignorenulls)`` over the preceding rows; a row
     with nothing flagged before it in its chunk takes the last flagged row of
     the nearest earlier chunk, from a table with one row per chunk of a split
-    key (broadcast, bounded like the other repair tables).
+    key.
     """
     keys = list(keys)
     packed = F.struct(*[e.alias(n) for n, e in values.items()])
@@ -171,7 +168,7 @@ def with_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                       .rowsBetween(Window.unboundedPreceding, -1))
     repair = per_chunk.select(*keys, CHUNK, F.last("__dh_last", ignorenulls=True).over(earlier_chunks)
                               .alias(_FIX))
-    repaired = scanned.join(F.broadcast(repair), [*keys, CHUNK], "left")
+    repaired = scanned.join(repair, [*keys, CHUNK], "left")
     carried = F.coalesce(F.col(_NEIGHBOUR), F.when(F.col(HOT), F.col(_FIX)))
     return (repaired.withColumns({n: carried[n] for n in values})
             .drop(_NEIGHBOUR, _FIX).select(*df.columns, *values))

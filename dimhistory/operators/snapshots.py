@@ -2,7 +2,7 @@
 
 Each snapshot (a version value, increasing) is the complete state: a key
 missing from a snapshot has left. Rows equal in all payload columns count
-once; a key with two different payloads in one snapshot fails the job. Rows
+once; a key with two different rows in one snapshot fails the job. Rows
 with a NULL key cannot be tracked and are left out.
 
 Rather than diffing every neighbouring pair of snapshots with its own join,
@@ -20,16 +20,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimhistory.functions.dates import utc_midnight
 from dimhistory.functions.compare import same_values
 from dimhistory.operators.changes import END_AT, START_AT
 from dimhistory.operators.diff import change_feed
 from dimhistory.operators.ordered import assign_chunks, drop_chunks, with_next, with_prev
 
 
-def collapse(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str]) -> DataFrame:
-    """One row per (snapshot, key); differing payloads fail the job."""
+def collapse(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str],
+             date: str | None = None) -> DataFrame:
+    """One row per (snapshot, key); rows that differ in payload or ``date`` fail the job."""
     keys, payload = list(keys), list(payload)
-    values = F.struct(*payload)
+    values = F.struct(*payload, *([date] if date else []))
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
@@ -68,7 +70,7 @@ def _scanned(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequen
              date: str | None, versions: Sequence[object] | None = None) -> DataFrame:
     keys, payload = list(keys), list(payload)
     snaps = snapshot_list(rows, version, date, versions)
-    base = collapse(rows, keys, version, payload).join(F.broadcast(snaps), version)
+    base = collapse(rows, keys, version, payload, date).join(F.broadcast(snaps), version)
     chunked = assign_chunks(base, keys, version, sample_from=rows)
     prev = {"__dh_prev_present": F.col(version), **{f"__dh_prev_{c}": F.col(c) for c in payload}}
     nxt = {"__dh_next_present": F.col(version), **{f"__dh_next_{c}": F.col(c) for c in payload}}
@@ -86,7 +88,7 @@ def _scanned(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequen
 
 
 def snapshot_history(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str],
-                     versions: Sequence[object] | None = None) -> DataFrame:
+                     versions: Sequence[object] | None = None, date: str | None = None) -> DataFrame:
     """Type 2 versions: one per run of equal payloads in consecutive snapshots.
 
     ``__START_AT`` is the opening snapshot, ``__END_AT`` the first later
@@ -94,7 +96,7 @@ def snapshot_history(rows: DataFrame, keys: Sequence[str], version: str, payload
     leaves and returns gets a new version even with the same values.
     """
     keys, payload = list(keys), list(payload)
-    scanned = _scanned(rows, keys, version, payload, None, versions)
+    scanned = _scanned(rows, keys, version, payload, date, versions)
     bounds = scanned.where(F.col("__dh_opens") | F.col("__dh_closes"))
     ends = with_next(bounds, keys, [version], {"__dh_run_end": F.col("__dh_next_snapshot")})
     versions = ends.where(F.col("__dh_opens")).withColumn(
@@ -107,14 +109,14 @@ def snapshot_feed(rows: DataFrame, keys: Sequence[str], version: str, payload: S
     """Row-level change feed: each snapshot compared with the one before it.
 
     The first snapshot's keys are inserts; ``_commit_timestamp`` is the
-    snapshot's date at midnight in the session time zone.
+    snapshot's date at midnight UTC.
     """
     keys, payload = list(keys), list(payload)
     scanned = _scanned(rows, keys, version, payload, date)
 
     def image(kind: str, prefix: str, at: Column, day: Column) -> Column:
         return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in payload], F.lit(kind).alias("_change_type"),
-                        at.alias("_commit_version"), F.to_timestamp(day).alias("_commit_timestamp"))
+                        at.alias("_commit_version"), utc_midnight(day).alias("_commit_timestamp"))
 
     here, nxt = F.col(version), F.col("__dh_next_snapshot")
     day, next_day = F.col("__dh_date"), F.col("__dh_next_date")
@@ -131,19 +133,20 @@ def snapshot_feed(rows: DataFrame, keys: Sequence[str], version: str, payload: S
                     F.col("__dh_img._commit_timestamp").alias("_commit_timestamp")))
 
 
-def snapshot_state(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str]) -> DataFrame:
+def snapshot_state(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str],
+                   date: str | None = None) -> DataFrame:
     """Type 1: the keys of the last snapshot with their values there."""
     last = rows.agg(F.max(version)).first()[0]
-    return collapse(rows.where(F.col(version) == F.lit(last)), keys, version, payload).select(*keys, *payload)
+    return collapse(rows.where(F.col(version) == F.lit(last)), keys, version, payload, date).select(*keys, *payload)
 
 
 def snapshot_diff(rows: DataFrame, keys: Sequence[str], version: str, payload: Sequence[str], date: str,
                   before: object, after: object) -> DataFrame:
     """Change rows turning snapshot ``before`` into snapshot ``after``."""
-    b = collapse(rows.where(F.col(version) == F.lit(before)), keys, version, payload)
-    a = collapse(rows.where(F.col(version) == F.lit(after)), keys, version, payload)
+    b = collapse(rows.where(F.col(version) == F.lit(before)), keys, version, payload, date)
+    a = collapse(rows.where(F.col(version) == F.lit(after)), keys, version, payload, date)
     day = rows.where(F.col(version) == F.lit(after)).agg(F.min(date)).first()[0]
-    return change_feed(b, a, keys, payload, after, F.to_timestamp(F.lit(day)))
+    return change_feed(b, a, keys, payload, after, utc_midnight(F.lit(day)))
 
 
 def key_lifecycle(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.functions.dates import utc_date
 from dimhistory.config import job_root
 from dimhistory.functions.hashing import version_key
 from dimhistory.operators import changes
@@ -99,7 +100,7 @@ def events_enriched_stream(spark: SparkSession, data_dir: str, run_id: str | Non
     """Events named as a streaming view that adds the event day, stored as a table."""
     root = job_root(spark, "events_enriched_stream", run_id)
     streaming_view(read_table_stream(spark, data_dir, "events"), "events_enriched",
-                   lambda s: s.withColumn("day", F.to_date("ts")))
+                   lambda s: s.withColumn("day", utc_date("ts")))
     run_to_end(append_stream(spark.table("events_enriched"), f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 

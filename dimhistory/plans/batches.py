@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.functions.dates import utc_date
 from dimhistory.operators.scd2 import clean_batch
 from dimhistory.sources.tables import read_table
 
@@ -40,14 +41,14 @@ def batch_ids(all_updates: DataFrame) -> list[int]:
 def stamps(all_updates: DataFrame) -> DataFrame:
     """One row per batch: its load date, load instant and row count."""
     return (all_updates.groupBy("batch_id")
-            .agg(F.to_date(F.min("extracted_at")).alias("as_of"),
+            .agg(utc_date(F.min("extracted_at")).alias("as_of"),
                  F.min("extracted_at").alias("as_of_ts"),
                  F.count(F.lit(1)).alias("batch_rows")))
 
 
 def as_of(batch: DataFrame) -> tuple[dt.date, dt.datetime]:
     """The load date and instant of one batch (a single scalar pair)."""
-    row = batch.agg(F.to_date(F.min("extracted_at")).alias("d"), F.min("extracted_at").alias("t")).first()
+    row = batch.agg(utc_date(F.min("extracted_at")).alias("d"), F.min("extracted_at").alias("t")).first()
     if row["d"] is None:
         raise ValueError("empty batch has no load date")
     return row["d"], row["t"]

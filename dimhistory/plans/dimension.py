@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.functions.dates import utc_date
 from dimhistory.functions.compare import same_values
 from dimhistory.operators.ordered import assign_chunks, drop_chunks, with_last, with_next, with_prev
 from dimhistory.sources.tables import read_table
@@ -275,7 +276,7 @@ def hours_by_dept(sheets: DataFrame, dim: DataFrame) -> DataFrame:
 
 def late_restatements(sheets: DataFrame, dim: DataFrame) -> DataFrame:
     """Entries whose department on the work date differs from that on the entry date."""
-    entered_on = F.to_date("entered_at")
+    entered_on = utc_date("entered_at")
     looked = _lookup(sheets.withColumn("entered_on", entered_on), dim,
                      {"at_work": F.col("work_date"), "at_entry": F.col("entered_on")}, "entry_id",
                      ["entry_id", KEY, "work_date", "entered_on"])

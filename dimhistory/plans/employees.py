@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.functions.dates import utc_date, utc_midnight
 from dimhistory.config import job_root
 from dimhistory.functions import hashing, schema
 from dimhistory.functions.compare import same_values
@@ -372,7 +373,7 @@ def append_by_name(spark: SparkSession, data_dir: str, run_id: str | None = None
     """Append the last snapshot to the employee table, matching columns by name."""
     master, snaps = _tables(spark, data_dir, "emp_master", "emp_snapshots")
     rows = (snaps.where(F.col("snapshot_id") == 108)
-            .withColumn("sys_edit_dt", F.to_timestamp(F.col("snapshot_date"))))
+            .withColumn("sys_edit_dt", utc_midnight("snapshot_date")))
     table = VersionedTable(spark, f"{job_root(spark, 'append_by_name', run_id)}/master")
     table.write(master.unionByName(schema.cast_to_schema(rows, schema.MASTER_SCHEMA)), "append")
     return table.read()
@@ -381,7 +382,7 @@ def append_by_name(spark: SparkSession, data_dir: str, run_id: str | None = None
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     upd = batches.updates(spark, data_dir)
     return schema.derive_version_columns(upd.select("batch_id", "id", "name", "age", "dept", "extracted_at"),
-                                         F.to_date("extracted_at")).drop("extracted_at")
+                                         utc_date("extracted_at")).drop("extracted_at")
 
 
 def batches_history(all_updates: DataFrame) -> DataFrame:

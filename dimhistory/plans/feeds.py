@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.functions.dates import utc_date
 from dimhistory.config import job_root
 from dimhistory.functions.compare import same_values
 from dimhistory.functions.hashing import version_key
@@ -159,7 +160,7 @@ def except_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     f = feed_rows(spark, data_dir)
     return f.select(F.col("id").cast("bigint").alias("id"), F.col("name").cast("string").alias("name"),
-                    F.col("age").cast("bigint").alias("age"), F.to_date("sys_edit_dt").alias("valid_from"),
+                    F.col("age").cast("bigint").alias("age"), utc_date("sys_edit_dt").alias("valid_from"),
                     F.col("_commit_version").cast("bigint").alias("_commit_version"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.config import job_root
 from dimhistory.operators import snapshots as ops
-from dimhistory.sources.tables import AppendLog, read_table
+from dimhistory.sources.tables import AppendLog, VersionedTable, read_table
 
 KEY = "id"
 ORDER = "snapshot_id"
@@ -25,7 +25,7 @@ def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history(rows: DataFrame) -> DataFrame:
-    return ops.snapshot_history(rows, [KEY], ORDER, PAYLOAD)
+    return ops.snapshot_history(rows, [KEY], ORDER, PAYLOAD, date=DATE)
 
 
 def feed(rows: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def feed(rows: DataFrame) -> DataFrame:
 
 
 def latest_state(rows: DataFrame) -> DataFrame:
-    return ops.snapshot_state(rows, [KEY], ORDER, PAYLOAD)
+    return ops.snapshot_state(rows, [KEY], ORDER, PAYLOAD, DATE)
 
 
 def diff(rows: DataFrame, before_id: int, after_id: int) -> DataFrame:
@@ -44,11 +44,19 @@ def lifecycle(rows: DataFrame) -> DataFrame:
     return ops.key_lifecycle(rows, [KEY], ORDER)
 
 
+def _covered(rows: DataFrame) -> str:
+    """Names the snapshots in ``rows`` (one value per snapshot, so short)."""
+    return "snapshots " + ",".join(str(r[0]) for r in rows.select(ORDER).distinct().orderBy(ORDER).collect())
+
+
 def employee_snapshot_history(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    versions = history(snapshot_rows(spark, data_dir))
-    log = AppendLog(spark, f"{job_root(spark, 'employee_snapshot_history', run_id)}/history")
-    log.append(versions, "history")
-    return log.read()
+    """History over all snapshots; a resumed run builds it anew when snapshots were added."""
+    rows = snapshot_rows(spark, data_dir)
+    label = _covered(rows)
+    table = VersionedTable(spark, f"{job_root(spark, 'employee_snapshot_history', run_id)}/history")
+    if label != (table.ledger() or [{"label": None}])[-1]["label"]:
+        table.write(history(rows), label)
+    return table.read()
 
 
 def employee_snapshot_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +64,18 @@ def employee_snapshot_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_snapshot_change_feed(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Append the feed to a change-feed table, one idempotent commit per snapshot."""
+    """Append the feed to a change-feed table, one idempotent commit per snapshot.
+
+    A resumed run appends the changes of snapshots that have no commit yet.
+    """
     rows = snapshot_rows(spark, data_dir)
-    changes = feed(rows)
     log = AppendLog(spark, f"{job_root(spark, 'employee_snapshot_change_feed', run_id)}/feed")
     ids = [r[0] for r in rows.select(ORDER).distinct().orderBy(ORDER).collect()]
-    staged = AppendLog(spark, f"{log.root}/_staged")
-    staged.append(changes, "all")
+    if not ids:
+        return feed(rows)
+    staged = VersionedTable(spark, f"{log.root}/_staged")
+    if _covered(rows) not in staged.labels():
+        staged.write(feed(rows), _covered(rows))
     written = staged.read()
     for s in ids:
         log.append(written.where(F.col("_commit_version") == F.lit(s)), f"snapshot-{s}")

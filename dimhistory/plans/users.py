@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimhistory.functions.dates import utc_date
 from dimhistory.operators import changes
 from dimhistory.operators.dominance import count_overtaking
 from dimhistory.sources.tables import read_table
@@ -103,34 +104,22 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
 def daily_volume(events: DataFrame) -> DataFrame:
     """Events and distinct users per arrival day (UTC) and operation code."""
-    day = F.to_date(F.col("ingested_at"))
+    day = utc_date("ingested_at")
     return (dedup_events(events.select("event_id", KEY, "operation", "ingested_at"))
             .groupBy(day.alias("day"), "operation")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct(KEY).alias("users")))
 
 
-def daily_distinct_users_approx(events: DataFrame, relative_sd: float = 0.01,
-                                exact_below: int = 2000) -> DataFrame:
+def daily_distinct_users_approx(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimate of distinct users per arrival day, within 5% on every day.
 
-    A HyperLogLog++ sketch per day merges map-side, so a day dominated by one
-    user or by redeliveries costs no more than any other; at ``relative_sd``
-    0.01 a large day's estimate is far inside 5%. A sketch can still be off
-    by one on a small day, which is more than 5% below 20 users, so days
-    whose estimate is under ``exact_below`` are counted exactly. That second
-    pass only shuffles the distinct (day, user) pairs of those days, a
-    number bounded by ``exact_below`` per day.
+    One sketch per day merges map-side, so a day dominated by one user or by
+    redeliveries costs no more than any other. A sketch of ``2 ** sketch_bits``
+    registers is off by about 0.7% on large days and counts small ones exactly.
     """
-    day = F.to_date("ingested_at").alias("day")
-    sketched = (events.groupBy(day)
-                .agg(F.approx_count_distinct(KEY, relative_sd).alias("__estimate")))
-    # One row per calendar day of the data: bounded by the time span, not the volume.
-    small_days = sketched.where(F.col("__estimate") < exact_below).select("day")
-    exact = (events.select(day, KEY).where(F.col(KEY).isNotNull())
-             .join(F.broadcast(small_days), "day", "left_semi")
-             .distinct().groupBy("day").agg(F.count(F.lit(1)).alias("__exact")))
-    return (sketched.join(exact, "day", "left")
-            .select("day", F.coalesce("__exact", "__estimate").cast("double").alias("users_estimate")))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(KEY, F.lit(sketch_bits)))
+    return (events.groupBy(utc_date("ingested_at").alias("day"))
+            .agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("users_estimate")))
 
 
 def top_users(events: DataFrame, n: int = 20) -> DataFrame:

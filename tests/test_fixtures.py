@@ -205,8 +205,8 @@ def test_merge_clauses(sides, clauses, expected):
 def test_merge_duplicate_source_key_fails(spark, sides):
     target, source = sides
     doubled = source.unionByName(spark.createDataFrame([(2, "X")], "key long, value string"))
-    with pytest.raises(ValueError):
-        m.merge(target, doubled, ["key"], [m.WhenMatchedUpdate()])
+    with pytest.raises(Exception, match="several source rows"):
+        m.merge(target, doubled, ["key"], [m.WhenMatchedUpdate()]).collect()
 
 
 def test_first_applicable_clause_wins(sides):

@@ -57,3 +57,25 @@ def test_merge_matches_row_rules(spark, target, source, names):
     src = spark.createDataFrame(sorted(source.items()), schema)
     out = m.merge(tgt, src, ["k"], [CLAUSES[n][0] for n in names])
     assert sorted(tuple(r) for r in out.collect()) == expected(target, source, names)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(table, st.lists(st.tuples(st.integers(0, 8), value), max_size=10),
+       st.sampled_from(["insert_all", "insert_if_small", "delete_missing_if_big"]))
+def test_repeated_source_keys_under_another_name(spark, target, source, name):
+    tgt = spark.createDataFrame(sorted(target.items()), "k long, v long")
+    src = spark.createDataFrame(source, "id long, v long")
+    clause = {"insert_all": m.WhenNotMatchedInsert(values={"k": "source.id", "v": "source.v"}),
+              "insert_if_small": m.WhenNotMatchedInsert(values={"k": "source.id"}, condition="source.v < 3")}
+    keys = {k for k, _ in source}
+    want = [(k, v) for k, v in target.items() if name[0] == "i" or k in keys or v is None or v < 3]
+    want += [(k, v if name == "insert_all" else None) for k, v in source if k not in target
+             and (name == "insert_all" or name == "insert_if_small" and v is not None and v < 3)]
+    out = m.merge(tgt, src, {"k": "id"}, [clause.get(name, CLAUSES[name][0])])
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, want))
+
+
+def test_upsert_accepts_a_repeated_key_without_a_target_row(spark):
+    tgt, src = (spark.createDataFrame(rows, "k long, v long") for rows in ([(1, 1)], [(1, 5), (2, 6), (2, 7)]))
+    out = m.merge(tgt, src, ["k"], [m.WhenMatchedUpdate(), m.WhenNotMatchedInsert()])
+    assert sorted(map(tuple, out.collect())) == [(1, 5), (2, 6), (2, 7)]

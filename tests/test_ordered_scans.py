@@ -10,7 +10,7 @@ from dimhistory.config import SkewConfig
 from dimhistory.operators.changes import apply_changes
 from dimhistory.operators.ordered import CHUNK, assign_chunks, with_next, with_prev
 
-SPLIT = SkewConfig(sample_fraction=1.0, rows_per_chunk=5, max_hot_keys=16, max_chunks_per_key=16)
+SPLIT = SkewConfig(sample_fraction=1.0, rows_per_chunk=5)
 
 
 def brute_force_versions(events):
@@ -127,3 +127,11 @@ def test_last_flagged_row_crosses_chunks(spark):
             assert got[(k, s)] == last
             if f:
                 last = v
+
+
+def test_every_large_key_is_split(spark, split_keys):
+    rows = spark.range(1500 * 30).selectExpr("id % 1500 AS k", "id AS o").union(
+        spark.range(20_000).selectExpr("-1L AS k", "id AS o"))
+    chunks = {r.k: r.n for r in assign_chunks(rows, ["k"], "o").groupBy("k")
+              .agg(F.count_distinct(CHUNK).alias("n")).collect()}
+    assert len(chunks) == 1501 and min(chunks.values()) > 1 and chunks[-1] > 1000
