@@ -45,9 +45,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with its id, language and source."""
+    """Token ids of every document and the text they decode to, with its id, language and source."""
     keep = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
-    return encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", keep).drop("decoded")
+    return encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", keep)
 
 
 STAGES = [

@@ -1,6 +1,6 @@
 """Encode and decode texts with a public BPE tokenizer, reusing chunks that documents share.
 
-A rolling hash over the bytes cuts each text into chunks of about half a
+A rolling hash over the bytes cuts each text into chunks of about a
 kilobyte. Cuts depend on the content alone, so a passage that many documents
 share is cut alike in all of them and is encoded once by a worker, which keeps
 recent chunks. The text around each cut is then encoded anew, from a word
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.llm.text import map_texts
 
-MEAN_CHUNK_BITS = 9  # chunks of 2 ** 9 bytes on average
+MEAN_CHUNK_BITS = 10  # chunks of 2 ** 10 bytes on average
 KEPT_CHUNKS = 20_000
 
 
@@ -48,6 +48,16 @@ def word_gaps(data: np.ndarray) -> np.ndarray:
     return np.unique(np.r_[0, inner, len(data)].astype(np.int64))
 
 
+def agrees(whole: array, before: array, join: array, after: array) -> bool:
+    """Whether ``whole`` is the end of ``before``, all of ``join`` and the start of ``after``."""
+    for k in range(len(whole) - len(join) + 1):
+        rest = len(whole) - len(join) - k
+        if (whole[k:k + len(join)] == join and whole[:k] == before[len(before) - k:]
+                and k <= len(before) and whole[len(whole) - rest:] == after[:rest]):
+            return True
+    return False
+
+
 class ChunkEncoder:
     """Encodes texts exactly as the tokenizer does, chunk by chunk."""
 
@@ -64,9 +74,11 @@ class ChunkEncoder:
         texts = [p.decode() for p in pieces]
         return [array("i", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _chunks(self, pieces: list[bytes]) -> list[array]:
+    def _chunks(self, pieces: list[bytes], joins: list[bytes]) -> tuple[list[array], list[array]]:
+        """Ids of chunks, from those kept where possible, and of joins, which are always encoded."""
         new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        fresh = dict(zip(new, self._encode(new), strict=True))
+        coded = self._encode(new + joins)
+        fresh = dict(zip(new, coded[:len(new)], strict=True))
         out = []
         for p in pieces:
             if p in self.known:
@@ -75,7 +87,7 @@ class ChunkEncoder:
         self.known.update(fresh)
         while len(self.known) > KEPT_CHUNKS:
             self.known.popitem(last=False)
-        return out
+        return out, coded[len(new):]
 
     def encode(self, text: bytes) -> array:
         data = np.frombuffer(text, np.uint8)
@@ -91,8 +103,11 @@ class ChunkEncoder:
         while True:
             edges = [0, *(g for r in repairs for g in r), len(gaps) - 1]
             pieces = [text[gaps[a]:gaps[b]] for a, b in zip(edges, edges[1:])]
-            chunks, joins = self._chunks(pieces[::2]), self._encode(pieces[1::2])
-            wrong = self._disagreeing(text, gaps, repairs, joins)
+            around = [text[gaps[max(0, a - 1)]:gaps[min(len(gaps) - 1, b + 1)]] for a, b in repairs]
+            chunks, coded = self._chunks(pieces[::2], pieces[1::2] + around)
+            joins, whole = coded[:len(repairs)], coded[len(repairs):]
+            wrong = {i for i, ids in enumerate(whole) if not agrees(ids, chunks[i], joins[i], chunks[i + 1])
+                     and repairs[i] != [0, len(gaps) - 1]}
             if not wrong:
                 break
             wider: list[list[int]] = []
@@ -111,15 +126,6 @@ class ChunkEncoder:
                 ids.extend(joins[i])
         return ids
 
-    def _disagreeing(self, text: bytes, gaps: np.ndarray, repairs: list[list[int]], joins: list[array]) -> set[int]:
-        """Repairs that come out differently when encoded together with a word on either side."""
-        around = [(gaps[max(0, a - 1)], gaps[a], gaps[b], gaps[min(len(gaps) - 1, b + 1)]) for a, b in repairs]
-        before = self._encode([text[w:x] for w, x, _, _ in around])
-        after = self._encode([text[y:z] for _, _, y, z in around])
-        whole = self._encode([text[w:z] for w, _, _, z in around])
-        return {i for i, ids in enumerate(whole)
-                if ids != before[i] + joins[i] + after[i] and around[i][0::3] != (around[i][1], around[i][2])}
-
     def decode(self, ids: array) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
