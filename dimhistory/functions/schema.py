@@ -35,6 +35,13 @@ MASTER_SCHEMA = StructType([
     StructField("sys_edit_dt", TimestampType(), True),
 ])
 
+SOURCE_SCHEMA = StructType([
+    StructField("id", LongType(), True),
+    StructField("name", StringType(), True),
+    StructField("age", LongType(), True),
+    StructField("sys_edit_dt", TimestampType(), True),
+])
+
 BATCH_SCHEMA = StructType([
     StructField("id", LongType(), True),
     StructField("name", StringType(), True),

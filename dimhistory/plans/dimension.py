@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimhistory.functions.dates import utc_date
@@ -97,6 +97,33 @@ def monthly_changes(dim: DataFrame) -> DataFrame:
             .agg(F.sum("o").cast("bigint").alias("opened"), F.sum("c").cast("bigint").alias("closed")))
 
 
+def month_end_headcount(dim: DataFrame, last_day: dt.date) -> DataFrame:
+    """Employees of each department at the end of every month up to that of ``last_day``.
+
+    A version counts from the month it starts in up to, but not including, the
+    month it ends in. Only these changes are shuffled, never a row for each
+    month a version lasts. No window sees more rows than there are months, even
+    for an employee with very many versions.
+    """
+    last = F.trunc(F.lit(last_day), "month")
+    start, end = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
+    steps = (dim.where((start <= last) & (end.isNull() | (start < end)))
+             .select(KEY, "dept", F.explode(F.array(F.struct(start.alias("month"), F.lit(1).alias("step")),
+                                                    F.struct(end.alias("month"), F.lit(-1).alias("step")))).alias("s"))
+             .select(KEY, "dept", "s.*").where(F.col("month") <= last)
+             .groupBy(KEY, "dept", "month").agg(F.sum("step").alias("step")))
+    # Versions of one employee may overlap; the employee still counts once.
+    valid = F.sum("step").over(Window.partitionBy(KEY, "dept").orderBy("month"))
+    joined = (steps.withColumn("valid", valid)
+              .withColumn("change", (F.col("valid") > 0).cast("int") - (F.col("valid") > F.col("step")).cast("int"))
+              .groupBy("dept", "month").agg(F.sum("change").alias("change")))
+    by_month = Window.partitionBy("dept").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last)
+    return (joined.select("dept", "month", F.sum("change").over(by_month).alias("headcount"), until.alias("until"))
+            .where("headcount > 0")
+            .select(F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"), "dept", "headcount"))
+
+
 def _scan_versions(dim: DataFrame, prev: dict | None = None, nxt: dict | None = None) -> DataFrame:
     chunked = assign_chunks(dim, [KEY], "valid_from")
     out = chunked
@@ -169,11 +196,6 @@ def _versions_valid_somewhere(dim: DataFrame) -> DataFrame:
             .select(KEY, "valid_from", "valid_to", "surrogate_id", "dept"))
 
 
-# Ids of overlapping employees broadcast to filter facts: 8 bytes each, so at
-# most about 8 MB; beyond that the filter is a shuffle join.
-_BROADCAST_IDS = 1_000_000
-
-
 def _overlapping_employees(spans: DataFrame) -> DataFrame:
     """Ids of employees with two versions valid on a common day.
 
@@ -216,7 +238,7 @@ def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key:
     those only the ones whose carried version has closed are matched with a
     band join against those employees' versions, so no employee's facts are
     paired with all of its versions. The full fact scan runs once; when the
-    dimension has no overlaps (checked by counting them) there is no second
+    dimension has no overlaps there is no second
     pass, otherwise its answers are joined back by fact.
 
     For each name in ``days`` the result has ``<name>`` = struct(surrogate_id,
@@ -234,15 +256,13 @@ def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key:
     overlapping = _overlapping_employees(spans)
     # One small job over the dimension: a well-formed one has no overlaps and
     # needs no second pass at all.
-    n_overlapping = overlapping.count()
-    if n_overlapping == 0:
+    if overlapping.isEmpty():
         resolved = answered
     else:
-        ids = F.broadcast(overlapping) if n_overlapping <= _BROADCAST_IDS else overlapping
         # The carry is per employee, so restricting it to overlapping
         # employees leaves their carried versions unchanged.
-        their_spans = spans.join(ids, KEY, "left_semi")
-        asked_again = queries.select(fact_key, KEY, "__name", "__day").join(ids, KEY, "left_semi")
+        their_spans = spans.join(overlapping, KEY, "left_semi")
+        asked_again = queries.select(fact_key, KEY, "__name", "__day").join(overlapping, KEY, "left_semi")
         match = [fact_key, KEY, "__name", "__day"]
         rematched = (_carry_versions(asked_again, their_spans).where(~still_valid).select(*match)
                      .join(their_spans.withColumnRenamed(KEY, "__vid"),
@@ -312,6 +332,10 @@ def dim_monthly_changes(spark, data_dir):
     return monthly_changes(dimension(spark, data_dir))
 
 
+def dept_monthly_headcount(spark, data_dir, last_day: dt.date = dt.date(2025, 12, 31)):
+    return month_end_headcount(dimension(spark, data_dir), last_day)
+
+
 def dim_attribute_changes(spark, data_dir):
     return attribute_changes(dimension(spark, data_dir))
 
@@ -373,6 +397,14 @@ WITH e AS (SELECT date_trunc('month', valid_from)::DATE AS month, 1 AS o, 0 AS c
 SELECT month, sum(o) AS opened, sum(c) AS closed FROM e GROUP BY month
 """
 
+DEPT_MONTHLY_HEADCOUNT_SQL = """
+WITH m AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(valid_from)) FROM dim_employee),
+                                         TIMESTAMP '2025-12-01', INTERVAL 1 MONTH))::DATE AS month)
+SELECT month, dept, count(DISTINCT id) AS headcount
+FROM m JOIN dim_employee ON valid_from <= last_day(month) AND (valid_to IS NULL OR last_day(month) < valid_to)
+GROUP BY month, dept
+"""
+
 DIM_ATTRIBUTE_CHANGES_SQL = """
 WITH x AS (SELECT *, lag(name) OVER w AS pn, lag(age) OVER w AS pa, lag(dept) OVER w AS pd,
                   lag(true) OVER w AS has_prev

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,10 +158,27 @@ def hash_rule_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
                     "legacy_changed", "changed"))
 
 
-def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    upd = batches.updates(spark, data_dir)
-    return schema.null_offenders(upd, ["id", "name"]).select(
-        "batch_id", "id", "name", "age", "dept", "null_column")
+def append_versions(table: AppendLog, rows: DataFrame, label: str) -> bool:
+    """Append rows to a dimension; False, and nothing written, if one lacks an id or a name."""
+    try:
+        table.append(schema.enforce_not_null(rows, ["id", "name"], "dimension"), label)
+    except PySparkException as error:
+        if "NULL in NOT NULL column" not in str(error):
+            raise
+        return False
+    return True
+
+
+def not_null_check(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Update rows without an id or a name, after the dimension has refused them."""
+    dim, upd = _tables(spark, data_dir, "dim_employee", "emp_updates")
+    offenders = schema.null_offenders(upd, ["id", "name"])
+    table = AppendLog(spark, f"{job_root(spark, 'not_null_check', run_id)}/dimension")
+    table.append(dim.select(*DIM_COLUMNS), "stored")
+    versions = schema.derive_version_columns(offenders, utc_date("extracted_at"))
+    if append_versions(table, versions.select(*DIM_COLUMNS[1:]), "offenders") and not offenders.isEmpty():
+        raise RuntimeError("the dimension accepted rows without an id or a name")
+    return offenders.select("batch_id", "id", "name", "age", "dept", "null_column")
 
 
 def identity_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +371,20 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM emp_master")
 
 
+def employee_source_table(spark: SparkSession, data_dir: str, database: str = "employee_source") -> DataFrame:
+    """The table ``employees``, created anew in its own schema and filled from the employee table.
+
+    The schema is created if it is missing and stays the current one. The table
+    is marked for a change feed; an earlier table of that name is replaced.
+    """
+    master = read_table(spark, data_dir, "emp_master")
+    name = create_or_replace_table(spark, f"{database}.employees", schema.SOURCE_SCHEMA,
+                                   job_root(spark, "employee_source_table"), {"delta.enableChangeDataFeed": "true"})
+    spark.catalog.setCurrentDatabase(database)
+    master.select(*schema.SOURCE_SCHEMA.names).write.insertInto(name)
+    return spark.read.table(name)
+
+
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch 1 as a DataFrame of the declared batch schema (nullable id, name, age)."""
     upd = batches.updates(spark, data_dir)
@@ -470,6 +502,8 @@ pairs AS (
 SELECT * FROM pairs WHERE legacy_changed <> changed
 """
 
+EMPLOYEE_SOURCE_TABLE_SQL = "SELECT id, name, age, sys_edit_dt FROM emp_master"
+
 NOT_NULL_CHECK_SQL = """
 SELECT batch_id, id, name, age, dept, CASE WHEN id IS NULL THEN 'id' ELSE 'name' END AS null_column
 FROM emp_updates WHERE id IS NULL OR name IS NULL

@@ -22,6 +22,8 @@ CASES = [
     (employees.batch_quarantine, employees.BATCH_QUARANTINE_SQL),
     (employees.hash_rule_mismatches, employees.HASH_RULE_MISMATCHES_SQL),
     (employees.not_null_check, employees.NOT_NULL_CHECK_SQL),
+    (employees.employee_source_table, employees.EMPLOYEE_SOURCE_TABLE_SQL),
+    (dimension.dept_monthly_headcount, dimension.DEPT_MONTHLY_HEADCOUNT_SQL),
     (employees.identity_key, employees.IDENTITY_KEY_SQL),
     (employees.insert_columns, employees.INSERT_COLUMNS_SQL),
     (employees.dim_close_departed, employees.DIM_CLOSE_DEPARTED_SQL),
@@ -121,8 +123,11 @@ def test_ordered_history_order(spark):
 @pytest.mark.parametrize("job,sql", [(dimension.timesheet_version_lookup, dimension.TIMESHEET_VERSION_LOOKUP_SQL),
                                      (dimension.late_fact_restatement, dimension.LATE_FACT_RESTATEMENT_SQL)],
                          ids=["timesheet_version_lookup", "late_fact_restatement"])
-def test_lookup_without_broadcast_of_overlapping_ids(spark, job, sql, monkeypatch):
-    # The odd tables hold employees with overlapping versions; with no ids
-    # allowed in a broadcast their facts are filtered by a shuffle join.
-    monkeypatch.setattr(dimension, "_BROADCAST_IDS", 0)
-    _check(spark, job, sql, "odd")
+def test_lookup_without_broadcast_of_overlapping_ids(spark, job, sql):
+    # The odd tables hold employees with overlapping versions; without
+    # broadcasts their facts are filtered by a shuffle join.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _check(spark, job, sql, "odd")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
