@@ -21,10 +21,11 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?a)(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Values in a credential's context: a credential name, a separator and a run without white space or quotes.
+#: Values in a credential's context: a credential name, a separator and a run without white space. A quoted value ends
+#: at its closing quote, any other at a quote, a comma, a semicolon or an angle bracket.
 CONTEXT = re.compile(
     r"""(?ia)(?:pass(?:phrase|code|word|wd)?|pwd|secret|token|credentials?|auth|login|(?:api|access|private|secret)[ _-]?key)"""
-    r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"'<>,;]{6,})""")
+    r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:"([^\s"]{6,}+)"|'([^\s']{6,}+)'|["']?([^\s"'<>,;]{6,}))""")
 MIN_GUESSES = 8.0  # log10 of the guesses that a reported value resists
 
 #: Words common in passwords, most frequent first; the rank is the number of guesses.
@@ -90,10 +91,11 @@ def find_spans(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple
         found += [(m.start(), m.end(), "assign", guess_cost(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         known = sorted((s, e) for s, e, _, _ in found)
         for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if any(s < end and start < e for s, e in known):
+            start, end = m.span(m.lastindex)
+            # A fixed pattern may end within the value; the rest of it is as secret.
+            if any(s <= start and end <= e for s, e in known):
                 continue
-            cost = guess_cost(m[1])
+            cost = guess_cost(m[m.lastindex])
             if cost >= min_guesses:
                 found.append((start, end, "guess", cost))
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2]), f[1]))
