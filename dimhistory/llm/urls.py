@@ -95,24 +95,26 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[tuple[str, str]] = SITE_RU
     """host, path, rule and verdict ("allow" or "block") for each row of ``pages`` (page_id, url).
 
     ``rule`` is the longest site rule that fits, or NULL; then the wildcard
-    rules decide, and a URL without a host is blocked. Repeated rows are judged
-    alike; other columns are ignored.
+    rules decide, and a URL without a host is blocked. Site rules read the path
+    as it stands; wildcard rules read an empty path as "/", the same page.
+    Repeated rows are judged alike; other columns are ignored.
     """
     site_rules, blocked = tuple(site_rules), tuple(blocked)
-    patterns = [p for rule, _ in site_rules for p in (f"{rule}**", f"*.{rule}**")] + list(blocked)
+    sites = [p for rule, _ in site_rules for p in (f"{rule}**", f"*.{rule}**")]
     longest = sorted(range(len(site_rules)), key=lambda i: len(site_rules[i][0]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = WildcardAutomaton.of(patterns)
+        site_automaton, blocked_automaton = WildcardAutomaton.of(sites), WildcardAutomaton.of(blocked)
         for whole in batches:
             for first in range(0, whole.num_rows, 2000):
                 batch = whole.slice(first, 2000)
                 hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-                fits = automaton.match([(h + p).encode() for h, p in zip(hosts, paths, strict=True)])
+                fits = site_automaton.match([(h + p).encode() for h, p in zip(hosts, paths, strict=True)])
+                bad = blocked_automaton.match([(h + (p or "/")).encode() for h, p in zip(hosts, paths, strict=True)]).any(axis=1)
                 rule = np.full(batch.num_rows, -1)
                 for i in longest:
                     rule[fits[:, 2 * i] | fits[:, 2 * i + 1]] = i
-                bad = fits[:, 2 * len(site_rules):].any(axis=1) | np.array([h == "" for h in hosts])
+                bad |= np.array([h == "" for h in hosts])
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array([site_rules[i][0] if i >= 0 else None for i in rule], pa.string()),
                      pa.array([site_rules[i][1] if i >= 0 else "block" if b else "allow"

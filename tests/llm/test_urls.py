@@ -46,3 +46,11 @@ def test_verdicts(spark):
             assert got[i].verdict == dict(SITE_RULES)[got[i].rule]
     assert [got[i].verdict for i in (0, 9, 13, 19)] == ["block", "allow", "block", "block"]
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_home_pages_are_blocked_with_and_without_a_slash(spark):
+    urls = ["http://cheap-pills.net", "http://cheap-pills.net/", "http://cheap-pills.net?a=1", "http://ads.x.net#a", "http://x.net", "http://org"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: (r.path, r.rule, r.verdict) for r in judge_urls(pages).collect()}
+    assert got == {0: ("", None, "block"), 1: ("/", None, "block"), 2: ("", None, "block"), 3: ("", None, "block"),
+                   4: ("", None, "allow"), 5: ("", None, "allow")}
