@@ -25,3 +25,22 @@ def test_documents_cross_blocks(spark, tmp_path):
     found = {(r.file.rsplit("/", 1)[1], r.document, r.start, r.n_tokens) for r in got}
     assert len(got) == len(found) and found == {w[:4] for w in want}
     assert all(r.n_tokens < 2 or (r.file[-1], r.document, r.start, r.n_tokens, tuple(r.head)) in want for r in got)
+
+
+def test_files_may_exceed_two_gigabytes(spark, tmp_path):
+    ends = [5, 1 << 29, (1 << 30) + 3]
+    with open(tmp_path / "a large file", "wb") as file:  # sparse: zeros take no disk
+        for end in ends:
+            file.seek(2 * end)
+            file.write(b"\7\0")
+        file.truncate(2 * (ends[-1] + 11))
+    got = count_tokens(spark, str(tmp_path), separator=7, block_tokens=1 << 24).collect()
+    assert sorted((r.document, r.start, r.n_tokens) for r in got) == [
+        (0, 0, 5), (1, 6, ends[1] - 6), (2, ends[1] + 1, ends[2] - ends[1] - 1), (3, ends[2] + 1, 10)]
+
+
+def test_stores_that_only_spark_opens(spark, tmp_path):
+    np.array([1, 2, 0, 3, 0], "<u2").tofile(tmp_path / "a")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./in", f"file://{tmp_path}")
+    got = count_tokens(spark, "viewfs://tokens/in", separator=0, block_tokens=2).collect()
+    assert sorted((r.document, r.start, r.n_tokens) for r in got) == [(0, 0, 2), (1, 3, 1)]
