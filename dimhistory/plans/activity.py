@@ -105,6 +105,18 @@ def events_enriched_stream(spark: SparkSession, data_dir: str, run_id: str | Non
     return spark.read.parquet(f"{root}/table")
 
 
+def events_enriched_table(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The streaming view of events with their day, stored as a table that the catalog knows by name."""
+    root = job_root(spark, "events_enriched_table", run_id)
+    view = "events_enriched"
+    streaming_view(read_table_stream(spark, data_dir, "events"), view, lambda s: s.withColumn("day", F.to_date("ts")))
+    table = f"`{view}_{root.rsplit('/', 1)[1]}`"
+    run_to_end(spark.table(view).writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+               .option("path", f"{root}/table").trigger(availableNow=True).toTable(table))
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 ACTIVITY_EVENTS_WITH_DELETES_SQL = """
 SELECT user_id, ts, event_type, coalesce(event_type = 'error', false) AS is_delete
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, ts ORDER BY event_id DESC) AS rn
@@ -122,3 +134,5 @@ WHERE r = 1 AND NOT is_delete
 """
 
 EVENTS_RAW_SQL = "SELECT * FROM events"
+
+EVENTS_ENRICHED_SQL = "SELECT *, CAST(ts AS DATE) AS day FROM events"

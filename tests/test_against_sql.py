@@ -76,6 +76,7 @@ CASES = [
     (activity.activity_current_state, activity.ACTIVITY_CURRENT_STATE_SQL),
     (activity.activity_history_stream, activity.ACTIVITY_HISTORY_SQL),
     (activity.events_raw_stream, activity.EVENTS_RAW_SQL),
+    (activity.events_enriched_table, activity.EVENTS_ENRICHED_SQL),
 ]
 
 # Jobs that must fail on the odd tables: an id given twice with different
