@@ -1,19 +1,26 @@
 """Encode and decode texts with a public BPE tokenizer, reusing chunks that documents share.
 
-A rolling hash over the bytes cuts each text into chunks of about a
-kilobyte. Cuts depend on the content alone, so a passage that many documents
-share is cut alike in all of them and is encoded once by a worker, which keeps
-recent chunks. The text around each cut is then encoded anew, from a word
-boundary before it to one after it. The repair is accepted when encoding it
-together with its neighbours gives exactly the same token ids; otherwise it is
-widened and tried again.
+A rolling hash over the bytes before each word border cuts a text into chunks
+of about 32 words. Cuts depend on the content alone, so a passage that many
+documents share is cut alike in all of them and is encoded once by a Python
+worker, which keeps recent chunks as long as it lives. A chunk not seen before
+is put together from its words, which are kept in the same way.
+
+Chunks and words may only be joined where the tokenizer itself would cut.
+Tokenizers decide that from the characters on both sides, so the first time two
+kinds of characters meet at a space, the words around it are encoded anew as one
+text. Where the result is not exactly that of the two words, spaces between such
+characters are no borders: the words around them are encoded as one piece.
 """
 
 from __future__ import annotations
 
+import functools
+import json
 import os
+import re
+import string
 from array import array
-from collections import OrderedDict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,41 +28,17 @@ from pyspark.sql import functions as F
 
 from dimhistory.llm.text import map_texts
 
-MEAN_CHUNK_BITS = 10  # chunks of 2 ** 10 bytes on average
-KEPT_CHUNKS = 20_000
+CHUNK_BITS = 5  # chunks of 2 ** 5 words on average
+KEPT_BYTES = 96 << 20  # of words, and as much again of chunks
+ENTRY_BYTES = 160  # what a kept piece takes beside its text and ids
 
-
-def chunk_cuts(data: np.ndarray) -> np.ndarray:
-    """Offsets where the hash of the eight bytes before them has its leading bits zero.
-
-    Cuts fall on the start of a UTF-8 character.
-    """
-    if len(data) < 9:
-        return np.zeros(0, np.int64)
-    window = data.astype(np.uint64)
-    for bytes_ in (1, 2, 4):
-        window = window[:-bytes_] | (window[bytes_:] << np.uint64(8 * bytes_))
-    mixed = (window * np.uint64(0x9E3779B97F4A7C15)) ^ (window >> np.uint64(29))
-    cuts = np.flatnonzero((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - MEAN_CHUNK_BITS) == 0) + 8
-    cuts = cuts[cuts < len(data)]
-    return cuts[(data[cuts] & 0xC0) != 0x80]
-
-
-def word_gaps(data: np.ndarray) -> np.ndarray:
-    """Offsets of single spaces between two printable ASCII characters, with both ends of the text."""
-    graphic = (data > 0x20) & (data < 0x7F)
-    inner = np.flatnonzero((data[1:-1] == 0x20) & graphic[:-2] & graphic[2:]) + 1 if len(data) > 2 else []
-    return np.unique(np.r_[0, inner, len(data)].astype(np.int64))
-
-
-def agrees(whole: array, before: array, join: array, after: array) -> bool:
-    """Whether ``whole`` is the end of ``before``, all of ``join`` and the start of ``after``."""
-    for k in range(len(whole) - len(join) + 1):
-        rest = len(whole) - len(join) - k
-        if (whole[k:k + len(join)] == join and whole[:k] == before[len(before) - k:]
-                and k <= len(before) and whole[len(whole) - rest:] == after[:rest]):
-            return True
-    return False
+_SPACE, _INNER = 0x20, b"\xff"  # a space that is no border is held as a byte that UTF-8 never uses
+_OTHER, _LETTER = 0, 127
+# Side of a border by its byte: printable ASCII as it is, two-byte letters (Latin, Cyrillic) as one kind.
+_LEADS = np.zeros(256, bool)
+_LEADS[[*range(0xC3, 0xCB), 0xD0, 0xD1]] = True
+_SIDE = np.where((np.arange(256) > 0x20) & (np.arange(256) < 0x7F), np.arange(256), _OTHER)
+_NEXT = np.where(_LEADS, _LETTER, _SIDE)
 
 
 class ChunkEncoder:
@@ -68,84 +51,173 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: OrderedDict[bytes, array] = OrderedDict()
-
-    def _encode(self, pieces: list[bytes]) -> list[array]:
-        texts = [p.decode() for p in pieces]
-        return [array("i", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _chunks(self, pieces: list[bytes], joins: list[bytes]) -> tuple[list[array], list[array]]:
-        """Ids of chunks, from those kept where possible, and of joins, which are always encoded."""
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        coded = self._encode(new + joins)
-        fresh = dict(zip(new, coded[:len(new)], strict=True))
-        out = []
-        for p in pieces:
-            if p in self.known:
-                self.known.move_to_end(p)
-            out.append(fresh[p] if p in fresh else self.known[p])
-        self.known.update(fresh)
-        while len(self.known) > KEPT_CHUNKS:
-            self.known.popitem(last=False)
-        return out, coded[len(new):]
-
-    def encode(self, text: bytes) -> array:
+        parts = json.loads(tokenizer_json)
+        self.names = None  # of tokens, where a decoded text is just those, joined by spaces
+        if not parts.get("decoder"):
+            self.names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.borders = np.zeros((128, 128), np.int8)  # 0: not met yet, 1: border, -1: none
+        self.borders[_OTHER] = self.borders[:, _OTHER] = -1
+        if any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts.get("added_tokens", [])):
+            self.borders[:] = -1  # such tokens reach over spaces
+        self._find_bare_form(parts)
+        same = self._plain([b"a  b", b"a\n\nb", b"a \nb", b"a\n b"])
+        self.lines_are_spaces = len(set(same)) == 1 and self._plain([b"a b"]) == self._plain([b"a\nb"])
+        self.chunks: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.held = {id(self.chunks): 0, id(self.words): 0}
+
+    def _find_bare_form(self, parts: dict) -> None:
+        """Set up ``bare``, which runs the merges alone on words of known characters.
+
+        Normalisers and word splitters go by kinds of characters. A letter that
+        stays in one piece with its neighbours does so in any word of such letters,
+        and marks that form a piece of their own do so between such letters.
+        """
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        def split(text: str) -> list[str]:
+            if self.tokenizer.normalizer:
+                text = self.tokenizer.normalizer.normalize_str(text)
+            return [t for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        self.bare = None
+        if not self.tokenizer.pre_tokenizer or len(split(" a")) != 1:
+            return
+        self.prefix = split(" a")[0][:-1]
+        self.forms = {}  # of letters, as the merges see them
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            made = split(f"a{letter}a")
+            if len(made) == 1 and made[0][0] == made[0][-1] == "a":
+                self.forms[ord(letter)] = made[0][1:-1]
+        special = {c for t in parts.get("added_tokens", []) for c in t["content"]}
+        marks = "".join(c for c in string.punctuation if c not in special | {"'", "!"})
+        if split(f"a{marks}a") != ["a", marks, "a"] or split(f" {marks}a") != [self.prefix + marks, "a"]:
+            marks = ""
+        letters = "".join(map(chr, self.forms))
+        self.simple = re.compile(f"[{re.escape(letters + marks)}]+")
+        self.pieces = re.compile(f"[{re.escape(letters)}]+|[{re.escape(marks or letters)}]+")
+        bare = Tokenizer.from_str(json.dumps(parts | {
+            "normalizer": None, "pre_tokenizer": None, "truncation": None, "padding": None, "added_tokens": []}))
+        bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        end = bare.encode("!", add_special_tokens=False).ids
+        if len(end) == 1:
+            self.bare, self.end = bare, end[0]
+
+    def _plain(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pieces (as bytes), from the tokenizer itself."""
+        texts = [p.replace(_INNER, b" ").decode() for p in pieces]
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words that follow a space."""
+        simple, texts = [], []
+        for word in words if self.bare else []:
+            text = word.decode(errors="replace")
+            if self.simple.fullmatch(text):
+                simple.append(word)
+                texts.append(self.prefix + " ".join(self.pieces.findall(text)).translate(self.forms))
+        out = {}
+        if simple:  # many at once, with a mark after each: a call for each takes longer than its merges
+            coded = self.bare.encode_batch_fast([" ! ".join(texts)], add_special_tokens=False)[0]
+            ids = np.array(coded.ids, np.int32)
+            ends = np.flatnonzero(ids == self.end).tolist()
+            raw = ids.tobytes()
+            out = {w: raw[4 * a + 4:4 * b] for w, a, b in zip(simple, [-1, *ends], [*ends, len(ids)], strict=True)}
+        other = [w for w in words if w not in out]
+        return out | dict(zip(other, self._plain([b" " + w for w in other]), strict=True))
+
+    def _try_border(self, text: bytes, at: int) -> bool:
+        """Whether encoding the words around the space at ``at`` as one gives exactly the ids of both."""
+        left = text[text.rfind(b" ", 0, at) + 1:at]
+        end = text.find(b" ", at + 1)
+        right = text[at:end if end > 0 else len(text)]
+        one, two, both = self._plain([left, right, left + right])
+        return one + two == both
+
+    def cut(self, text: bytes) -> tuple[bytes, list[bytes]]:
+        """The first word, and the chunks after it without the space before each."""
+        if self.lines_are_spaces:
+            text = text.replace(b"\n", b" ")
         data = np.frombuffer(text, np.uint8)
-        gaps, cuts = word_gaps(data), chunk_cuts(data)
-        # Number of the gap before and after each cut; repairs that touch become one.
-        repairs: list[list[int]] = []
-        for low, high in zip((np.searchsorted(gaps, cuts, "right") - 1).tolist(),
-                             np.searchsorted(gaps, cuts, "left").tolist(), strict=True):
-            if repairs and low <= repairs[-1][1]:
-                repairs[-1][1] = max(high, repairs[-1][1])
-            else:
-                repairs.append([low, high])
-        while True:
-            edges = [0, *(g for r in repairs for g in r), len(gaps) - 1]
-            pieces = [text[gaps[a]:gaps[b]] for a, b in zip(edges, edges[1:])]
-            around = [text[gaps[max(0, a - 1)]:gaps[min(len(gaps) - 1, b + 1)]] for a, b in repairs]
-            chunks, coded = self._chunks(pieces[::2], pieces[1::2] + around)
-            joins, whole = coded[:len(repairs)], coded[len(repairs):]
-            wrong = {i for i, ids in enumerate(whole) if not agrees(ids, chunks[i], joins[i], chunks[i + 1])
-                     and repairs[i] != [0, len(gaps) - 1]}
-            if not wrong:
-                break
-            wider: list[list[int]] = []
-            for i, (low, high) in enumerate(repairs):
-                if i in wrong:
-                    low, high = max(0, 2 * low - high - 1), min(len(gaps) - 1, 2 * high - low + 1)
-                if wider and low <= wider[-1][1]:
-                    wider[-1] = [min(low, wider[-1][0]), max(high, wider[-1][1])]
-                else:
-                    wider.append([low, high])
-            repairs = wider
-        ids = array("i")
-        for i, chunk in enumerate(chunks):
-            ids.extend(chunk)
-            if i < len(joins):
-                ids.extend(joins[i])
-        return ids
-
-    def decode(self, ids: array) -> str:
+        spaces = np.flatnonzero(data == _SPACE)
+        if not len(spaces):
+            return text, []
+        inner = spaces[(spaces > 0) & (spaces < len(data) - 1)]
+        before = _SIDE[data[inner - 1]]
+        before[_LEADS[data[inner - 2]] & (data[inner - 1] >= 0x80)] = _LETTER
+        after = _NEXT[data[inner + 1]]
+        border = self.borders[before, after]
+        for at in np.flatnonzero(border == 0):
+            if not self.borders[before[at], after[at]]:
+                self.borders[before[at], after[at]] = 1 if self._try_border(text, int(inner[at])) else -1
+            border[at] = self.borders[before[at], after[at]]
+        gaps = inner[border > 0]
+        if len(gaps) < len(spaces):
+            data = data.copy()
+            data[spaces] = _INNER[0]
+            data[gaps] = _SPACE
+            text = data.tobytes()
+        if not len(gaps):
+            return text, []
+        first, late = int(gaps[0]), gaps[1:][gaps[1:] >= 8]
+        cuts = [first]
+        if len(late):
+            window = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))[late - 8]
+            mixed = window * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            cuts += late[mixed >> np.uint64(64 - CHUNK_BITS) == 0].tolist()
+        return text[:first], [text[a + 1:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        for known in (self.words, self.chunks):
+            if self.held[id(known)] > KEPT_BYTES:
+                known.clear()
+                self.held[id(known)] = 0
+        cuts = [self.cut(t) for t in texts]
+        unseen = set().union(*[later for _, later in cuts]).difference(self.chunks)
+        parts = {chunk: chunk.split(b" ") for chunk in unseen}
+        self._keep(self.words, self._encode_words(list(set().union(*parts.values()).difference(self.words))))
+        word = self.words.__getitem__
+        self._keep(self.chunks, {chunk: b"".join(map(word, words)) for chunk, words in parts.items()})
+        chunk = self.chunks.__getitem__
+        starts = self._plain([first for first, _ in cuts])
+        return [np.frombuffer(start + b"".join(map(chunk, later)), np.int32)
+                for (_, later), start in zip(cuts, starts, strict=True)]
+
+    def _keep(self, known: dict[bytes, bytes], new: dict[bytes, bytes]) -> None:
+        known.update(new)
+        self.held[id(known)] += sum(map(len, new)) + sum(map(len, new.values())) + ENTRY_BYTES * len(new)
+
+    def decode(self, ids: np.ndarray) -> str:
+        if self.names:
+            return " ".join([self.names[i] for i in ids.tolist()])
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
+@functools.lru_cache(maxsize=2)
+def worker_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The encoder of this Python process, with all it has kept from earlier tasks."""
+    return ChunkEncoder(tokenizer_json)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids``, and ``decoded``, the text that the ids decode to.
 
     ``tokenizer_path`` is a tokenizer file in the JSON form of the tokenizers
     library, read by the driver. NULL counts as an empty text, which has no
-    tokens. Columns with these names are replaced.
+    tokens. Repeated rows are each encoded, and an empty table gives an empty
+    one. Columns with these names are replaced.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def prepare():
-        encoder = ChunkEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
 
         def work(texts):
-            ids = [encoder.encode(t or b"") for t in texts]
-            return [np.frombuffer(i, np.int32) for i in ids], [encoder.decode(i) for i in ids]
+            ids = encoder.encode([t or b"" for t in texts])
+            return ids, [encoder.decode(i) for i in ids]
         return work
 
     return map_texts(docs, "text", "token_ids array<int>, decoded string", prepare, keep=keep, binary=True)

@@ -1,5 +1,6 @@
 """Chunked encoding against the tokenizer on whole texts. All texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 
@@ -8,35 +9,54 @@ from tokenizers import Tokenizer
 
 from dimhistory.llm import bpe
 
-PIECES = ["the", "The", "hello", "world's", " ", " ", " ", "  ", "\n", "\t", " ", "́", "é", "é", "日本語", "😀", "'", "'s",
-          "123", "<|endoftext|>", "<|startoftext|>", "...", "İ", "Σ", "ς", "-", "antidisestablishmentarianism", " ", "\x00"]
+PIECES = ["the", "The", "hello", "world's", " ", " ", " ", "  ", "\n", "\t", " ", "́", "é", "é", "日本語", "😀", "'", "'s", " 's",
+          "123", "<|endoftext|>", "<|startoftext|>", "...", "İ", "Σ", "ς", "-", "antidisestablishmentarianism", " ", "\x00", "ж", "×"]
 
 
+def _plain(name):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encoder(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return bpe.ChunkEncoder(file.read())
+
+
+@pytest.mark.parametrize("kept", [bpe.KEPT_BYTES, 20_000])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_those_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(bpe, "MEAN_CHUNK_BITS", 4)
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    plain, encoder = Tokenizer.from_file(path), bpe.ChunkEncoder(open(path, encoding="utf-8").read())
-    plain.no_truncation()
-    plain.no_padding()
+def test_ids_and_decoded_text_equal_those_of_the_whole_text(name, kept, monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_BITS", 1)
+    monkeypatch.setattr(bpe, "KEPT_BYTES", kept)
+    plain, encoder = _plain(name), _encoder(name)
     r = random.Random(1)
-    for i in range(1500):
-        text = "".join(r.choice(PIECES) for _ in range(r.choice([0, 1, 3, 20, 120])))
-        ids = encoder.encode(text.encode())
-        want = plain.encode(text, add_special_tokens=False).ids
-        assert ids.tolist() == want
-        assert encoder.decode(ids) == plain.decode(want, skip_special_tokens=False)
+    for _ in range(300):
+        texts = ["".join(r.choice(PIECES) for _ in range(r.choice([0, 1, 3, 20, 120]))) for _ in range(5)]
+        for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+            want = plain.encode(text, add_special_tokens=False).ids
+            assert ids.tolist() == want
+            assert encoder.decode(ids) == plain.decode(want, skip_special_tokens=False)
 
 
-def test_shared_passages_are_encoded_once(monkeypatch):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoder = bpe.ChunkEncoder(open(path, encoding="utf-8").read())
+def test_shared_passages_are_encoded_once():
+    encoder = _encoder("word_bpe_49k.json")
     r = random.Random(2)
     passage = " ".join("".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(2000)).encode()
-    encoder.encode(b"one start " + passage)
-    known = len(encoder.known)
-    encoder.encode(b"quite another beginning " + passage)
-    assert known > 10 and len(encoder.known) - known <= 2
+    encoder.encode([b"one start " + passage])
+    known = len(encoder.chunks)
+    encoder.encode([b"quite another beginning " + passage])
+    assert known > 10 and len(encoder.chunks) - known <= 2
+
+
+def test_a_border_that_changes_the_ids_is_refused():
+    encoder = _encoder("word_bpe_49k.json")
+    plain = encoder._plain
+    encoder._plain = lambda pieces: [b"joined" if b"a b" in p else p for p in pieces]
+    assert encoder.cut(b"a b") == (b"a\xffb", [])
+    encoder._plain = plain
+    assert encoder.encode([b"a b"])[0].tolist() == _plain("word_bpe_49k.json").encode("a b", add_special_tokens=False).ids
 
 
 def test_rows(spark):
@@ -47,3 +67,14 @@ def test_rows(spark):
     assert len(got[1].token_ids) == 2 and got[2].token_ids == got[3].token_ids == [] and got[2].decoded == ""
     assert len(got[4].token_ids) == len(Tokenizer.from_file(path).encode("x" * 300_000, add_special_tokens=False).ids)
     assert bpe.encode_texts(docs.limit(0), path).count() == 0
+
+
+def test_digests(spark, tmp_path):
+    texts = {1: "Hello  wörld, it's 12 o'clock", 2: None, 3: " tail "}
+    spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    plain = _plain("word_bpe_49k.json")
+    for row in bpe.document_tokens(spark, str(tmp_path)).collect():
+        ids = plain.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(plain.decode(ids, skip_special_tokens=False).encode()).hexdigest()
