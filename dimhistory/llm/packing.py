@@ -48,29 +48,42 @@ def cut_places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray,
 
 
 def best_windows(places: np.ndarray, penalties: np.ndarray, width: int) -> list[int]:
-    """Ends of the windows of at most ``width`` tokens with the least padding and penalties in all."""
+    """Ends of the windows of at most ``width`` tokens with the least padding and penalties in all.
+
+    The last window, which takes what is left, costs as little as its sequences.
+    """
     positions = places.tolist()
-    came_from = [0] * len(positions)
+    costs, came_from = [0], [0] * len(positions)
     queue: deque[tuple[int, int, int]] = deque([(0, 0, 0)])  # (cost + position, position, index), costs rising
     for at, (here, penalty) in enumerate(zip(positions[1:], penalties[1:].tolist(), strict=True), start=1):
         while queue[0][1] < here - width:
             queue.popleft()
         least, _, came_from[at] = queue[0]
-        value = least + width + penalty  # cost is least + width - here + penalty
+        value = least + width + penalty
+        costs.append(value - here)
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, here, at))
-    ends, at = [], len(positions) - 1
+    at, end = len(positions) - 1, positions[-1]
+    first = int(np.searchsorted(places, end - width))
+    came_from[at] = min(range(first, at), key=lambda i: costs[i] + sequence_cost(end - positions[i], width), default=0)
+    ends = []
     while at:
         ends.append(positions[at])
         at = came_from[at]
     return ends[::-1]
 
 
+def sequence_cost(length: int, width: int) -> int:
+    """Padding of a window as one sequence, or the cuts into powers of two if these cost less."""
+    return min(width - length, (length.bit_count() - 1) * INNER_CUT)
+
+
 def sequence_lengths(length: int, width: int) -> list[int]:
     """A window as one sequence, or as sequences of powers of two where their cuts cost less than its padding."""
-    powers = [1 << b for b in range(length.bit_length() - 1, -1, -1) if length >> b & 1]
-    return powers if (len(powers) - 1) * INNER_CUT < width - length else [length]
+    if sequence_cost(length, width) == width - length:
+        return [length]
+    return [1 << b for b in range(length.bit_length() - 1, -1, -1) if length >> b & 1]
 
 
 class Packer:

@@ -25,7 +25,7 @@ def _cheapest(places, penalties, width):
             at = [0, *inner, len(places) - 1]
             sizes = [places[b] - places[a] for a, b in zip(at, at[1:])]
             if max(sizes) <= width:
-                cost = sum(width - s for s in sizes) + sum(penalties[i] for i in at[1:])
+                cost = sum(width - s for s in sizes[:-1]) + _padding(sizes[-1], width) + sum(penalties[i] for i in at[1:])
                 best = cost if best is None else min(best, cost)
     return best
 
@@ -38,11 +38,11 @@ def test_windows_cost_as_little_as_the_best_of_all_cuts():
         ends = packing.best_windows(places, penalties, 12)
         sizes = np.diff([0, *ends])
         assert ends[-1] == places[-1] and max(sizes) <= 12
-        cost = sum(12 - sizes) + sum(penalties[np.searchsorted(places, ends)])
+        cost = sum(12 - sizes[:-1]) + _padding(int(sizes[-1]), 12) + sum(penalties[np.searchsorted(places, ends)])
         assert cost == _cheapest(places.tolist(), penalties.tolist(), 12)
 
 
-@pytest.mark.parametrize("block", [6, 256])
+@pytest.mark.parametrize("block", [5, 256])
 def test_every_token_lies_in_one_piece(spark, block):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     r = random.Random(2)
@@ -50,7 +50,7 @@ def test_every_token_lies_in_one_piece(spark, block):
     texts = [" ".join(r.choice(words) for _ in range(r.choice([1, 5, 60, 700]))) for _ in range(120)]
     texts += [None, "", texts[0], "x" * 20_000, "stone " * 9000]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id bigint, text string, tokens string").coalesce(2)
-    rows = packing.pack_documents(docs, path, end_id=2, width=512, block=block).collect()
+    rows = packing.pack_documents(docs, path, end_id=2, width=2048, block=block).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         pieces[row.doc_id].append(row)
@@ -67,8 +67,8 @@ def test_every_token_lies_in_one_piece(spark, block):
     for parts in sequences.values():
         parts.sort(key=lambda p: p.offset)
         sizes = [len(p.tokens) // 4 for p in parts]
-        assert [p.offset for p in parts] == np.cumsum([0] + sizes)[:-1].tolist() and sum(sizes) <= 512
-        padding, total = padding + _padding(sum(sizes), 512), total + sum(sizes)
+        assert [p.offset for p in parts] == np.cumsum([0] + sizes)[:-1].tolist() and sum(sizes) <= 2048
+        padding, total = padding + _padding(sum(sizes), 2048), total + sum(sizes)
     assert padding < 0.03 * total
     assert packing.pack_documents(docs.limit(0), path, end_id=2).count() == 0
 
