@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.functions.dates import utc_date
+from dimhistory.functions.dates import day_column
 from dimhistory.config import job_root
 from dimhistory.functions.hashing import version_key
 from dimhistory.operators import changes
@@ -68,7 +68,7 @@ def activity_stream_applied(spark: SparkSession, data_dir: str, root: str) -> tu
     query, applier = stream_apply_changes(stream, root, "user_id", "ts", payload=["event_type"],
                                           tie_breaker="event_id", derived={"keyed": with_version_key})
     run_to_end(query)
-    return applier.target.read(), applier.derived_tables["keyed"].read()
+    return applier.target.rows(), applier.derived_tables["keyed"].rows()
 
 
 def activity_history_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def events_enriched_stream(spark: SparkSession, data_dir: str, run_id: str | Non
     """Events named as a streaming view that adds the event day, stored as a table."""
     root = job_root(spark, "events_enriched_stream", run_id)
     streaming_view(read_table_stream(spark, data_dir, "events"), "events_enriched",
-                   lambda s: s.withColumn("day", utc_date("ts")))
+                   lambda s: s.withColumn("day", day_column(s, "ts")))
     run_to_end(append_stream(spark.table("events_enriched"), f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
@@ -109,7 +109,7 @@ def events_enriched_table(spark: SparkSession, data_dir: str, run_id: str | None
     """The streaming view of events with their day, stored as a table that the catalog knows by name."""
     root = job_root(spark, "events_enriched_table", run_id)
     view = "events_enriched"
-    streaming_view(read_table_stream(spark, data_dir, "events"), view, lambda s: s.withColumn("day", F.to_date("ts")))
+    streaming_view(read_table_stream(spark, data_dir, "events"), view, lambda s: s.withColumn("day", day_column(s, "ts")))
     table = f"`{view}_{root.rsplit('/', 1)[1]}`"
     run_to_end(spark.table(view).writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
                .option("path", f"{root}/table").trigger(availableNow=True).toTable(table))

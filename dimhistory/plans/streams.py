@@ -33,7 +33,7 @@ def user_changes_applied(spark: SparkSession, data_dir: str, root: str, scd_type
         stream, root, users.KEY, users.SEQUENCE, payload=users.PAYLOAD,
         apply_as_deletes=users.is_delete(), tie_breaker=users.TIE_BREAKER, scd_type=scd_type)
     run_to_end(query)
-    return applier.target.read()
+    return applier.target.rows()
 
 
 def with_second_key(target: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def employee_feed_applied(spark: SparkSession, data_dir: str, root: str,
         prepare=lambda batch: feeds.with_version_key(batch.select(*feeds.FEED_COLUMNS)),
         derived={SURROGATE_TABLE: with_second_key})
     run_to_end(query)
-    return applier.target.read(), applier.derived_tables[SURROGATE_TABLE].read()
+    return applier.target.rows(), applier.derived_tables[SURROGATE_TABLE].rows()
 
 
 FEED_VIEW = "employee_feed_with_version_key"

@@ -22,7 +22,6 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -106,6 +105,21 @@ def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise RuntimeError(f"could not commit {path}: it already exists or the rename failed")
 
 
+def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a completely written folder its final name, in one rename."""
+    fs, source = _fs(spark, staged)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def _read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
@@ -244,167 +258,3 @@ class AppendLog:
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
-
-
-BUCKET = "__dh_bucket"
-
-
-def bucket_of(keys: Iterable[str], buckets: int):
-    """Bucket number of a row from its key: ``pmod(xxhash64(keys), buckets)``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _written_buckets(spark: SparkSession, path: str) -> list[int]:
-    """Bucket numbers that a partitioned write created under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BUCKET}="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _encode(label: str, buckets: Iterable[int] | None) -> str:
-    return f"{label}|" + ("*" if buckets is None else ",".join(str(b) for b in sorted(set(buckets))))
-
-
-def _decode(entry_label: str | None, total: int) -> tuple[str, list[int]]:
-    label, sep, covered = (entry_label or "").partition("|")
-    if not sep or covered == "*":
-        return label, list(range(total))
-    return label, [int(b) for b in covered.split(",") if b]
-
-
-class BucketedLog:
-    """An append-only keyed table whose commits are stored by hash bucket.
-
-    Each commit (idempotent by label, as in ``AppendLog``) is written to its
-    own directory partitioned by ``pmod(xxhash64(keys), buckets)``, and the
-    ledger records which buckets it wrote. Reading some buckets lists exactly
-    those directories of the commits that wrote them, so rebuilding a few
-    keys reads their buckets only, without listing the whole store.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: Iterable[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.buckets = buckets
-        self._ledger = VersionedTable(spark, f"{self.root}/_commits")
-        self._schema: StructType | None = None
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-
-    def labels(self) -> set[str]:
-        return {_decode(r["label"], self.buckets)[0] for r in self._ledger.ledger()}
-
-    def path_of(self, label: str) -> str:
-        for entry in self._ledger.ledger():
-            if _decode(entry["label"], self.buckets)[0] == label:
-                return entry["path"]
-        raise KeyError(label)
-
-    def append(self, df: DataFrame, label: str) -> bool:
-        if label in self.labels():
-            return False
-        path = f"{self.root}/data/{label}-{uuid.uuid4().hex[:12]}"
-        self.with_bucket(df).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-        self._schema = df.schema
-        entries = self._ledger.ledger()
-        version = (entries[-1]["version"] + 1) if entries else 1
-        self._ledger._commit(version, _encode(label, _written_buckets(self.spark, path)), path)
-        return True
-
-    def read(self, buckets: Iterable[int] | None = None, schema: StructType | None = None) -> DataFrame:
-        wanted = None if buckets is None else set(buckets)
-        paths = []
-        for entry in self._ledger.ledger():
-            _, covered = _decode(entry["label"], self.buckets)
-            paths += [f"{entry['path']}/{BUCKET}={b}" for b in covered if wanted is None or b in wanted]
-        schema = schema or self._schema
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"nothing committed under {self.root} for these buckets")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*paths)
-
-
-class BucketedTable:
-    """A keyed table stored in hash buckets, rewritten one set of buckets at a time.
-
-    Each commit writes the complete new contents of some buckets (or of all
-    of them) into a fresh directory partitioned by bucket, and records which
-    buckets it covers in a ledger. Reading takes, for every bucket, the
-    newest commit that covers it. A load that touches a few keys therefore
-    rewrites only their buckets instead of the whole table, and a failed
-    write leaves the previous contents of every bucket readable. Old
-    directories are left in place.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: Iterable[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.buckets = buckets
-        self._ledger = VersionedTable(spark, f"{self.root}/_commits")
-        self._schema: StructType | None = None
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-
-    def labels(self) -> set[str]:
-        return {_decode(r["label"], self.buckets)[0] for r in self._ledger.ledger()}
-
-    def ledger(self) -> list[dict]:
-        return self._ledger.ledger()
-
-    def exists(self) -> bool:
-        return bool(self._ledger.ledger())
-
-    def _owners(self) -> dict[int, str]:
-        """Per bucket, the directory of the newest commit that covers it."""
-        owners: dict[int, str] = {}
-        for entry in self._ledger.ledger():
-            _, covered = _decode(entry["label"], self.buckets)
-            for b in covered:
-                owners[b] = entry["path"]
-        return owners
-
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """Current rows (without the bucket column), optionally of some buckets only."""
-        owners = self._owners()
-        if not owners:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        wanted = sorted(owners) if buckets is None else sorted(set(buckets) & set(owners))
-        paths = [f"{owners[b]}/{BUCKET}={b}" for b in wanted]
-        paths = [p for p in paths if path_exists(self.spark, p)]
-        schema = self._schema or self._schema_from_files(owners)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _schema_from_files(self, owners: dict[int, str]) -> StructType:
-        for b, path in owners.items():
-            leaf = f"{path}/{BUCKET}={b}"
-            if path_exists(self.spark, leaf):
-                self._schema = self.spark.read.parquet(leaf).schema
-                return self._schema
-        raise FileNotFoundError(f"no rows committed under {self.root}")
-
-    def write(self, df: DataFrame, label: str, buckets: Iterable[int] | None = None) -> str:
-        """Commit ``df`` as the full contents of ``buckets`` (all buckets when None).
-
-        ``df`` must hold no rows outside those buckets.
-        """
-        entries = self._ledger.ledger()
-        version = (entries[-1]["version"] + 1) if entries else 1
-        path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
-        self.with_bucket(df).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-        self._schema = df.schema
-        self._ledger._commit(version, _encode(label, buckets), path)
-        return path

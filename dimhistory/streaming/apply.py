@@ -6,33 +6,33 @@ input into micro-batches and across restarts. ``lead`` is not supported on a
 stream and late events need earlier events of their key, so each
 micro-batch, inside ``foreachBatch``:
 
-1. appends its valid events to an event store and its invalid ones to a
-   quarantine table, each as an idempotent commit labelled by the batch id;
-2. recomputes ``apply_changes`` for the keys the batch touched, reading back
-   only the stored events of their hash buckets (then a semi join);
-3. unions that with the other keys of those buckets and rewrites only those
-   buckets of the target, as one commit labelled by the batch id;
-4. refreshes the same buckets of derived tables from the target.
-
-The number of buckets trades rewrite size against file count: a micro-batch
-touching few keys rewrites few buckets, one touching many keys rewrites
-them all.
-
-A batch replayed after a failure finds its labels committed and skips the
-work already done, so nothing is applied twice. Store, target and stream
-checkpoint live together under one root in shared storage.
+1. writes its valid events and its invalid ones into folders of their own,
+   named by the batch id;
+2. applies ``apply_changes`` to all stored events of the key partitions it
+   touched, and replaces those partitions of the target;
+3. refreshes the same partitions of derived tables from the target.
+
+Every step is a function of the stored events alone, so a batch replayed
+after a failure writes the same folders and partitions again and nothing is
+applied twice. More partitions mean less to rewrite for a small batch, and more
+files. Events, target and stream checkpoint live together under one root in
+shared storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dimhistory.operators import changes
-from dimhistory.sources.tables import AppendLog, BucketedLog, BucketedTable
+from dimhistory.sources.partitions import PartitionedTable, key_part
+from dimhistory.sources.tables import folder_names
+
+PART = "key_part"
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
@@ -82,17 +82,26 @@ def append_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamingQue
             .outputMode("append").trigger(availableNow=True).start(path))
 
 
+class StreamTarget(PartitionedTable):
+    """A table kept by a stream, read without its partition column."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        super().__init__(spark, root, PART, key)
+
+    def rows(self, parts: Iterable[int] | None = None) -> DataFrame:
+        return self.read(parts).drop(PART)
+
+
 class ChangeApplier:
     """The ``foreachBatch`` function of ``stream_apply_changes``.
 
-    Events, target and derived tables are stored in ``buckets`` hash buckets
-    of the key, so a micro-batch reads and rewrites only the buckets its keys
-    fall in; the rest of the target is left as it is.
+    Events, target and derived tables are stored in ``parts`` partitions by a hash
+    of the key, so a micro-batch reads and rewrites only those its keys fall in.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: Sequence[str],
                  apply_kwargs: Mapping[str, object], prepare: Callable[[DataFrame], DataFrame] | None,
-                 derived: Mapping[str, Callable[[DataFrame], DataFrame]], buckets: int = 64):
+                 derived: Mapping[str, Callable[[DataFrame], DataFrame]], parts: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
@@ -100,42 +109,28 @@ class ChangeApplier:
         self.apply_kwargs = dict(apply_kwargs)
         self.prepare = prepare
         self.derived = dict(derived)
-        self.events = BucketedLog(spark, f"{self.root}/events", self.keys, buckets)
-        self.quarantine = AppendLog(spark, f"{self.root}/quarantine")
-        self.target = BucketedTable(spark, f"{self.root}/target", self.keys, buckets)
-        self.derived_tables = {n: BucketedTable(spark, f"{self.root}/derived/{n}", self.keys, buckets)
-                               for n in self.derived}
+        self.parts = parts
+        self.target = StreamTarget(spark, f"{self.root}/target", self.keys[0])
+        self.derived_tables = {n: StreamTarget(spark, f"{self.root}/derived/{n}", self.keys[0]) for n in self.derived}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id:012d}"
-        if label not in self.target.labels():
-            rows = self.prepare(batch) if self.prepare else batch
-            self.quarantine.append(changes.invalid_events(rows, self.keys, self.sequence_by), label)
-            self.events.append(changes.valid_events(rows, self.keys, self.sequence_by), label)
-            touched = self._touched(label)
-            self.target.write(self._recompute(label, touched), label, touched)
+        rows = self.prepare(batch) if self.prepare else batch
+        changes.invalid_events(rows, self.keys, self.sequence_by).write.mode("overwrite").parquet(
+            f"{self.root}/quarantine/batch={batch_id}")
+        events = changes.valid_events(rows, self.keys, self.sequence_by).withColumn(PART, key_part(self.keys, self.parts))
+        stored = f"{self.root}/events/batch={batch_id}"
+        events.hint("rebalance", F.col(PART)).write.mode("overwrite").partitionBy(PART).parquet(stored)
+        touched = [int(name.split("=")[1]) for name in folder_names(self.spark, stored)]
+        if not touched and self.target.exists():
+            return
+        history = (self.spark.read.schema(events.schema).parquet(f"{self.root}/events")
+                   .where(F.col(PART).isin(touched)).select(*rows.columns))
+        versions = changes.apply_changes(history, self.keys, self.sequence_by, **self.apply_kwargs)
+        # An empty first batch leaves an empty table, so that readers find one.
+        self.target.replace(versions.withColumn(PART, key_part(self.keys, self.parts)), touched or [0])
         for name, build in self.derived.items():
-            table = self.derived_tables[name]
-            if label not in table.labels():
-                touched = self._touched(label)
-                table.write(build(self.target.read(touched)), label, touched)
-
-    def _touched(self, label: str) -> list[int]:
-        for entry in self.events._ledger.ledger():
-            name, _, covered = (entry["label"] or "").partition("|")
-            if name == label:
-                return [int(b) for b in covered.split(",") if b]
-        raise KeyError(label)
-
-    def _recompute(self, label: str, touched: list[int]) -> DataFrame:
-        """Versions of the touched buckets: untouched keys kept, touched keys rebuilt."""
-        new_keys = self.spark.read.parquet(self.events.path_of(label)).select(*self.keys).distinct()
-        history = self.events.read(touched).join(new_keys, self.keys, "left_semi")
-        rebuilt = changes.apply_changes(history, self.keys, self.sequence_by, **self.apply_kwargs)
-        if not self.target.exists():
-            return rebuilt
-        kept = self.target.read(touched).join(new_keys, self.keys, "left_anti")
-        return kept.unionByName(rebuilt)
+            kept = build(self.target.rows(touched))
+            self.derived_tables[name].replace(kept.withColumn(PART, key_part(self.keys, self.parts)), touched or [0])
 
 
 def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str],
@@ -148,13 +143,13 @@ def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str]
                          prepare: Callable[[DataFrame], DataFrame] | None = None,
                          derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
                          trigger_available_now: bool = True,
-                         buckets: int = 64) -> tuple[StreamingQuery, ChangeApplier]:
+                         parts: int = 64) -> tuple[StreamingQuery, ChangeApplier]:
     """Start a stream that maintains ``apply_changes`` of ``source`` under ``root``.
 
     ``prepare`` runs on each micro-batch before events are stored (adding
     derived columns, for instance). ``derived`` maps names to row-wise
     functions of the target whose results are refreshed, for the buckets a
-    batch touched, after every batch. ``buckets`` sets how finely the stored
+    batch touched, after every batch. ``parts`` sets how finely the stored
     events and tables are split by key.
     Returns the query and the applier, whose ``target`` table holds the
     result.
@@ -165,7 +160,7 @@ def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str]
         source.sparkSession, root, keys, seq,
         {"payload": payload, "apply_as_deletes": apply_as_deletes, "except_columns": except_columns,
          "tie_breaker": tie_breaker, "scd_type": scd_type},
-        prepare, derived or {}, buckets)
+        prepare, derived or {}, parts)
     writer = (source.writeStream.foreachBatch(applier)
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     if trigger_available_now:

@@ -67,10 +67,10 @@ def test_replayed_micro_batch_is_applied_once(spark, run_root):
                             {"payload": users.PAYLOAD, "apply_as_deletes": users.is_delete(),
                              "tie_breaker": users.TIE_BREAKER}, None, {})
     applier(events, 0)
-    once = spark_rows(applier.target.read())
+    once = spark_rows(applier.target.rows())
     applier(events, 0)
-    assert len(applier.target.ledger()) == 1
-    assert_same_rows(spark_rows(applier.target.read()), once, "replay")
+    assert_same_rows(spark_rows(applier.target.rows()), once, "replay")
+    assert spark.read.parquet(f"{run_root}/events").count() == events.where("userId is not null and sequenceNum is not null").count()
 
 
 def test_employee_feed_stream_and_derived_table(spark, run_root, tmp_path):

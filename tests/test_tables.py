@@ -1,13 +1,14 @@
-"""Publishing tables: versions, idempotent appends, bucketed partial rewrites, failed writes."""
+"""Publishing tables: versions, idempotent appends, partial rewrites, failed writes."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from dimhistory.sources.tables import (AppendLog, BucketedLog, BucketedTable, VersionedTable,
-                                       create_or_replace_table)
+from dimhistory.sources.partitions import PartitionedTable
+from dimhistory.sources.tables import AppendLog, VersionedTable, create_or_replace_table
 
 
 @pytest.fixture
@@ -37,37 +38,33 @@ def test_append_log_is_idempotent_by_label(spark, root):
     assert _rows(AppendLog(spark, f"{root}/log").read()) == [(1,), (2,)]
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark, root):
-    table = BucketedTable(spark, f"{root}/b", ["k"], buckets=8)
-    base = spark.range(200).select(F.col("id").alias("k"), F.lit("old").alias("v"))
-    table.write(base, "full")
-    touched_rows = table.with_bucket(base).where("__dh_bucket IN (1, 2)")
-    table.write(touched_rows.drop("__dh_bucket").withColumn("v", F.lit("new")), "part", [1, 2])
-    fresh = BucketedTable(spark, f"{root}/b", ["k"], buckets=8)
-    out = fresh.with_bucket(fresh.read()).collect()
-    assert len(out) == 200
-    assert all((r.v == "new") == (r["__dh_bucket"] in (1, 2)) for r in out)
-    assert fresh.labels() == {"full", "part"}
-
-
-def test_bucketed_table_can_empty_a_bucket(spark, root):
-    table = BucketedTable(spark, f"{root}/e", ["k"], buckets=4)
-    table.write(spark.range(40).select(F.col("id").alias("k")), "full")
-    bucket = table.with_bucket(spark.range(1).select(F.lit(5).cast("long").alias("k"))).first()["__dh_bucket"]
-    table.write(spark.createDataFrame([], "k long"), "drop", [bucket])
-    left = table.with_bucket(table.read()).collect()
-    assert left and all(r["__dh_bucket"] != bucket for r in left)
-
-
-def test_bucketed_log_reads_requested_buckets(spark, root):
-    log = BucketedLog(spark, f"{root}/events", ["k"], buckets=4)
-    df = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    log.append(df, "one")
-    log.append(df, "one")
-    part = log.read([0])
-    expected = log.with_bucket(df).where("__dh_bucket = 0").drop("__dh_bucket")
-    assert _rows(part) == _rows(expected)
-    assert log.read().count() == 100
+def _files(path):
+    """Name and time of change of every data file, by partition."""
+    return {p.parent.name: (p.name, p.stat().st_mtime_ns) for p in Path(path).glob("*/*.parquet")}
+
+
+def test_only_replaced_partitions_get_new_files(spark, root):
+    table = PartitionedTable(spark, root, "part", "k")
+    table.replace(spark.range(200).selectExpr("id k", "'old' v", "id % 8 part"))
+    before = _files(table.path)
+    table.replace(table.read([1, 2]).where("part = 1").withColumn("v", F.lit("new")), [2])
+    after = _files(table.path)
+    assert {p for p in before if after[p] != before[p]} == {"part=1", "part=2"}
+    assert {(r.part, r.v): r["count"] for r in table.read().groupBy("part", "v").count().collect()} == (
+        {(p, "old"): 25 for p in (0, 3, 4, 5, 6, 7)} | {(1, "new"): 25})
+
+
+def test_a_stopped_replacement_is_completed(spark, root, monkeypatch):
+    table = PartitionedTable(spark, root, "part", "k")
+    assert table.resume() is None
+    table.step(0, spark.range(20).selectExpr("id k", "0 v", "id % 4 part"))
+    with monkeypatch.context() as m:
+        m.setattr(table, "replace", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.step(1, table.read([3]).withColumn("v", F.lit(1)))
+    assert table.read().agg(F.sum("v")).first()[0] == 0
+    assert PartitionedTable(spark, root, "part", "k").resume() == 1
+    assert table.read().agg(F.sum("v"), F.count("k")).first()[:] == (5, 20)
 
 
 def test_create_or_replace_table(spark, root):
