@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.config import pin
 from dimhistory.functions.compare import same_values
 from dimhistory.functions.hashing import row_hash
 from dimhistory.functions.keys import assign_identity, max_key
@@ -34,6 +35,7 @@ VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 IS_CURRENT = "is_current"
 HASH = "hash"
+NEW = "__dh_new"
 
 
 def _lit_date(value: dt.date | str | Column) -> Column:
@@ -107,6 +109,13 @@ def _single_current(dim: DataFrame, keys: Sequence[str], tracked: Sequence[str])
         F.lit(True).alias("__dh_has_cur"))
 
 
+def require_single_current(dim: DataFrame, keys: Sequence[str]) -> None:
+    """Fail if a key has more than one current version."""
+    broken = current_versions(dim).groupBy(*keys).count().where(F.col("count") > 1).first()
+    if broken is not None:
+        raise ValueError(f"a key has more than one current version: {broken}")
+
+
 def _unique_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch, failing the job if it gives a key twice."""
     columns = batch.columns
@@ -126,12 +135,17 @@ def _compare(batch: DataFrame, dim: DataFrame, keys: Sequence[str], tracked: Seq
     has_cur = F.coalesce(F.col("__dh_has_cur"), F.lit(False))
     same = same_values([F.col(c) for c in tracked], [F.col(f"__dh_cur_{c}") for c in tracked])
     return joined.withColumns({"__dh_has_cur": has_cur, "__dh_changed": has_cur & ~same,
-                               "__dh_new": ~has_cur})
+                               NEW: ~has_cur})
+
 
+def batch_changes(batch: DataFrame, dim: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Batch rows that open a version, with ``NEW`` true where the key has no current one.
 
-def check_single_current(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with more than one current version (a broken dimension)."""
-    return current_versions(dim).groupBy(*keys).count().where(F.col("count") > 1)
+    The rows are compared with the dimension once and pinned, so that closing
+    old versions and adding new ones read the same few rows.
+    """
+    compared = _compare(batch, dim, keys, tracked)
+    return pin(compared.where(F.col("__dh_changed") | F.col(NEW)).select(*batch.columns, NEW))
 
 
 def expire(dim: DataFrame, close_keys: DataFrame, keys: Sequence[str],
@@ -158,17 +172,27 @@ def expire(dim: DataFrame, close_keys: DataFrame, keys: Sequence[str],
 def new_versions(batch: DataFrame, dim: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                  as_of: dt.date | str | Column, start_after: int | None = None) -> DataFrame:
     """Open versions for new keys and keys whose tracked values changed."""
-    keys, tracked = list(keys), list(tracked)
-    compared = _compare(batch, dim, keys, tracked)
-    opening = compared.where(F.col("__dh_changed") | F.col("__dh_new")).select(*keys, *tracked)
     base = max_key(dim, SURROGATE) if start_after is None else start_after
-    rows = opening.withColumns({
+    return _open_versions(batch_changes(batch, dim, keys, tracked), keys, tracked, as_of, base)
+
+
+def _open_versions(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                   as_of: dt.date | str | Column, start_after: int) -> DataFrame:
+    rows = changes.select(*keys, *tracked).withColumns({
         VALID_FROM: _lit_date(as_of),
         VALID_TO: F.lit(None).cast("date"),
         IS_CURRENT: F.lit(True),
-        HASH: row_hash(tracked),
+        HASH: row_hash(list(tracked)),
     })
-    return assign_identity(rows, keys, SURROGATE, base)
+    return assign_identity(rows, list(keys), SURROGATE, start_after)
+
+
+def apply_batch_changes(dim: DataFrame, changes: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                        as_of: dt.date | str | Column, start_after: int) -> DataFrame:
+    """``dim`` with the versions that ``batch_changes`` calls for closed and opened at ``as_of``."""
+    closed = expire(dim, changes.where(~F.col(NEW)), keys, as_of)
+    opened = _open_versions(changes, keys, tracked, as_of, start_after)
+    return closed.unionByName(opened.select(*[c for c in opened.columns if c in dim.columns]), allowMissingColumns=True)
 
 
 def expire_changed(batch: DataFrame, dim: DataFrame, keys: Sequence[str], tracked: Sequence[str],
@@ -194,11 +218,60 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: S
         F.col(IS_CURRENT) & (F.col(VALID_FROM) > day),
         F.raise_error(F.lit("a current version starts after the load date")).cast("date"),
     ).otherwise(F.col(VALID_FROM)))
-    closed = expire_changed(batch, guarded, keys, tracked, as_of)
-    if HASH not in closed.columns:
-        closed = closed.withColumn(HASH, row_hash(tracked))
-    opened = new_versions(batch, dim, keys, tracked, as_of, start_after=base)
-    return closed.unionByName(opened.select(*closed.columns))
+    if HASH not in guarded.columns:
+        guarded = guarded.withColumn(HASH, row_hash(tracked))
+    return apply_batch_changes(guarded, batch_changes(batch, dim, keys, tracked), keys, tracked, as_of, base)
+
+
+def merge_with_corrections(dim: DataFrame, batch: DataFrame, keys: Sequence[str], corrected: Sequence[str],
+                           tracked: Sequence[str], as_of: dt.date | str | Column) -> DataFrame:
+    """The dimension after a load in which attributes follow different rules.
+
+    A new value of a ``corrected`` attribute replaces the old one in every version
+    of its key, closed ones included. A new value of a ``tracked`` attribute closes
+    the current version at ``as_of`` and opens another. ``batch`` has one row per key.
+    """
+    keys, corrected, tracked = list(keys), list(corrected), list(tracked)
+    batch = batch.select(*keys, *corrected, *tracked)
+    changes = batch_changes(batch, dim, keys, tracked)
+    new = {c: f"__dh_new_{c}" for c in corrected}
+    values = batch.select(*keys, *[F.col(c).alias(n) for c, n in new.items()], F.lit(True).alias("__dh_given"))
+    fixed = dim.join(values, keys, "left").withColumns(
+        {c: F.when(F.col("__dh_given"), F.col(n)).otherwise(F.col(c)) for c, n in new.items()}).select(*dim.columns)
+    return apply_batch_changes(fixed, changes, keys, [*corrected, *tracked], as_of, max_key(dim, SURROGATE))
+
+
+def merge_backdated(dim: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                    effective: str) -> DataFrame:
+    """The dimension after changes that each took effect on a day of their own, maybe long ago.
+
+    ``batch`` has one row per key, with that day in ``effective``. The version valid
+    then ends there, and a new one with the batch's values runs to where the old one
+    ended. If several were valid, the one that started last is split. Where none was,
+    the new version runs to the key's next one. Equal values change nothing. A
+    version is current exactly if it has no end.
+    """
+    keys, tracked = list(keys), list(tracked)
+    day = F.col(effective)
+    touched = dim.join(batch.select(*keys, effective), keys)
+    valid = (F.col(VALID_FROM) <= day) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > day))
+    found = touched.groupBy(*keys).agg(
+        F.max(F.when(valid, F.struct(VALID_FROM, SURROGATE, VALID_TO, *tracked))).alias("__dh_hit"),
+        F.min(F.when(F.col(VALID_FROM) > day, F.col(VALID_FROM))).alias("__dh_next"))
+    same = same_values([F.col(c) for c in tracked], [F.col(f"__dh_hit.{c}") for c in tracked])
+    hit = F.col("__dh_hit").isNotNull()
+    changes = pin(batch.join(found, keys, "left").where(~hit | ~same).select(
+        *keys, *tracked, day.alias(VALID_FROM), F.when(hit, F.col(f"__dh_hit.{VALID_TO}")).otherwise(F.col("__dh_next")).alias(VALID_TO),
+        F.col(f"__dh_hit.{SURROGATE}").alias("__dh_split")))
+    ends = changes.where(F.col("__dh_split").isNotNull()).select(
+        F.col("__dh_split").alias(SURROGATE), F.col(VALID_FROM).alias("__dh_end"))
+    split = F.col("__dh_end").isNotNull()
+    kept = dim.join(ends, SURROGATE, "left").withColumns({
+        VALID_TO: F.when(split, F.col("__dh_end")).otherwise(F.col(VALID_TO)),
+        IS_CURRENT: F.col(IS_CURRENT) & ~split}).select(*dim.columns)
+    added = assign_identity(changes.drop("__dh_split").withColumn(IS_CURRENT, F.col(VALID_TO).isNull()),
+                            keys, SURROGATE, max_key(dim, SURROGATE))
+    return kept.unionByName(added.select(*dim.columns))
 
 
 def initial_load(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str],

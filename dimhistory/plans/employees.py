@@ -88,6 +88,29 @@ def employee_dim_batch_replay(spark: SparkSession, data_dir: str, run_id: str |
     return load_batches(spark, dim, upd, root).read()
 
 
+def load_with_name_corrections(spark: SparkSession, dim: DataFrame, all_updates: DataFrame, root: str) -> VersionedTable:
+    """Apply update batches in order, resumably; a new name corrects all versions of its employee."""
+    table = VersionedTable(spark, f"{root}/dimension")
+    quarantine = AppendLog(spark, f"{root}/quarantine")
+    for b in batches.batch_ids(all_updates):
+        label = f"batch-{b}"
+        if label in table.labels():
+            continue
+        batch = batches.batch_rows(all_updates, b)
+        kept, rejected = batches.split_batch(batch)
+        quarantine.append(rejected, label)
+        current = table.read() if table.exists() else dim.select(*DIM_COLUMNS)
+        table.write(scd2.merge_with_corrections(current, kept, batches.KEYS, ["name"], ["age", "dept"],
+                                                batches.as_of(batch)[0]), label)
+    return table
+
+
+def employee_dim_name_correction_load(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The dimension after all batches: names are corrected in place, age and department have history."""
+    dim, upd = _tables(spark, data_dir, "dim_employee", "emp_updates")
+    return load_with_name_corrections(spark, dim, upd, job_root(spark, "employee_dim_name_correction_load", run_id)).read()
+
+
 def scd2_initial_load(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Seed a dimension from the current employee table, one version per employee."""
     (master,) = _tables(spark, data_dir, "emp_master")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dimhistory.sources.tables import folder_names, path_exists
+from dimhistory.sources.tables import folder_names, path_exists, write_small_file
 
 
 def key_part(keys: Sequence[str], parts: int) -> Column:
@@ -59,15 +59,23 @@ class PartitionedTable:
         staged = f"{self.steps}/{number}"
         rows.hint("rebalance", F.col(self.column)).write.mode("overwrite").partitionBy(self.column).parquet(staged)
         written = self.spark.read.schema(rows.schema).parquet(staged)
-        self.replace(written)
+        self._publish(staged, written)
         return written
 
+    def _publish(self, staged: str, rows: DataFrame) -> None:
+        self.replace(rows)
+        write_small_file(self.spark, f"{staged}/_PUBLISHED", "")
+
     def resume(self) -> int | None:
-        """Number of the last complete step, after replacing its partitions once more; None before the first."""
+        """Number of the last step, after completing it if it was stopped; None before the first."""
         done = [int(n) for n in folder_names(self.spark, self.steps) if path_exists(self.spark, f"{self.steps}/{n}/_SUCCESS")]
         if not done:
             return None
         last = f"{self.steps}/{max(done)}"
-        if folder_names(self.spark, last):
-            self.replace(self.spark.read.parquet(last).withColumn(self.column, F.col(self.column).cast("bigint")))
+        if not path_exists(self.spark, f"{last}/_PUBLISHED"):
+            if folder_names(self.spark, last):
+                rows = self.spark.read.parquet(last)
+                self._publish(last, rows.withColumn(self.column, F.col(self.column).cast("bigint")))
+            else:
+                write_small_file(self.spark, f"{last}/_PUBLISHED", "")
         return max(done)

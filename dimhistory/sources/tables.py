@@ -86,7 +86,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small file atomically: write a hidden temporary file, then rename.
 
     The rename fails if ``path`` exists, so two writers cannot commit the
@@ -212,7 +212,7 @@ class VersionedTable:
         """Record a completed write as version ``version`` (one small file per commit)."""
         entry = {"version": version, "label": label, "path": path,
                  "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-        _write_small_file(self.spark, f"{self.ledger_path}/{version:012d}.json", json.dumps(entry))
+        write_small_file(self.spark, f"{self.ledger_path}/{version:012d}.json", json.dumps(entry))
         if self._entries is not None:
             self._entries.append(entry)
 
