@@ -63,6 +63,8 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     if skew.sample_fraction <= 0 or not _orderable_for_quantiles(df, order_col):
         return df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
     source = df if sample_from is None else sample_from
+    if source.count() <= skew.rows_per_chunk:  # no key can be heavy, so the plan needs no repairs
+        return df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
 
     fraction = min(1.0, skew.sample_fraction)
     min_hits = max(2, math.ceil(skew.rows_per_chunk * fraction))

@@ -8,13 +8,20 @@ and commits, adding only what arrived since.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimhistory.config import job_root
 from dimhistory.functions.hashing import version_key
-from dimhistory.plans import feeds, users
+from dimhistory.operators.diff import change_feed
+from dimhistory.plans import batches, employees, feeds, users
+from dimhistory.sources.tables import AppendLog, VersionedTable, path_exists, publish_folder, read_table
 from dimhistory.streaming.apply import (append_stream, read_table_stream, run_to_end,
                                         stream_apply_changes, streaming_view)
+from dimhistory.streaming.deliveries import DeliveryRecorder
 
 SURROGATE_TABLE = "employee_dim_surrogate_table"
 
@@ -36,6 +43,16 @@ def user_changes_applied(spark: SparkSession, data_dir: str, root: str, scd_type
     return applier.target.rows()
 
 
+def deliveries_recorded(spark: SparkSession, data_dir: str, root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """User history from numbered deliveries, with the delivery that wrote and corrected each version."""
+    recorder = DeliveryRecorder(spark, root, users.KEY, users.SEQUENCE, users.DELIVERY, users.DELIVERY_PAYLOAD,
+                                {"apply_as_deletes": users.is_delete(), "tie_breaker": users.TIE_BREAKER})
+    run_to_end(read_table_stream(spark, data_dir, "user_deliveries", max_files_per_trigger).writeStream
+               .foreachBatch(recorder).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return recorder.history()
+
+
 def with_second_key(target: DataFrame) -> DataFrame:
     """The feed-built dimension plus ``surrogate_id2`` from id and version start."""
     return target.withColumn("surrogate_id2", version_key("id", "__START_AT"))
@@ -53,6 +70,53 @@ def employee_feed_applied(spark: SparkSession, data_dir: str, root: str,
     return applier.target.rows(), applier.derived_tables[SURROGATE_TABLE].rows()
 
 
+def record_employee_commits(spark: SparkSession, master: DataFrame, updates: DataFrame, root: str) -> Iterator[int]:
+    """Fill the employee table, apply the update batches, and append each commit's changes to a stored feed.
+
+    Yields the number of every commit that is in the feed: 0 for the first rows,
+    then one per batch. A commit's rows enter the feed folder in one rename, so a
+    stream that follows the folder sees all of them or none, and a restart writes
+    no commit twice.
+    """
+    table = VersionedTable(spark, f"{root}/employees")
+    quarantine = AppendLog(spark, f"{root}/quarantine")
+    for number, batch_id in enumerate([None, *batches.batch_ids(updates)]):
+        before = table.read() if number and len(table.ledger()) == number else None
+        if len(table.ledger()) <= number:
+            after = master.select(*employees.MASTER_COLUMNS)
+            if batch_id is not None:
+                after, rejected = employees.apply_master_batch(before, batches.batch_rows(updates, batch_id))
+                quarantine.append(rejected, f"commit-{number}")
+            table.write(after, f"commit-{number}")
+        commit = f"{root}/feed/commit-{number}"
+        if not path_exists(spark, commit):
+            after = spark.read.parquet(table.ledger()[number]["path"])
+            before = spark.read.parquet(table.ledger()[number - 1]["path"]) if number else after.limit(0)
+            time = (batches.as_of(batches.batch_rows(updates, batch_id))[1] if batch_id is not None
+                    else after.agg(F.max("sys_edit_dt")).first()[0])
+            staged = f"{root}/feed_staged/{uuid.uuid4().hex}"
+            change_feed(before, after, ["id"], employees.MASTER_COLUMNS[1:], number, F.lit(time)).write.parquet(staged)
+            publish_folder(spark, staged, commit)
+        yield number
+
+
+def employee_history_from_table(spark: SparkSession, master: DataFrame, updates: DataFrame, root: str,
+                                after_each_commit: bool = False) -> DataFrame:
+    """Type 2 history of the employee table, streamed from the feed its own commits write."""
+    def follow() -> DataFrame:
+        schema = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/feed").schema
+        feed = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/feed")
+        query, applier = stream_apply_changes(feed, f"{root}/dimension", [feeds.KEY], feeds.EDIT_SEQUENCE,
+                                              payload=[*feeds.PAYLOAD, "email", feeds.SURROGATE], prepare=feeds.with_version_key)
+        run_to_end(query)
+        return applier.target.rows()
+
+    for _ in record_employee_commits(spark, master, updates, root):
+        if after_each_commit:
+            follow()
+    return follow()
+
+
 FEED_VIEW = "employee_feed_with_version_key"
 
 
@@ -74,6 +138,15 @@ def user_history_stream_scd2(spark, data_dir, run_id=None):
     return user_changes_applied(spark, data_dir, job_root(spark, "user_history_stream_scd2", run_id), 2)
 
 
+def stream_out_of_order_batches(spark, data_dir, run_id=None):
+    return deliveries_recorded(spark, data_dir, job_root(spark, "stream_out_of_order_batches", run_id))
+
+
+def employee_table_history_stream(spark, data_dir, run_id=None):
+    return employee_history_from_table(spark, read_table(spark, data_dir, "emp_master"), read_table(spark, data_dir, "emp_updates"),
+                                       job_root(spark, "employee_table_history_stream", run_id))
+
+
 def user_state_stream_scd1(spark, data_dir, run_id=None):
     return user_changes_applied(spark, data_dir, job_root(spark, "user_state_stream_scd1", run_id), 1)
 

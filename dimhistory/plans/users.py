@@ -25,6 +25,7 @@ PAYLOAD = ["city", "email", "plan", "address"]
 CDC_COLUMNS = ["event_id", "userId", "sequenceNum", "operation", "city", "email",
                "plan", "address", "ingested_at"]
 DELETE_CODE = "DELETE"
+DELIVERY, DELIVERY_PAYLOAD = "arrival_batch", ["city", "plan"]
 
 
 def is_delete():

@@ -48,16 +48,23 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, parts: Iterable[int] = ()) -> None:
         """Replace every partition that ``rows`` has rows for, and those named in ``parts``."""
-        marks = self.spark.createDataFrame([(p,) for p in parts], f"`{self.column}` bigint")
-        with_marks = rows.unionByName(marks, allowMissingColumns=True)
+        self._write(self._marked(rows, parts), self.path, "dynamic")
+
+    def _marked(self, rows: DataFrame, parts: Iterable[int]) -> DataFrame:
+        marks = [(p,) for p in parts]
+        if not marks:
+            return rows
+        return rows.unionByName(self.spark.createDataFrame(marks, f"`{self.column}` bigint"), allowMissingColumns=True)
+
+    def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
         # Spark splits large partitions over several tasks and writes few files for small ones.
-        (with_marks.hint("rebalance", F.col(self.column)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path))
+        (rows.hint("rebalance", F.col(self.column)).write.mode("overwrite")
+         .option("partitionOverwriteMode", overwrite).partitionBy(self.column).parquet(path))
 
-    def step(self, number: int, rows: DataFrame) -> DataFrame:
-        """Replace partitions by ``rows``, which may be made from the table itself; returns the rows as written."""
+    def step(self, number: int, rows: DataFrame, parts: Iterable[int] = ()) -> DataFrame:
+        """``replace`` with rows that may be made from the table itself; returns the rows as written."""
         staged = f"{self.steps}/{number}"
-        rows.hint("rebalance", F.col(self.column)).write.mode("overwrite").partitionBy(self.column).parquet(staged)
+        self._write(self._marked(rows, parts), staged, "static")
         written = self.spark.read.schema(rows.schema).parquet(staged)
         self._publish(staged, written)
         return written
