@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimhistory.config import pin
 from dimhistory.llm.bitmaps import collect_bitmap, may_hold
+from dimhistory.llm.tables import short_lived_shuffles, stored
 from dimhistory.llm.text import slices
 
-LEVELS = (4, 8, 16)  # bytes of the prefixes; complete terms follow
+LEVELS = (6, 12)  # bytes of the prefixes; complete terms follow
 BITMAP_BITS = 26
 BLOCK_TERMS = 20_000
+SLICE_BYTES = 8 << 20
 SCALE = 1_000_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -93,7 +94,7 @@ def _scan(docs: DataFrame, schema: str, work) -> DataFrame:
     """Run ``work(texts, langs, sources)`` over slices of the table; it returns a record batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield work(part.column("text").cast(pa.binary()).to_pylist(), part.column("lang").to_pylist(),
                            part.column("source").to_pylist())
     return docs.mapInArrow(run, schema)
@@ -150,10 +151,12 @@ def frequent_terms(docs: DataFrame, least_docs: int) -> DataFrame:
              pa.array(terms.texts(rows), pa.binary()).cast(pa.string()), pa.array(found), pa.array(n)],
             names=["lang", "source", "term", "docs", "n"])
 
-    counts = pin(_scan(docs, "lang string, source string, term string, docs bigint, n bigint", complete)
-                 .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-    return counts.drop("docs").join(kept.select("lang", "term"), ["lang", "term"])
+    # One shuffle by term serves both counts; slices have added up most occurrences by then.
+    counts = (_scan(docs, "lang string, source string, term string, docs bigint, n bigint", complete)
+              .repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
+    in_language = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    return (counts.withColumn("docs", in_language).where(F.col("docs") >= least_docs)
+            .select("lang", "source", "term", "n"))
 
 
 def shares(n: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -187,13 +190,14 @@ def compare_sources(docs: DataFrame, least_docs: int = 10, top: int = 10) -> Dat
     no rows, and other columns are ignored.
     """
     docs = docs.select(F.col("text"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")])
-    counts = pin(frequent_terms(docs, least_docs))
+    with short_lived_shuffles(docs.sparkSession):
+        counts = stored(frequent_terms(docs, least_docs), "compare_sources")
     terms = counts.groupBy("lang").agg(F.count_distinct("term").alias("v"))
     groups = (docs.select("lang", "source").distinct()
               .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
               .join(terms, "lang", "left").fillna(0, ["total", "v"]))
     # Each block of terms gets a copy of its language's sources.
-    groups = pin(groups.withColumn("blocks", F.ceil((F.col("v") + 1) / BLOCK_TERMS)))
+    groups = stored(groups.withColumn("blocks", F.ceil((F.col("v") + 1) / BLOCK_TERMS)), "compare_sources")
     block = F.pmod(F.xxhash64("term"), F.col("blocks"))
     dealt = (counts.join(groups.select("lang", "blocks").distinct(), "lang")
              .select("lang", block.alias("block"), "source", "term", "n", F.lit(None).cast("bigint").alias("v"))

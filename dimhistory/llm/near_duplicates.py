@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.config import pin
 from dimhistory.llm.components import connected_components
+from dimhistory.llm.tables import short_lived_shuffles, stored
 from dimhistory.llm.text import map_texts
 
 BITMAP_BITS = 2048
@@ -312,7 +313,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     one document. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    summary = pin(_summaries(docs, words, percent))
+    with short_lived_shuffles(docs.sparkSession):
+        summary, owner = _owners(docs, words, percent)
+    return (summary.select("doc_id", "n", "content").join(owner, "content", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _owners(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Set size and content of every document, and the smallest doc_id of the group of each content."""
+    summary = stored(_summaries(docs, words, percent), "near_duplicates")
     texts = summary.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("node"))
     stars = _shared_tiles(summary.select(F.explode("tiles").alias("tile"), F.col("content").alias("node")))
     # One or two shared tiles are mostly chance; those sets are left to the search of mixed tiles.
@@ -326,9 +335,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links = links.union(_linked_pairs(docs, texts, possible, words, percent))
     found = connected_components(links)
     named = texts.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
-    owner = named.join(named.groupBy("component").agg(F.min("node").alias("component_id")), "component").select("content", "component_id")
-    return (summary.select("doc_id", "n", "content").join(owner, "content", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    owner = pin(named.join(named.groupBy("component").agg(F.min("node").alias("component_id")), "component").select("content", "component_id"))
+    return summary, owner
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

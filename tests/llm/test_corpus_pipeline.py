@@ -31,3 +31,16 @@ def test_stages_in_order(spark, tmp_path):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert sorted(got) == sorted([1, 5, 6, 7, *(i + 10 for i in range(40))])
     assert got[5].token_ids == [] and len(got[7].token_ids) > 20
+
+
+def test_columns_with_the_names_of_results_stay(spark, tmp_path):
+    extra = ["score", "node", "n_words", "items", "hits", "component", "_may_go", "slot"]
+    rows = [(i, _text(i, 40), *[f"{c}{i}" for c in extra]) for i in range(30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *extra])
+    spark.createDataFrame([(i, 1, int(i % 2)) for i in range(30)], "doc_id bigint, quality int, toxic int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "no such passage anywhere")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns, name
+        assert all(r[c] == f"{c}{r.doc_id}" for r in out.collect() for c in extra), name
