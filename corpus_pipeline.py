@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +22,28 @@ from dimhistory.llm.secrets import redact_secrets
 from dimhistory.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 
 
+def _apart(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``judge`` on ``docs`` with neutral names for all columns but id and text, so that none can clash with its own."""
+    names = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    judged = judge(docs.withColumnsRenamed(names))
+    return judged.select("doc_id", "text", *names.values()).withColumnsRenamed({n: c for c, n in names.items()}).select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on ``labels``, does not reject."""
     model = fit_toxicity(labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return _apart(docs, lambda d: score_toxicity(d, model).where("score < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    return keep_one_per_group(docs)
+    return _apart(docs, keep_one_per_group)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of ``benchmark``."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _apart(docs, lambda d: find_benchmark_text(d, benchmark).where(F.size("hits") == 0))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
