@@ -13,8 +13,3 @@ def same_values(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """True when every pair is equal, treating two NULLs as equal (``<=>``)."""
     pairs = [a.eqNullSafe(b) for a, b in zip(left, right, strict=True)]
     return reduce(lambda x, y: x & y, pairs, F.lit(True))
-
-
-def same_columns(columns: Sequence[str], left_alias: str, right_alias: str) -> Column:
-    return same_values([F.col(f"{left_alias}.{c}") for c in columns],
-                       [F.col(f"{right_alias}.{c}") for c in columns])

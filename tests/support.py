@@ -70,7 +70,3 @@ def assert_same_rows(got: list[tuple], expected: list[tuple], label: str = "") -
         raise AssertionError(
             f"{label}: {len(got)} rows vs {len(expected)} expected; "
             f"missing {missing}; unexpected {extra}")
-
-
-def read_sql(module_file: str, name: str) -> str:
-    return (Path(module_file).parent / name).read_text()

@@ -6,6 +6,7 @@ from dimhistory.plans import activity, dimension, employees, feeds, snapshots, s
 from support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
+    (activity.events_enriched_stream, activity.EVENTS_ENRICHED_SQL),
     (users.user_cdc_quarantine, users.USER_CDC_QUARANTINE_SQL),
     (users.user_cdc_dedup, users.USER_CDC_DEDUP_SQL),
     (users.user_cdc_key_conflicts, users.USER_KEY_CONFLICTS_SQL),
