@@ -38,8 +38,23 @@ _DELETE = "__dh_is_delete"
 _ROW = "__dh_row"
 
 
-def _as_list(value: str | Sequence[str]) -> list[str]:
-    return [value] if isinstance(value, str) else list(value)
+Names = str | Sequence[str]
+Sequencing = str | Column | Sequence[str | Column]
+
+
+def _as_list(value: Sequencing) -> list:
+    return [value] if isinstance(value, (str, Column)) else list(value)
+
+
+def _column(value: str | Column) -> Column:
+    return value if isinstance(value, Column) else F.col(value)
+
+
+def _name_sequences(events: DataFrame, sequence_by: Sequencing) -> tuple[DataFrame, list[str]]:
+    """``events`` with a column for each computed sequence, and the names of all sequence columns."""
+    sequence = _as_list(sequence_by)
+    names = [f"__dh_seq_{i}" if isinstance(s, Column) else s for i, s in enumerate(sequence)]
+    return events.withColumns({n: s for n, s in zip(names, sequence, strict=True) if isinstance(s, Column)}), names
 
 
 def _as_column(cond: Column | str | None) -> Column | None:
@@ -48,8 +63,7 @@ def _as_column(cond: Column | str | None) -> Column | None:
     return F.expr(cond)
 
 
-def invalid_events(events: DataFrame, keys: str | Sequence[str],
-                   sequence_by: str | Sequence[str]) -> DataFrame:
+def invalid_events(events: DataFrame, keys: Names, sequence_by: Sequencing) -> DataFrame:
     """Events that cannot be applied, with ``reason`` 'null_key' or 'null_sequence'."""
     keys, seq = _as_list(keys), _as_list(sequence_by)
     null_key = F.lit(False)
@@ -57,16 +71,15 @@ def invalid_events(events: DataFrame, keys: str | Sequence[str],
         null_key = null_key | F.col(k).isNull()
     null_seq = F.lit(False)
     for s in seq:
-        null_seq = null_seq | F.col(s).isNull()
+        null_seq = null_seq | _column(s).isNull()
     return (events.where(null_key | null_seq)
             .withColumn("reason", F.when(null_key, F.lit("null_key")).otherwise(F.lit("null_sequence"))))
 
 
-def valid_events(events: DataFrame, keys: str | Sequence[str],
-                 sequence_by: str | Sequence[str]) -> DataFrame:
+def valid_events(events: DataFrame, keys: Names, sequence_by: Sequencing) -> DataFrame:
     cond = F.lit(True)
     for c in _as_list(keys) + _as_list(sequence_by):
-        cond = cond & F.col(c).isNotNull()
+        cond = cond & _column(c).isNotNull()
     return events.where(cond)
 
 
@@ -92,8 +105,9 @@ def collapse_events(events: DataFrame, keys: Sequence[str], sequence: Sequence[s
                       F.col(f"{_ROW}.{_DELETE}").alias(_DELETE))
 
 
-def apply_changes(events: DataFrame, keys: str | Sequence[str], sequence_by: str | Sequence[str], *,
+def apply_changes(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
                   payload: Sequence[str] | None = None,
+                  carry: Sequence[str] = (),
                   apply_as_deletes: Column | str | None = None,
                   except_columns: Sequence[str] = (),
                   tie_breaker: str | None = None,
@@ -103,13 +117,16 @@ def apply_changes(events: DataFrame, keys: str | Sequence[str], sequence_by: str
 
     ``payload`` defaults to every column that is not a key, a sequence
     column, the tie-breaker, a change-feed column or listed in
-    ``except_columns``. Rows with a NULL key or sequence are skipped; list
-    them with ``invalid_events``. Type 2 returns keys, payload,
+    ``except_columns``. ``carry`` names further columns to return, taken from
+    the event that opened a version and not compared. A sequence is a column
+    name or an expression over the events. Rows with a NULL key or sequence
+    are skipped; list them with ``invalid_events``. Type 2 returns keys, payload,
     ``__START_AT`` and ``__END_AT`` (both of the first sequence column's
     type); Type 1 returns keys and payload for keys whose last event is not
     a delete.
     """
-    keys, seq = _as_list(keys), _as_list(sequence_by)
+    keys = _as_list(keys)
+    events, seq = _name_sequences(events, sequence_by)
     deletes = _as_column(apply_as_deletes)
     if CHANGE_TYPE in events.columns:
         events = events.where(F.col(CHANGE_TYPE).isNull() | (F.col(CHANGE_TYPE) != "update_preimage"))
@@ -117,11 +134,11 @@ def apply_changes(events: DataFrame, keys: str | Sequence[str], sequence_by: str
             deletes = F.col(CHANGE_TYPE) == "delete"
     is_delete = F.coalesce(deletes, F.lit(False)) if deletes is not None else F.lit(False)
     if payload is None:
-        skip = set(keys) | set(seq) | set(except_columns) | set(FEED_COLUMNS)
+        skip = {*keys, *seq, *carry, *except_columns, *FEED_COLUMNS}
         if tie_breaker:
             skip.add(tie_breaker)
         payload = [c for c in events.columns if c not in skip]
-    payload = list(payload)
+    payload, carry = list(payload), list(carry)
 
     events = valid_events(events, keys, seq)
     collapsed = collapse_events(
@@ -130,13 +147,13 @@ def apply_changes(events: DataFrame, keys: str | Sequence[str], sequence_by: str
 
     if scd_type == 1:
         latest = (collapsed.groupBy(*keys)
-                  .agg(F.max_by(F.struct(*payload, _DELETE), F.struct(*seq)).alias(_ROW)))
+                  .agg(F.max_by(F.struct(*payload, *carry, _DELETE), F.struct(*seq)).alias(_ROW)))
         return (latest.where(~F.col(f"{_ROW}.{_DELETE}"))
-                .select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in payload]))
+                .select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in [*payload, *carry]]))
     if scd_type != 2:
         raise ValueError("scd_type must be 1 or 2")
 
-    chunked = assign_chunks(collapsed.select(*keys, *seq, *payload, _DELETE), keys, seq[0], skew,
+    chunked = assign_chunks(collapsed.select(*keys, *seq, *payload, *carry, _DELETE), keys, seq[0], skew,
                             sample_from=events)
     prev = {f"__dh_prev_{i}": F.col(c) for i, c in enumerate(payload)}
     prev["__dh_prev_delete"] = F.col(_DELETE)
@@ -148,14 +165,15 @@ def apply_changes(events: DataFrame, keys: str | Sequence[str], sequence_by: str
     remaining = marked.where(~repeats).drop(*prev)
     ended = with_next(remaining, keys, seq, {END_AT: F.col(seq[0])})
     return drop_chunks(ended.where(~F.col(_DELETE))).select(
-        *keys, *payload, F.col(seq[0]).alias(START_AT), END_AT)
+        *keys, *payload, *carry, F.col(seq[0]).alias(START_AT), END_AT)
 
 
-def latest_state(events: DataFrame, keys: str | Sequence[str], sequence_by: str | Sequence[str], *,
+def latest_state(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
                  columns: Sequence[str], apply_as_deletes: Column | str | None = None,
                  tie_breaker: str | None = None) -> DataFrame:
     """Type 1 state keeping chosen columns (which may include sequence columns)."""
-    keys, seq = _as_list(keys), _as_list(sequence_by)
+    keys = _as_list(keys)
+    events, seq = _name_sequences(events, sequence_by)
     deletes = _as_column(apply_as_deletes)
     if CHANGE_TYPE in events.columns:
         events = events.where(F.col(CHANGE_TYPE).isNull() | (F.col(CHANGE_TYPE) != "update_preimage"))

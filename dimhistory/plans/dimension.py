@@ -12,6 +12,7 @@ versions; each fact gets the valid version with the latest start.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -242,7 +243,7 @@ def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key:
     pass, otherwise its answers are joined back by fact.
 
     For each name in ``days`` the result has ``<name>`` = struct(surrogate_id,
-    dept) of the valid version with the latest start (then largest surrogate
+    dept, valid_from) of the valid version with the latest start (then largest surrogate
     id), or NULL if none.
     """
     named = F.array(*[F.struct(F.lit(n).alias("name"), c.cast("date").alias("day")) for n, c in days.items()])
@@ -251,7 +252,7 @@ def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key:
     spans = _versions_valid_somewhere(dim)
     still_valid = F.col("__c").isNotNull() & (F.col("__c.valid_to").isNull()
                                               | (F.col("__day") < F.col("__c.valid_to")))
-    pick = F.struct(F.col("__c.surrogate_id").alias("surrogate_id"), F.col("__c.dept").alias("dept"))
+    pick = F.struct(*[F.col(f"__c.{c}").alias(c) for c in ("surrogate_id", "dept", "valid_from")])
     answered = _carry_versions(queries, spans).withColumn("__pick", F.when(still_valid, pick)).drop("__c")
     overlapping = _overlapping_employees(spans)
     # One small job over the dimension: a well-formed one has no overlaps and
@@ -268,7 +269,7 @@ def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key:
                      .join(their_spans.withColumnRenamed(KEY, "__vid"),
                            (F.col(KEY) == F.col("__vid")) & valid_on(F.col("__day")))
                      .groupBy(*match)
-                     .agg(F.max_by(F.struct("surrogate_id", "dept"), F.struct("valid_from", "surrogate_id"))
+                     .agg(F.max_by(F.struct("surrogate_id", "dept", "valid_from"), F.struct("valid_from", "surrogate_id"))
                           .alias("__again")))
         resolved = (answered.join(rematched, match, "left")
                     .withColumn("__pick", F.coalesce("__pick", "__again")))
@@ -280,12 +281,20 @@ def _lookup(facts: DataFrame, dim: DataFrame, days: dict[str, Column], fact_key:
     return resolved.groupBy(fact_key).agg(*[F.first(c).alias(c) for c in keep if c != fact_key], *picks)
 
 
-def timesheet_versions(sheets: DataFrame, dim: DataFrame) -> DataFrame:
+def attach_versions(sheets: DataFrame, dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each timesheet entry with surrogate_id, dept and start of the employee's version valid on its day.
+
+    ``keep`` names further columns of the entries to return.
+    """
     looked = _lookup(sheets, dim, {"at_work": F.col("work_date")}, "entry_id",
-                     ["entry_id", KEY, "work_date", "hours"])
-    return looked.select("entry_id", KEY, "work_date", "hours",
+                     ["entry_id", KEY, "work_date", "hours", *keep])
+    return looked.select("entry_id", KEY, "work_date", "hours", *keep,
                          F.col("at_work.surrogate_id").alias("surrogate_id"),
-                         F.col("at_work.dept").alias("dept"))
+                         F.col("at_work.dept").alias("dept"), F.col("at_work.valid_from").alias("version_from"))
+
+
+def timesheet_versions(sheets: DataFrame, dim: DataFrame) -> DataFrame:
+    return attach_versions(sheets, dim).drop("version_from")
 
 
 def hours_by_dept(sheets: DataFrame, dim: DataFrame) -> DataFrame:

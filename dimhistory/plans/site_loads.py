@@ -14,6 +14,7 @@ from dimhistory.config import job_root
 from dimhistory.functions.keys import max_key
 from dimhistory.operators import scd2
 from dimhistory.plans import batches
+from dimhistory.plans.dimension import attach_versions
 from dimhistory.plans.employees import DIM_COLUMNS
 from dimhistory.sources.partitions import PartitionedTable
 from dimhistory.sources.tables import AppendLog, VersionedTable, read_table
@@ -84,6 +85,23 @@ def load_backdated(spark: SparkSession, dim: DataFrame, loads: DataFrame, root:
     return table
 
 
+def rekey_timesheets(spark: SparkSession, sheets: DataFrame, dim: DataFrame, loads: DataFrame, root: str) -> VersionedTable:
+    """Attach timesheets to employee versions, then again where backdated loads may have changed these.
+
+    The stored facts stay readable until their new version is complete. Entries of
+    employees in no load keep their version and aren't looked up again.
+    """
+    facts = VersionedTable(spark, f"{root}/facts")
+    if not facts.exists():
+        facts.write(attach_versions(sheets, dim).withColumn("old_surrogate_id", F.col("surrogate_id")), "attached")
+    if "rekeyed" not in facts.labels():
+        changed = load_backdated(spark, dim, loads, root).read()
+        stored, loaded = facts.read(), loads.select("id").distinct()
+        again = attach_versions(stored.join(loaded, "id", "left_semi"), changed.join(loaded, "id", "left_semi"), ["old_surrogate_id"])
+        facts.write(stored.join(loaded, "id", "left_anti").unionByName(again), "rekeyed")
+    return facts
+
+
 # Queries over a data folder.
 
 def dim_scd2_bucketed_rewrite(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -99,3 +117,12 @@ def dim_backdated_load(spark: SparkSession, data_dir: str, run_id: str | None =
     return load_backdated(spark, read_table(spark, data_dir, "dim_employee"),
                           site_rows(read_table(spark, data_dir, "emp_site_loads")),
                           job_root(spark, "dim_backdated_load", run_id)).read()
+
+
+def timesheet_fact_rekey(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Every timesheet entry with its employee version before and after the backdated site loads."""
+    facts = rekey_timesheets(spark, read_table(spark, data_dir, "emp_timesheets"), read_table(spark, data_dir, "dim_employee"),
+                             site_rows(read_table(spark, data_dir, "emp_site_loads")),
+                             job_root(spark, "timesheet_fact_rekey", run_id)).read()
+    return facts.select("entry_id", "id", "work_date", "hours", "old_surrogate_id", "surrogate_id", "version_from", "dept",
+                        (~F.col("old_surrogate_id").eqNullSafe(F.col("surrogate_id"))).alias("moved"))

@@ -22,6 +22,7 @@ from dimhistory.sources.tables import AppendLog, VersionedTable, path_exists, pu
 from dimhistory.streaming.apply import (append_stream, read_table_stream, run_to_end,
                                         stream_apply_changes, streaming_view)
 from dimhistory.streaming.deliveries import DeliveryRecorder
+from dimhistory.streaming.state import StateKeeper
 
 SURROGATE_TABLE = "employee_dim_surrogate_table"
 
@@ -53,6 +54,15 @@ def deliveries_recorded(spark: SparkSession, data_dir: str, root: str,
     return recorder.history()
 
 
+def user_state_kept(spark: SparkSession, data_dir: str, root: str, table: str = "user_cdc", payload: list[str] = users.PAYLOAD,
+                    delivery: str | None = None, max_files_per_trigger: int | None = None) -> StateKeeper:
+    """Latest state of each user from a stream of events; with ``delivery``, also the feed of its changes."""
+    keeper = StateKeeper(spark, root, users.KEY, users.SEQUENCE, payload, users.TIE_BREAKER, users.is_delete(), delivery)
+    run_to_end(read_table_stream(spark, data_dir, table, max_files_per_trigger).writeStream.foreachBatch(keeper)
+               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return keeper
+
+
 def with_second_key(target: DataFrame) -> DataFrame:
     """The feed-built dimension plus ``surrogate_id2`` from id and version start."""
     return target.withColumn("surrogate_id2", version_key("id", "__START_AT"))
@@ -148,7 +158,13 @@ def employee_table_history_stream(spark, data_dir, run_id=None):
 
 
 def user_state_stream_scd1(spark, data_dir, run_id=None):
-    return user_changes_applied(spark, data_dir, job_root(spark, "user_state_stream_scd1", run_id), 1)
+    return user_state_kept(spark, data_dir, job_root(spark, "user_state_stream_scd1", run_id)).state()
+
+
+def user_state_feed_stream(spark, data_dir, run_id=None):
+    """What each delivery changed in the latest state of the users."""
+    return user_state_kept(spark, data_dir, job_root(spark, "user_state_feed_stream", run_id), "user_deliveries",
+                           users.DELIVERY_PAYLOAD, users.DELIVERY).feed()
 
 
 def employee_feed_dim_stream(spark, data_dir, run_id=None):

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimhistory.config import job_root, pin
 from dimhistory.functions.dates import utc_date
 from dimhistory.operators import changes
 from dimhistory.operators.dominance import count_overtaking
-from dimhistory.sources.tables import read_table
+from dimhistory.sources.tables import VersionedTable, read_table
 
 KEY = "userId"
 SEQUENCE = "sequenceNum"
@@ -68,14 +69,19 @@ def state_at_sequence(events: DataFrame, at: int) -> DataFrame:
     return versions.where(valid).select(KEY, *PAYLOAD, changes.START_AT)
 
 
-def deleted(events: DataFrame) -> DataFrame:
-    """Users whose last event is a delete, with the start of their last version."""
+def last_deletes(events: DataFrame) -> DataFrame:
+    """Users whose last event is a delete, and its sequence."""
     valid = changes.valid_events(events.select(*CDC_COLUMNS), KEY, SEQUENCE)
     last = (valid.groupBy(KEY)
             .agg(F.max_by(F.struct(SEQUENCE, TIE_BREAKER, is_delete().alias("d")),
                           F.struct(SEQUENCE, TIE_BREAKER)).alias("last")))
-    gone = last.where(F.coalesce(F.col("last.d"), F.lit(False))).select(
+    return last.where(F.coalesce(F.col("last.d"), F.lit(False))).select(
         KEY, F.col(f"last.{SEQUENCE}").alias("deleted_at"))
+
+
+def deleted(events: DataFrame) -> DataFrame:
+    """Users whose last event is a delete, with the start of their last version."""
+    gone = last_deletes(events)
     starts = history(events).groupBy(KEY).agg(F.max(changes.START_AT).alias("last_start"))
     return gone.join(starts, KEY, "left").select(KEY, "deleted_at", "last_start")
 
@@ -103,6 +109,32 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     return count_overtaking(valid, [KEY], "ingested_at", SEQUENCE, "event_id", sample_from=raw)
 
 
+def erase(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` without the personal data of the users in ``gone``; no row and no other column changes."""
+    marked = rows.join(gone.select(KEY, F.lit(True).alias("__gone")), KEY, "left")
+    return marked.select(*[F.when(F.col("__gone").isNull(), F.col(c)).alias(c) if c in PAYLOAD else F.col(c)
+                           for c in rows.columns])
+
+
+def erase_deleted_users(spark: SparkSession, events: DataFrame, root: str) -> dict[str, VersionedTable]:
+    """Erase deleted users from the stored events, their history and the events set aside.
+
+    A table keeps its old version until the new one is complete, and a run that
+    was stopped goes on with the tables not yet cleaned. Old versions still hold
+    the data: delete their folders once no reader needs them.
+    """
+    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in ("events", "history", "quarantine")}
+    stored = {"events": lambda: events, "history": lambda: history(events), "quarantine": lambda: quarantine(events)}
+    for name, table in tables.items():
+        if not table.exists():
+            table.write(stored[name](), "stored")
+    gone = pin(last_deletes(tables["events"].read()).select(KEY))
+    for table in tables.values():
+        if "erased" not in table.labels():
+            table.write(erase(table.read(), gone), "erased")
+    return tables
+
+
 def daily_volume(events: DataFrame) -> DataFrame:
     """Events and distinct users per arrival day (UTC) and operation code."""
     day = utc_date("ingested_at")
@@ -167,6 +199,12 @@ def deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return deleted(user_events(spark, data_dir))
 
 
+def user_erasure(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """All delivered events, without the personal data of deleted users."""
+    events = user_events(spark, data_dir).select(*CDC_COLUMNS)
+    return erase_deleted_users(spark, events, job_root(spark, "user_erasure", run_id))["events"].read()
+
+
 def cdc_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_volume(user_events(spark, data_dir))
 
@@ -211,6 +249,13 @@ SELECT l.userId, l.sequenceNum AS deleted_at,
 FROM last l WHERE r = 1 AND is_delete
 """
 
+USER_ERASURE_SQL = f"""
+WITH gone AS (SELECT userId FROM ({DELETED_USERS_SQL}))
+SELECT event_id, userId, sequenceNum, operation,
+       {", ".join(f"CASE WHEN gone THEN NULL ELSE {c} END AS {c}" for c in PAYLOAD)}, ingested_at
+FROM (SELECT *, coalesce(userId IN (SELECT userId FROM gone), false) AS gone FROM user_cdc)
+"""
+
 USER_CDC_QUARANTINE_SQL = """
 SELECT DISTINCT *, CASE WHEN userId IS NULL THEN 'null_key' ELSE 'null_sequence' END AS reason
 FROM user_cdc WHERE userId IS NULL OR sequenceNum IS NULL

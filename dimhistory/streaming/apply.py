@@ -99,7 +99,7 @@ class ChangeApplier:
     of the key, so a micro-batch reads and rewrites only those its keys fall in.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: Sequence[str],
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: Sequence[str | Column],
                  apply_kwargs: Mapping[str, object], prepare: Callable[[DataFrame], DataFrame] | None,
                  derived: Mapping[str, Callable[[DataFrame], DataFrame]], parts: int = 64):
         self.spark = spark
@@ -134,7 +134,7 @@ class ChangeApplier:
 
 
 def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str],
-                         sequence_by: str | Sequence[str], *,
+                         sequence_by: str | Column | Sequence[str | Column], *,
                          payload: Sequence[str] | None = None,
                          apply_as_deletes: Column | str | None = None,
                          except_columns: Sequence[str] = (),
@@ -155,7 +155,7 @@ def stream_apply_changes(source: DataFrame, root: str, keys: str | Sequence[str]
     result.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    seq = [sequence_by] if isinstance(sequence_by, str) else list(sequence_by)
+    seq = [sequence_by] if isinstance(sequence_by, (str, Column)) else list(sequence_by)
     applier = ChangeApplier(
         source.sparkSession, root, keys, seq,
         {"payload": payload, "apply_as_deletes": apply_as_deletes, "except_columns": except_columns,

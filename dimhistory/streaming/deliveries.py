@@ -12,7 +12,7 @@ deliveries.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,18 @@ RECORDED, REPLACED = "recorded_in", "replaced_in"
 _STEPS = 1_000_000  # more than the deliveries of one micro-batch
 
 
+def open_steps(batch: DataFrame, delivery: str, batch_id: int, done: int | None) -> Iterator[tuple[int, int]]:
+    """(delivery, step) of each delivery in a micro-batch after step ``done``, by rising delivery.
+
+    A stream that starts with an empty batch gets delivery 0, so that its tables exist.
+    """
+    numbers = sorted(r[0] for r in batch.select(delivery).distinct().collect())
+    for at, number in enumerate(numbers or ([0] if done is None else [])):
+        step = batch_id * _STEPS + at
+        if done is None or step > done:
+            yield number, step
+
+
 class DeliveryRecorder:
     """The ``foreachBatch`` function that applies a stream's deliveries one after another.
 
@@ -42,12 +54,8 @@ class DeliveryRecorder:
         self.table = PartitionedTable(spark, f"{root}/known", PART, key)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.table.resume()
-        numbers = sorted(r[0] for r in batch.select(self.delivery).distinct().collect())
-        for at, number in enumerate(numbers):
-            step = batch_id * _STEPS + at
-            if done is None or step > done:
-                self._record(batch.where(F.col(self.delivery) == number), number, step)
+        for number, step in open_steps(batch, self.delivery, batch_id, self.table.resume()):
+            self._record(batch.where(F.col(self.delivery) == number), number, step)
 
     def _record(self, rows: DataFrame, number: int, step: int) -> None:
         keys = [self.key]

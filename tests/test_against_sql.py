@@ -72,6 +72,7 @@ CASES = [
     (streams.user_cdc_raw_ingest, users.USER_CDC_RAW_SQL),
     (streams.user_history_stream_scd2, users.USER_HISTORY_SQL),
     (streams.user_state_stream_scd1, users.USER_STATE_SQL),
+    (users.user_erasure, users.USER_ERASURE_SQL),
     (activity.activity_history, activity.ACTIVITY_HISTORY_SQL),
     (activity.activity_history_with_deletes, activity.ACTIVITY_HISTORY_WITH_DELETES_SQL),
     (activity.activity_current_state, activity.ACTIVITY_CURRENT_STATE_SQL),
