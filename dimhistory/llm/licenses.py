@@ -49,15 +49,23 @@ HEADERS = (
     ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", _FREE.format("library", ":", "Lesser General Public License", ",", "3")),
     ("AGPL-3.0", _FREE.format("program", ":", "Affero General Public License", ",", "3")),
-    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE"),
     *((f"CC-{code}-4.0", f"{start} {name} 4.0 International {end}")
       for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
       for start, end in (("Creative Commons", "Public License"), ("This work is licensed under a Creative Commons", "License."))),
 )
+#: The family, where a text names no version; a version found anywhere else in the file comes first.
+FAMILIES = tuple((name, wording.format(full)) for name, full in (
+    ("GPL", "GNU General Public License"), ("LGPL", "GNU Lesser General Public License"), ("AGPL", "GNU Affero General Public License"))
+    for wording in ("{}", "Distributed under the {}.", "Released under the terms of the {}."))
+VERSIONS = tuple((f"{name}-{version}.0", f"Released under the {full} v{version}") for name, full, version in (
+    ("GPL", "GNU General Public License", 2), ("GPL", "GNU General Public License", 3),
+    ("LGPL", "GNU Lesser General Public License", 3), ("AGPL", "GNU Affero General Public License", 3)))
 CUE = r"(?i)licen[cs]e|copyright|SPDX|public domain"
-LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|notice)([-._].*)?$"
+#: Paths of files that license their directory: LICENSE, MIT-LICENSE, COPYING.txt, or any file in a folder LICENSES; no source code.
+LICENSE_FILE = (r"(?i)(?:^|/)(?:licenses/[^/]+|(?:[a-z0-9.]+[-_])*(?:(?:un)?licen[cs]e|copying|notice)(?:[-._][^/]*)?)$"
+                r"(?<!\.(?:py|js|ts|c|h|cc|cpp|java|go|rs|rb|php|cs|sh|kt|swift|scala|sql|css|json|xml|yml|yaml|toml))")
 SPDX = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+(?: (?:OR|AND|WITH) [A-Za-z0-9.+-]+)*)"
 TERM = r"[a-z0-9]+(?:[-.][a-z0-9]+)*"
 SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
@@ -75,10 +83,10 @@ def known_licenses() -> list[tuple[str, str]]:
     """Licence and wording of every notice, standard header and full text."""
     texts = sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8"))
                    for f in resources("dimhistory.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
-    return [*NOTICES.items(), *HEADERS, *((name, re.sub(HOLDER, "", text)) for name, text in texts)]
+    return [*NOTICES.items(), *HEADERS, *FAMILIES, *VERSIONS, *((name, re.sub(HOLDER, "", text)) for name, text in texts)]
 
 
-def _passages(name: Column, text: Column) -> Column:
+def _passages(path: Column, text: Column) -> Column:
     """Texts to compare: single lines and sentences, sentences that run over lines, and the whole licence file or header."""
     def plain(part: Column) -> Column:
         return F.regexp_replace(F.regexp_replace(part, rf"(?m)^{COMMENT}[ \t]*", ""), HOLDER, "")
@@ -87,7 +95,7 @@ def _passages(name: Column, text: Column) -> Column:
     code = F.array_position(F.transform(lines, lambda line: ~line.rlike(rf"^(?:{COMMENT}|\s*$)")), True)
     comment = (F.when(text.rlike(r"^\s*/\*"), F.regexp_extract(text, r"^\s*(/\*[\s\S]*?\*/)", 1))
                .otherwise(F.array_join(F.when(code > 0, F.slice(lines, F.lit(1), F.greatest(code - 1, F.lit(0)).cast("int"))).otherwise(lines), "\n")))
-    whole = plain(F.when(name.rlike(LICENSE_FILE), text).otherwise(comment))
+    whole = plain(F.when(path.rlike(LICENSE_FILE), text).otherwise(comment))
     unwrapped = F.regexp_replace(plain(text), r"(?<!\n)\r?\n(?!\s*\n)[ \t]*", " ")
     return F.array_distinct(F.concat(F.split(text, rf"\n|{SENTENCE_END}"), F.split(unwrapped, rf"\n|{SENTENCE_END}"), F.array(whole)))
 
@@ -96,7 +104,7 @@ def match_notices(files: DataFrame, notices: Sequence[tuple[str, str]], least: f
     """path, license and similarity of the best notice in each text that has one."""
     texts = files.where(F.col("path").isNotNull() & F.col("text").rlike(CUE)).select("path", "text")
     passages = texts.select("path", F.posexplode(F.filter(
-        _passages(F.element_at(F.split("path", "/"), -1), F.col("text")), lambda s: s.rlike(CUE))).alias("at", "passage"))
+        _passages(F.col("path"), F.col("text")), lambda s: s.rlike(CUE))).alias("at", "passage"))
     terms = pin(passages.select("path", "at", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(f"({TERM})"))).alias("term"))
                 .groupBy("path", "at", "term").agg(F.count(F.lit(1)).alias("tf")))
     counts = [_terms(text) for _, text in notices]
@@ -129,8 +137,9 @@ def match_notices(files: DataFrame, notices: Sequence[tuple[str, str]], least: f
         .where(F.col("best.similarity") >= least))
     tag = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-only\b|-or-later\b|\+", "")
     tagged = texts.select("path", F.struct(F.lit(1.0).alias("similarity"), tag.alias("license")).alias("best")).where("best.license != ''")
+    versioned = ~F.col("best.license").isin([name for name, _ in FAMILIES])
     return (best.withColumn("tagged", F.lit(False)).union(tagged.withColumn("tagged", F.lit(True)))
-            .groupBy("path").agg(F.max(F.struct("tagged", "best")).alias("top"))
+            .groupBy("path").agg(F.max(F.struct("tagged", versioned.alias("versioned"), "best")).alias("top"))
             .select("path", "top.best.license", "top.best.similarity"))
 
 
@@ -145,8 +154,8 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
     """
     found = pin(match_notices(files, list(notices.items()) if notices else known_licenses(), least))
     paths = files.select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("directory"))
-    name = F.element_at(F.split("path", "/"), -1)
-    grants = (found.where(name.rlike(LICENSE_FILE)).withColumn("ancestor", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+    folder = F.regexp_replace(F.regexp_extract("path", r"^(.*)/[^/]*$", 1), r"(?i)(^|/)licenses$", "")
+    grants = (found.where(F.col("path").rlike(LICENSE_FILE)).withColumn("ancestor", folder)
               .groupBy("ancestor").agg(F.max(F.struct("similarity", "license")).alias("grant")))
     # Directories, not files, look for their ancestors, so a directory with very many files looks once.
     parts = F.split("directory", "/")

@@ -9,8 +9,13 @@ brute-force spans. Only values that resist guessing are reported.
 
 from __future__ import annotations
 
+import json
 import math
+import os
 import re
+from bisect import bisect_right
+from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +31,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(
     r"""(?ia)(?:pass(?:phrase|code|word|wd)?|pwd|secret|token|credentials?|auth|login|(?:api|access|private|secret)[ _-]?key)"""
     r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:"([^\s"]{6,}+)"|'([^\s']{6,}+)'|["']?([^\s"'<>,;]{6,}))""")
+#: Further values: quoted phrases of several words, credentials of web requests, and passwords in the address of a server.
+PHRASE = re.compile(r"""(?ia)(?:pass(?:phrase|code|word|wd)?|pwd|secret)["']?[ \t]*(?:=>|:=|[:=])[ \t]*"""
+                    r"""(?:"([^\s"]++ [^"\r\n]*+)"|'([^\s']++ [^'\r\n]*+)')""")
+REQUEST = re.compile(r"""(?ia)authorization["']?[ \t]*[:=][ \t]*["']?(?:bearer|basic|token)[ \t]+([^\s"'<>,;]{6,})""")
+ADDRESS = re.compile(r"""://[^\s/:@"'<>]*+:([^\s/@"'<>]{6,})@""")
 MIN_GUESSES = 8.0  # log10 of the guesses that a reported value resists
 
 #: Words common in passwords, most frequent first; the rank is the number of guesses.
@@ -35,8 +45,6 @@ autumn secret token example changeme default test user root guest hello love mon
 purple silver golden diamond tiger eagle falcon phoenix computer internet server database oracle access private
 public system service account office company London Paris Berlin January February March April May June July August
 September October November December Monday Tuesday Wednesday Thursday Friday Saturday Sunday""".lower().split()
-_RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
 _LEET = str.maketrans("@4301!5$7", "aaeoiisst")
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _WALKS = {a + b for row in KEY_ROWS for x in (row, row[::-1]) for a, b in zip(x, x[1:])}
@@ -48,11 +56,30 @@ def _alphabet(c: str) -> int:
     return 10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 1000
 
 
-def guess_cost(value: str) -> float:
+@lru_cache(maxsize=2)
+def word_ranks(vocabulary: str | None = None) -> tuple[dict[str, int], int]:
+    """Guesses needed for each known word, and the length of the longest.
+
+    ``vocabulary`` names a tokenizer file whose entries end whole words with
+    ``</w>``, frequent ones first; its words follow the common ones.
+    """
+    ranks = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
+    if vocabulary:
+        with open(vocabulary, encoding="utf-8") as file:
+            entries = json.load(file)["model"]["vocab"]
+        for entry in sorted(entries, key=entries.get):
+            word = entry.removesuffix("</w>")
+            if word != entry and len(word) > 2 and word.isalpha():
+                ranks.setdefault(word, len(ranks) + 1)
+    return ranks, max(map(len, ranks))
+
+
+def guess_cost(value: str, vocabulary: str | None = None) -> float:
     """log10 of the fewest guesses that find ``value``, over all ways to cut it into guessable spans.
 
-    The work grows in proportion to the length of the value.
+    ``vocabulary`` adds words (see ``word_ranks``). The work grows in proportion to the length of the value.
     """
+    ranks, longest = word_ranks(vocabulary)
     low = value.lower()
     plain = low.translate(_LEET)
     n = len(value)
@@ -65,8 +92,8 @@ def guess_cost(value: str) -> float:
     for i in range(n):
         # One more character of a brute-force span.
         reach(i + 1, best[i] + math.log10(_alphabet(value[i])))
-        for j in range(i + 3, min(n, i + _LONGEST) + 1):
-            rank = _RANK.get(low[i:j]) or 4 * _RANK.get(plain[i:j], 0)
+        for j in range(i + 3, min(n, i + longest) + 1):
+            rank = ranks.get(low[i:j]) or 4 * ranks.get(plain[i:j], 0)
             if rank:
                 reach(j, best[i] + math.log10(rank * (1 if value[i:j] == low[i:j] else 4) + 1))
         if value[i].isdigit() and (m := _DATE.match(value, i)):
@@ -82,34 +109,40 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_spans(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, str, float]]:
+def find_spans(text: str | None, min_guesses: float = MIN_GUESSES, vocabulary: str | None = None) -> list[tuple[int, int, str, float]]:
     """(start, end, kind, guess cost) of every finding, by start and then kind; offsets count code points."""
     text = text or ""
-    found = [(m.start(), m.end(), "access", guess_cost(m[0])) for m in ACCESS.finditer(text)]
-    found += [(m.start(), m.end(), "hex", guess_cost(m[0])) for m in HEX.finditer(text)]
+    found = [(m.start(), m.end(), "access", guess_cost(m[0], vocabulary)) for m in ACCESS.finditer(text)]
+    found += [(m.start(), m.end(), "hex", guess_cost(m[0], vocabulary)) for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
-        found += [(m.start(), m.end(), "assign", guess_cost(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        known = sorted((s, e) for s, e, _, _ in found)
-        for m in CONTEXT.finditer(text):
-            start, end = m.span(m.lastindex)
-            # A fixed pattern may end within the value; the rest of it is as secret.
-            if any(s <= start and end <= e for s, e in known):
-                continue
-            cost = guess_cost(m[m.lastindex])
-            if cost >= min_guesses:
-                found.append((start, end, "guess", cost))
+        found += [(m.start(), m.end(), "assign", guess_cost(m[2], vocabulary)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        for pattern in (PHRASE, CONTEXT, REQUEST, ADDRESS):
+            known = sorted((s, e) for s, e, _, _ in found)
+            reach = list(accumulate((e for _, e in known), max))
+            for m in pattern.finditer(text):
+                start, end = m.span(m.lastindex)
+                # A span found before may end within the value; the rest of it is as secret.
+                before = bisect_right(known, (start, math.inf))
+                if before and reach[before - 1] >= end:
+                    continue
+                cost = guess_cost(m[m.lastindex], vocabulary)
+                if cost >= min_guesses:
+                    found.append((start, end, "guess", cost))
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2]), f[1]))
 
 
-def find_secrets(docs: DataFrame, keep: list[str] | None = None, min_guesses: float = MIN_GUESSES) -> DataFrame:
+def find_secrets(docs: DataFrame, keep: list[str] | None = None, min_guesses: float = MIN_GUESSES,
+                 vocabulary: str | None = None) -> DataFrame:
     """Add ``secrets``: kind, start, end (code points, end exclusive) and log10_guesses of every finding.
 
     Whole texts are searched; NULL and empty texts have no findings. Kinds may
-    overlap. A column already called secrets is replaced.
+    overlap. Repeated rows are searched alike, an empty table gives an empty one,
+    and a column already called secrets is replaced. ``vocabulary`` is the path of
+    a word list that every worker can read (see ``word_ranks``).
     """
     def prepare():
         def work(texts):
-            return ([[{"kind": k, "start": s, "end": e, "log10_guesses": c} for s, e, k, c in find_spans(t, min_guesses)]
+            return ([[{"kind": k, "start": s, "end": e, "log10_guesses": c} for s, e, k, c in find_spans(t, min_guesses, vocabulary)]
                      for t in texts],)
         return work
 
@@ -117,11 +150,11 @@ def find_secrets(docs: DataFrame, keep: list[str] | None = None, min_guesses: fl
                      prepare, keep=keep)
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+def redact_secrets(docs: DataFrame, mark: str = "[secret]", vocabulary: str | None = None) -> DataFrame:
     """Replace every finding in ``text`` by ``mark``; overlapping findings become one mark. NULL stays NULL."""
     def redact(text):
         out, at = [], 0
-        for start, end, *_ in find_spans(text):
+        for start, end, *_ in find_spans(text, vocabulary=vocabulary):
             if start >= at:
                 out += [text[at:start], mark]
             at = max(at, end)
@@ -134,7 +167,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind and all spans as text, with a digest of the fixed patterns' spans."""
-    found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"), keep=["doc_id"])
+    found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"), keep=["doc_id"],
+                         vocabulary=f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
     def count(kind):
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

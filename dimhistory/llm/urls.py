@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,15 @@ SITE_RULES = (
     ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
     ("com/fr/", "allow"), ("com/de/", "block"),
 )
+#: Parts of host names, subdomains, file endings and path segments of pages without text worth reading.
+BAD_HOSTS = "spam casino cheap- pills porn viagra tracker escort betting jackpot payday-loan replica-watch xxx-".split()
+BAD_SUBDOMAINS = "ads adserver tracking doubleclick clicks banners".split()
+BAD_ENDINGS = "exe zip apk msi dmg iso rar 7z gz torrent".split()
+BAD_SEGMENTS = "login signin signup logout register cart checkout wp-admin wp-login.php cgi-bin unsubscribe".split()
 #: Blocked where no site rule fits. ``*`` stays within the host or a path segment, ``**`` crosses slashes.
 BLOCKED = (
-    "*spam*/**", "*casino*/**", "*cheap-*/**", "*pills*/**", "*porn*/**", "*viagra*/**", "ads.*/**", "*.ads.*/**",
-    "*tracker*/**", "**.exe", "**.zip", "**.apk", "**/login", "**/login/**", "**/cart/**", "**/wp-admin/**",
+    *(f"*{part}*/**" for part in BAD_HOSTS), *(rule for name in BAD_SUBDOMAINS for rule in (f"{name}.*/**", f"*.{name}.*/**")),
+    *(f"**.{ending}" for ending in BAD_ENDINGS), *(rule for part in BAD_SEGMENTS for rule in (f"**/{part}", f"**/{part}/**")),
 )
 
 
@@ -90,13 +96,28 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def canonical(host: str, path: str) -> str:
+    """One spelling for all URLs of a page: no user, port or final dot in the host, a decoded lower-case path without dot segments."""
+    host = re.sub(r":\d*$", "", host.rpartition("@")[2]).rstrip(".")
+    path = unquote(path).lower() if "%" in path else path.lower()
+    if "//" in path or "/." in path:
+        kept = []
+        for part in path.split("/"):
+            if part == "..":
+                del kept[-1:]
+            elif part not in ("", "."):
+                kept.append(part)
+        path = "/".join(["", *kept, *([""] if kept and path.endswith(("/", "/.", "/..")) else [])])
+    return host + (path or "/")
+
+
 def judge_urls(pages: DataFrame, site_rules: Sequence[tuple[str, str]] = SITE_RULES,
                blocked: Sequence[str] = BLOCKED) -> DataFrame:
     """host, path, rule and verdict ("allow" or "block") for each row of ``pages`` (page_id, url).
 
     ``rule`` is the longest site rule that fits, or NULL; then the wildcard
     rules decide, and a URL without a host is blocked. Site rules read the path
-    as it stands; wildcard rules read an empty path as "/", the same page.
+    as it stands; wildcard rules read the canonical URL (see ``canonical``).
     Repeated rows are judged alike; other columns are ignored.
     """
     site_rules, blocked = tuple(site_rules), tuple(blocked)
@@ -110,7 +131,7 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[tuple[str, str]] = SITE_RU
                 batch = whole.slice(first, 2000)
                 hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
                 fits = site_automaton.match([(h + p).encode() for h, p in zip(hosts, paths, strict=True)])
-                bad = blocked_automaton.match([(h + (p or "/")).encode() for h, p in zip(hosts, paths, strict=True)]).any(axis=1)
+                bad = blocked_automaton.match([canonical(h, p).encode() for h, p in zip(hosts, paths, strict=True)]).any(axis=1)
                 rule = np.full(batch.num_rows, -1)
                 for i in longest:
                     rule[fits[:, 2 * i] | fits[:, 2 * i + 1]] = i

@@ -50,3 +50,15 @@ def test_whole_licence_files_and_headers(spark):
         want[path] = license
     got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == want
+
+
+def test_short_mentions_and_names_of_licence_files(spark):
+    mit = "Released under the MIT License."
+    files = {
+        "1.txt": ("GPL", "GNU General Public License"), "2.txt": ("GPL", "Distributed under the GNU General Public License."),
+        "3.txt": ("GPL-2.0", "released under the GNU General Public License v2"), "4.txt": ("AGPL", "GNU Affero General Public License"),
+        "a/license.py": ("MIT", mit), "a/x.txt": (None, "no notice"), "b/MIT-LICENSE": ("MIT", mit), "b/x.txt": ("MIT", "no notice"),
+        "c/LICENSES/MIT.txt": ("MIT", mit), "c/d/x.txt": ("MIT", "no notice"), "e/LICENSE-MIT": ("MIT", mit), "e/x.txt": ("MIT", ""),
+    }
+    rows = spark.createDataFrame([(p, t) for p, (_, t) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(rows).collect()} == {p: name for p, (name, _) in files.items()}

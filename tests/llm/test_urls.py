@@ -5,7 +5,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dimhistory.llm.urls import SITE_RULES, WildcardAutomaton, judge_urls
+from dimhistory.llm.urls import SITE_RULES, WildcardAutomaton, canonical, judge_urls
 
 
 def _regex(glob):
@@ -54,3 +54,13 @@ def test_home_pages_are_blocked_with_and_without_a_slash(spark):
     got = {r.page_id: (r.path, r.rule, r.verdict) for r in judge_urls(pages).collect()}
     assert got == {0: ("", None, "block"), 1: ("/", None, "block"), 2: ("", None, "block"), 3: ("", None, "block"),
                    4: ("", None, "allow"), 5: ("", None, "allow")}
+
+
+def test_other_spellings_of_a_page_are_the_same_page(spark):
+    assert canonical("u:p@a.net.:80", "/x//y/../%7Ez/.") == "a.net/x/~z/"
+    assert canonical("a.net", "") == canonical("a.net", "/..") == canonical("a.net", "/b/..") == "a.net/"
+    urls = ["http://x.net/a.EXE", "http://x.net/Login", "http://x.net/%6cogin", "http://x.net/b/../login", "http://ads.x.net:80",
+            "http://x.net/logins", "http://x.net/%ff%/news"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages).collect()}
+    assert [got[i] for i in range(len(urls))] == ["block"] * 5 + ["allow"] * 2
