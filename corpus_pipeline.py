@@ -22,6 +22,10 @@ from dimhistory.llm.secrets import redact_secrets
 from dimhistory.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 
 
+def _vocabulary() -> str:
+    return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+
+
 def _apart(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``judge`` on ``docs`` with neutral names for all columns but id and text, so that none can clash with its own."""
     names = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
@@ -48,14 +52,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` brought up to date."""
-    clean = redact_secrets(docs)
+    clean = redact_secrets(docs, vocabulary=_vocabulary())
     return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, with its id, language and source."""
     keep = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
-    return encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", keep)
+    return encode_texts(docs, _vocabulary(), keep)
 
 
 STAGES = [
