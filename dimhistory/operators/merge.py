@@ -27,10 +27,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.config import pin
+from dimhistory.operators.ranges import number_of, range_blocks, value_blocks
+
 _T = "__dh_in_target"
 _S = "__dh_in_source"
 _N = "__dh_source_rows"
 _ACTION = "__dh_action"
+_ID = "__dh_row"
+_BLOCK = "__dh_block"
 
 Expr = Column | str
 
@@ -69,6 +74,19 @@ class WhenNotMatchedBySourceDelete:
     condition: Expr | None = None
 
 
+@dataclass(frozen=True)
+class Within:
+    """Rows match where ``value`` lies from ``start`` to before ``end``; a NULL ``end`` is open.
+
+    ``value`` is a column of one side and the other two are of the other, as in
+    ``Within("target.day", "source.first_day", "source.end_day")``.
+    """
+
+    value: str
+    start: str
+    end: str
+
+
 MATCHED = (WhenMatchedUpdate, WhenMatchedDelete)
 NOT_MATCHED = (WhenNotMatchedInsert,)
 BY_SOURCE = (WhenNotMatchedBySourceUpdate, WhenNotMatchedBySourceDelete)
@@ -79,10 +97,14 @@ def _resolve(spark: SparkSession, side: DataFrame | str) -> DataFrame:
 
 
 def merge(target: DataFrame | str, source: DataFrame | str, on: Sequence[str] | Mapping[str, str],
-          clauses: Sequence[object], spark: SparkSession | None = None) -> DataFrame:
+          clauses: Sequence[object], spark: SparkSession | None = None, within: Within | None = None,
+          condition: Expr | None = None) -> DataFrame:
     """Return the target after applying MERGE ``clauses``; columns keep target order.
 
-    ``on`` names the key columns, or maps target columns to source columns. A
+    ``on`` names the key columns, or maps target columns to source columns.
+    ``within`` matches a value with a range, with or without keys, and
+    ``condition`` is any further condition on a pair of rows; one of ``on`` and
+    ``within`` is needed, as rows are never paired at random. A
     target row that several source rows match fails the job if a matched clause
     could change it; source keys without a target row may repeat, and each such
     row is inserted.
@@ -94,6 +116,8 @@ def merge(target: DataFrame | str, source: DataFrame | str, on: Sequence[str] |
     tgt, src = _resolve(spark, target), _resolve(spark, source)
     keys = dict(on) if isinstance(on, Mapping) else {k: k for k in on}
     has_matched = any(isinstance(c, MATCHED) for c in clauses)
+    if within is not None or condition is not None:
+        return _merge_pairs(tgt, src, keys, clauses, has_matched, within, _expr(condition))
 
     def key_equal(left: str, right: str) -> Column:
         return reduce(lambda a, b: a & b, [F.col(f"{left}.{t}") == F.col(f"{right}.{s}") for t, s in keys.items()])
@@ -119,6 +143,48 @@ def merge(target: DataFrame | str, source: DataFrame | str, on: Sequence[str] |
     return result
 
 
+def _with_blocks(sides: Mapping[str, DataFrame], within: Within) -> dict[str, DataFrame]:
+    """Both sides repeated for each block of their range or value, so that matching rows share one block."""
+    (one, value), (other, start), (also, end) = [c.split(".", 1) for c in (within.value, within.start, within.end)]
+    if other != also or {one, other} != set(sides):
+        raise ValueError("a range needs its value on one side and its start and end on the other")
+    (first, largest), (last, _), (number, needed) = (
+        number_of(sides[other], start), number_of(sides[other], end), number_of(sides[one], value))
+    if needed != largest:
+        raise TypeError(f"{within.value} and {within.start} differ in type")
+    ranges = sides[other].withColumn(_BLOCK, F.explode(range_blocks(first, last, largest)))
+    sizes = sorted(r[0] for r in ranges.select(f"{_BLOCK}.size").distinct().collect())  # 63 at most
+    values = sides[one].where(F.col(value).isNotNull()).withColumn(_BLOCK, F.explode(value_blocks(number, sizes or [0])))
+    return {other: ranges, one: values}
+
+
+def _merge_pairs(tgt: DataFrame, src: DataFrame, keys: Mapping[str, str], clauses: Sequence[object], has_matched: bool,
+                 within: Within | None, condition: Column | None) -> DataFrame:
+    """``merge`` where equal keys alone do not say which rows match: finds the pairs first, by row number."""
+    if not keys and within is None:
+        raise ValueError("a merge needs key columns or a range")
+    # Row numbers depend on the order of reading, so they are stored before they are used twice.
+    sides = {"target": pin(tgt.withColumns({_T: F.lit(True), _ID: F.monotonically_increasing_id()})),
+             "source": pin(src.withColumn(_ID, F.monotonically_increasing_id()))}
+    both = _with_blocks(sides, within) if within else sides
+    equal = [F.col(f"target.{t}") == F.col(f"source.{s}") for t, s in keys.items()]
+    equal += [F.col(f"target.{_BLOCK}") == F.col(f"source.{_BLOCK}")] if within else []
+    equal += [condition] if condition is not None else []
+    pairs = pin(both["target"].alias("target").join(both["source"].alias("source"), reduce(lambda a, b: a & b, equal))
+                .select(F.col(f"target.{_ID}").alias("t"), F.col(f"source.{_ID}").alias("s")))
+    several = (F.raise_error(F.lit("several source rows match one target row")).cast("bigint") if has_matched else F.min("s"))
+    single = pairs.groupBy("t").agg(F.when(F.count(F.lit(1)) == 1, F.min("s")).otherwise(several).alias("s")).alias("pair")
+    target, source = sides["target"].alias("target"), sides["source"].alias("source")
+    matched = (target.join(single, F.col(f"target.{_ID}") == F.col("pair.t"), "left")
+               .join(source, F.col("pair.s") == F.col(f"source.{_ID}"), "left").withColumn(_S, F.col("pair.s").isNotNull()))
+    result = _apply(matched, tgt, src, clauses)
+    if any(isinstance(c, NOT_MATCHED) for c in clauses):
+        new = (source.join(pairs.select("s").distinct().alias("pair"), F.col(f"source.{_ID}") == F.col("pair.s"), "left_anti")
+               .alias("source").join(sides["target"].limit(0).alias("target"), F.lit(False), "left").withColumn(_S, F.lit(True)))
+        result = result.union(_apply(new, tgt, src, clauses))
+    return result
+
+
 def _apply(joined: DataFrame, tgt: DataFrame, src: DataFrame, clauses: Sequence[object]) -> DataFrame:
     """Project joined target and source rows by the first clause that applies to each."""
     columns = tgt.columns
