@@ -16,7 +16,7 @@
    sequence puts them.
 
 Steps 3 and 4 are ordered scans per key (``operators.ordered``) that split
-heavy keys across tasks; step 2 is a map-side-combined aggregation.
+heavy keys across tasks; step 2 groups rows dealt by key and sequence.
 """
 
 from __future__ import annotations
@@ -94,6 +94,8 @@ def collapse_events(events: DataFrame, keys: Sequence[str], sequence: Sequence[s
     columns = events.columns
     row = F.struct(*[F.col(c) for c in columns], is_delete.alias(_DELETE))
     group = [*keys, *sequence]
+    # Rows are sorted to be grouped. After the shuffle a task sorts its share of them, before it a whole split of a file.
+    events = events.repartition(*group)
     if tie_breaker is not None:
         agg = events.groupBy(*group).agg(F.max_by(row, F.col(tie_breaker)).alias(_ROW))
     else:

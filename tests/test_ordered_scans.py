@@ -135,3 +135,11 @@ def test_every_large_key_is_split(spark, split_keys):
     chunks = {r.k: r.n for r in assign_chunks(rows, ["k"], "o").groupBy("k")
               .agg(F.count_distinct(CHUNK).alias("n")).collect()}
     assert len(chunks) == 1501 and min(chunks.values()) > 1 and chunks[-1] > 1000
+
+
+def test_events_are_sorted_after_their_shuffle_only(spark, tmp_path):
+    spark.createDataFrame([(1, 1, "a", 1)], "k long, s long, v string, t long").write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    for tie_breaker in ("t", None):
+        plan = apply_changes(events, "k", "s", payload=["v"], tie_breaker=tie_breaker)._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" not in plan[plan.rindex("Exchange "):]
