@@ -26,8 +26,14 @@ def _vocabulary() -> str:
     return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
 
+def _hand_over_few_rows(spark: SparkSession) -> None:
+    """Let the session send whole texts to Python in batches of a few MB; by default a batch has 10,000 rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def _apart(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``judge`` on ``docs`` with neutral names for all columns but id and text, so that none can clash with its own."""
+    _hand_over_few_rows(docs.sparkSession)
     names = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
     judged = judge(docs.withColumnsRenamed(names))
     return judged.select("doc_id", "text", *names.values()).withColumnsRenamed({n: c for c, n in names.items()}).select(*docs.columns)
@@ -52,12 +58,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` brought up to date."""
+    _hand_over_few_rows(spark)
     clean = redact_secrets(docs, vocabulary=_vocabulary())
     return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, with its id, language and source."""
+    _hand_over_few_rows(spark)
     keep = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
     return encode_texts(docs, _vocabulary(), keep)
 

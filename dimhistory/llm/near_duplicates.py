@@ -22,6 +22,8 @@ The join never compares all documents. It works in these steps:
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,17 @@ from pyspark.sql import functions as F
 
 from dimhistory.config import pin
 from dimhistory.llm.components import connected_components
-from dimhistory.llm.tables import short_lived_shuffles, stored
+from dimhistory.llm.tables import briefly_stored, short_lived_shuffles, small_batches, stored
 from dimhistory.llm.text import map_texts
 
 BITMAP_BITS = 2048
 BLOCK_ROWS = 1000
 HASH_BYTES = 5  # of each n-gram in a comparison of two documents
 FILTER_BITS = 1 << 25
+# Large shuffles are made in turns, each of which frees its files for the next.
+MOST_TURNS = 8
+TURN_TILES = 10_000_000
+TURN_PAIRS = 10_000
 _BUCKET_BITS = 8 * 4096  # bits of one row of Spark's bitmap aggregates
 
 
@@ -171,7 +177,17 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                      keep=["doc_id"], binary=True)
 
 
-def _shared_tiles(tiles: DataFrame) -> DataFrame:
+def _in_turns(rows: DataFrame, column: str, turns: int, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on all of ``rows``, one share of the hashes in ``column`` after the other; each result is pinned."""
+    share = F.pmod(F.xxhash64(column), F.lit(turns))
+    return functools.reduce(DataFrame.union, [pin(work(rows.where(share == i) if turns > 1 else rows)) for i in range(turns)])
+
+
+def _turns(rows: int, at_once: int) -> int:
+    return min(MOST_TURNS, 1 + rows // at_once)
+
+
+def _shared_tiles(tiles: DataFrame, total: int) -> DataFrame:
     """Tiles that hold several sets, as links (tile, src, dst) from each set to the tile's first one.
 
     Rows are dealt by ranges of (tile, node), so a tile with very many sets
@@ -199,8 +215,11 @@ def _shared_tiles(tiles: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in ends], pa.int64()), pa.array([c for _, c in ends], pa.int64()),
                                               pa.nulls(len(ends), pa.int64())], names=["tile", "src", "dst"])
 
-    dealt = tiles.repartitionByRange("tile", "node").sortWithinPartitions("tile", "node")
-    found = pin(dealt.mapInArrow(run, "tile bigint, src bigint, dst bigint"))
+    def link(share: DataFrame) -> DataFrame:
+        dealt = share.repartitionByRange("tile", "node").sortWithinPartitions("tile", "node")
+        return dealt.mapInArrow(run, "tile bigint, src bigint, dst bigint")
+
+    found = _in_turns(tiles, "tile", _turns(total, TURN_TILES), link)
     borders = found.where("dst is null")
     tops = borders.groupBy("tile").agg(F.min("src").alias("top"))
     return (found.where("dst is not null")
@@ -246,10 +265,14 @@ def _linked_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: in
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["src", "dst"]).filter(pa.array(same, pa.bool_()))
 
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    sets = pin(docs.where("doc_id is not null").select("text", slot.alias("slot")).mapInArrow(make, "content bigint, grams binary"))
-    return pin(pairs.join(sets.select(F.col("content").alias("src"), F.col("grams").alias("a")), "src")
-               .join(sets.select(F.col("content").alias("dst"), F.col("grams").alias("b")), "dst")
-               .select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint"))
+    made = docs.where("doc_id is not null").select("text", slot.alias("slot")).mapInArrow(make, "content bigint, grams binary")
+    with small_batches(docs.sparkSession), briefly_stored(made, "near_duplicates") as sets:
+        def link(share: DataFrame) -> DataFrame:
+            return (share.join(sets.select(F.col("content").alias("src"), F.col("grams").alias("a")), "src")
+                    .join(sets.select(F.col("content").alias("dst"), F.col("grams").alias("b")), "dst")
+                    .select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint"))
+
+        return _in_turns(pairs, "src", _turns(pairs.count(), TURN_PAIRS), link)
 
 
 def _possible_links(stars: DataFrame, components: DataFrame, bitmaps: DataFrame, percent: int,
@@ -321,9 +344,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def _owners(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Set size and content of every document, and the smallest doc_id of the group of each content."""
-    summary = stored(_summaries(docs, words, percent), "near_duplicates")
+    with ExitStack() as stack:
+        with small_batches(docs.sparkSession):
+            full = stack.enter_context(briefly_stored(_summaries(docs, words, percent), "near_duplicates"))  # mostly tiles
+        tiles = full.select(F.explode("tiles").alias("tile"), F.col("content").alias("node"))
+        total = full.agg(F.sum(F.when(F.col("tiles").isNotNull(), F.size("tiles")))).first()[0] or 0
+        stars = _shared_tiles(tiles, total)
+        summary = stored(full.drop("tiles"), "near_duplicates")
     texts = summary.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("node"))
-    stars = _shared_tiles(summary.select(F.explode("tiles").alias("tile"), F.col("content").alias("node")))
     # One or two shared tiles are mostly chance; those sets are left to the search of mixed tiles.
     nearest = (stars.groupBy("src", "dst").count().where("count > 2")
                .groupBy("src").agg(F.max(F.struct("count", "dst")).alias("most")).select("src", "most.dst"))

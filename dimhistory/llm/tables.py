@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.config import job_root
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -20,15 +21,36 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def briefly_stored(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` stored as ``stored`` does for the length of this block; the folder made for it is removed at the end."""
+    spark, path = df.sparkSession, job_root(df.sparkSession, job)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str, default: str) -> Iterator[None]:
+    before = spark.conf.get(name, default)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the shuffle files of queries made in this block go as soon as each query ends.
 
     For jobs that pin every result they read twice. Otherwise the files of all steps
     stay on the executors' disks until the driver happens to collect garbage.
     """
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP, before)
+    return _setting(spark, _CLEANUP, "true", "false")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python a thousand at a time in queries run in this block, for rows that hold whole texts or sets."""
+    return _setting(spark, _BATCH_ROWS, "1000", "10000")

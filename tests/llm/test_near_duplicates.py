@@ -1,10 +1,12 @@
 """The similarity join against a comparison of all pairs. All texts are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from dimhistory.config import PREFIX, ensure_checkpoint_dir
 from dimhistory.llm.near_duplicates import keep_one_per_group, near_duplicates, shingle_set, tile_keys
 
 SCHEMA = "doc_id bigint, text string, n bigint, tiles string"
@@ -65,6 +67,18 @@ def test_large_tiles_are_searched_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _groups(rows, 4, 85)
 
 
+def test_large_steps_go_in_turns_and_leave_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr("dimhistory.llm.near_duplicates.TURN_TILES", 500)
+    monkeypatch.setattr("dimhistory.llm.near_duplicates.TURN_PAIRS", 20)
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"), PREFIX, "near_duplicates")
+    before = set(folder.glob("*"))
+    rows = _corpus(7)
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _groups(rows, 4, 85)
+    left = set(folder.glob("*")) - before
+    assert [spark.read.parquet(str(path)).columns for path in left] == [["doc_id", "n", "content", "bits"]]
+
+
 def test_linked_sets_share_a_tile():
     r = random.Random(5)
     for _ in range(3000):
