@@ -88,11 +88,16 @@ class SkewConfig:
     it whole. Estimates come from a ``sample_fraction`` sample of the key
     and ordering columns; the results never depend on the sample, only the
     balance does. Every such key is split, into as many ranges as it needs.
+
+    A scan keeps the rows of its task in memory, and the largest key once more.
+    Where the session's shuffle partitions would hold more than
+    ``rows_per_task`` rows each, the rows are dealt to more tasks.
     """
 
     sample_fraction: float = 0.001
-    rows_per_chunk: int = 2_000_000
+    rows_per_chunk: int = 500_000
     seed: int = 7
+    rows_per_task: int = 500_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "SkewConfig":
@@ -101,4 +106,5 @@ class SkewConfig:
             sample_fraction=float(get("dimhistory.skew.sampleFraction", str(cls.sample_fraction))),
             rows_per_chunk=int(get("dimhistory.skew.rowsPerChunk", str(cls.rows_per_chunk))),
             seed=int(get("dimhistory.skew.seed", str(cls.seed))),
+            rows_per_task=int(get("dimhistory.skew.rowsPerTask", str(cls.rows_per_task))),
         )

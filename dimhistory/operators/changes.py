@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.config import SkewConfig
 from dimhistory.functions.compare import same_values
-from dimhistory.operators.ordered import assign_chunks, drop_chunks, with_next, with_prev
+from dimhistory.operators.ordered import assign_chunks, drop_chunks, more_tasks, with_next, with_prev
 
 START_AT = "__START_AT"
 END_AT = "__END_AT"
@@ -85,17 +85,19 @@ def valid_events(events: DataFrame, keys: Names, sequence_by: Sequencing) -> Dat
 
 def collapse_events(events: DataFrame, keys: Sequence[str], sequence: Sequence[str],
                     is_delete: Column, tie_breaker: str | None,
-                    conflict_message: str) -> DataFrame:
+                    conflict_message: str, rows: int, skew: SkewConfig | None = None) -> DataFrame:
     """One event per (key, sequence), keeping all columns plus the delete flag.
 
     Rows equal in every column count once. Without a tie-breaker, two rows
     that still differ fail the job; with one, the largest value wins.
+    ``rows`` is the number of events.
     """
     columns = events.columns
     row = F.struct(*[F.col(c) for c in columns], is_delete.alias(_DELETE))
     group = [*keys, *sequence]
     # Rows are sorted to be grouped. After the shuffle a task sorts its share of them, before it a whole split of a file.
-    events = events.repartition(*group)
+    dealt = more_tasks(events, rows, group, skew or SkewConfig.from_session(events.sparkSession))
+    events = events.repartition(*group) if dealt is events else dealt
     if tie_breaker is not None:
         agg = events.groupBy(*group).agg(F.max_by(row, F.col(tie_breaker)).alias(_ROW))
     else:
@@ -143,9 +145,10 @@ def apply_changes(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
     payload, carry = list(payload), list(carry)
 
     events = valid_events(events, keys, seq)
+    rows = events.count()
     collapsed = collapse_events(
         events, keys, seq, is_delete, tie_breaker,
-        f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker")
+        f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker", rows, skew)
 
     if scd_type == 1:
         latest = (collapsed.groupBy(*keys)
@@ -156,7 +159,7 @@ def apply_changes(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
         raise ValueError("scd_type must be 1 or 2")
 
     chunked = assign_chunks(collapsed.select(*keys, *seq, *payload, *carry, _DELETE), keys, seq[0], skew,
-                            sample_from=events)
+                            sample_from=events, rows=rows)
     prev = {f"__dh_prev_{i}": F.col(c) for i, c in enumerate(payload)}
     prev["__dh_prev_delete"] = F.col(_DELETE)
     marked = with_prev(chunked, keys, seq, prev)
@@ -182,9 +185,10 @@ def latest_state(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
         if deletes is None:
             deletes = F.col(CHANGE_TYPE) == "delete"
     is_delete = F.coalesce(deletes, F.lit(False)) if deletes is not None else F.lit(False)
+    events = valid_events(events, keys, seq)
     collapsed = collapse_events(
-        valid_events(events, keys, seq), keys, seq, is_delete, tie_breaker,
-        f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker")
+        events, keys, seq, is_delete, tie_breaker,
+        f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker", events.count())
     latest = (collapsed.groupBy(*keys)
               .agg(F.max_by(F.struct(*columns, _DELETE), F.struct(*seq)).alias(_ROW)))
     return (latest.where(~F.col(f"{_ROW}.{_DELETE}"))

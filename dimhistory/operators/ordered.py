@@ -11,7 +11,8 @@ ranges of the ordering column ("chunks"):
    them range boundaries from ``percentile_approx``, as many as its size needs.
    The boundary table has about one value per ``rows_per_chunk`` rows and is pinned with ``checkpoint()`` so every later branch of the
    plan sees the same boundaries. Each row gets ``CHUNK``, a monotone
-   function of its ordering value, and ``HOT``.
+   function of its ordering value, and ``HOT``. Rows are dealt to more tasks
+   than the session's shuffles have where each would hold too many of them.
 2. ``with_prev``/``with_next`` run the window over ``(key, chunk)``, then
    repair the first (last) row of every chunk of a split key from the last
    (first) row of the neighbouring non-empty chunk. The repair table has one
@@ -45,8 +46,15 @@ def _orderable_for_quantiles(df: DataFrame, column: str) -> bool:
     return isinstance(dtype, (NumericType, DateType, TimestampType, TimestampNTZType))
 
 
+def more_tasks(df: DataFrame, rows: int, columns: Sequence[str], skew: SkewConfig) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt by ``columns`` to as many tasks as it needs if a usual shuffle has fewer."""
+    tasks = math.ceil(rows / skew.rows_per_task)
+    return df.repartition(tasks, *columns) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
-                  skew: SkewConfig | None = None, sample_from: DataFrame | None = None) -> DataFrame:
+                  skew: SkewConfig | None = None, sample_from: DataFrame | None = None,
+                  rows: int | None = None) -> DataFrame:
     """Add ``CHUNK`` and ``HOT`` columns splitting heavy keys by ``order_col``.
 
     Rows of one key with equal ``order_col`` always share a chunk, and a
@@ -56,15 +64,18 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     ``sample_from`` (default ``df``) is what split points are estimated from.
     Pass the raw input when ``df`` is derived from it by a shuffle (an
     aggregation, say): the estimate then costs one pruned scan of the key and
-    order columns instead of running that shuffle a second time.
+    order columns instead of running that shuffle a second time. ``rows`` is
+    its number of rows, where known.
     """
     keys = list(keys)
     skew = skew or SkewConfig.from_session(df.sparkSession)
-    if skew.sample_fraction <= 0 or not _orderable_for_quantiles(df, order_col):
-        return df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
     source = df if sample_from is None else sample_from
-    if source.count() <= skew.rows_per_chunk:  # no key can be heavy, so the plan needs no repairs
-        return df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
+    rows = source.count() if rows is None else rows
+    whole = df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
+    if skew.sample_fraction <= 0 or not _orderable_for_quantiles(df, order_col):
+        return more_tasks(whole, rows, [*keys, CHUNK], skew)
+    if rows <= skew.rows_per_chunk:  # no key can be heavy, so the plan needs no repairs
+        return more_tasks(whole, rows, [*keys, CHUNK], skew)
 
     fraction = min(1.0, skew.sample_fraction)
     min_hits = max(2, math.ceil(skew.rows_per_chunk * fraction))
@@ -90,13 +101,15 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
             F.filter("__dh_q", lambda x, i: ((i + 1) % stride) == 0)).alias(_SPLITS))
     )
     splits = pin(splits)
-    joined = df.join(splits, keys, "left")
+    # A few rows at most: one per key of more than ``rows_per_chunk`` rows. A shuffled join would put such a key into one task.
+    joined = df.join(F.broadcast(splits), keys, "left")
     position = F.size(F.filter(F.col(_SPLITS), lambda s: s <= F.col(order_col)))
-    return (joined
-            .withColumns({CHUNK: F.coalesce(position, F.lit(0)),
-                          HOT: F.col(_SPLITS).isNotNull()})
-            .drop(_SPLITS)
-            .select(*df.columns, CHUNK, HOT))
+    chunked = (joined
+               .withColumns({CHUNK: F.coalesce(position, F.lit(0)),
+                             HOT: F.col(_SPLITS).isNotNull()})
+               .drop(_SPLITS)
+               .select(*df.columns, CHUNK, HOT))
+    return more_tasks(chunked, rows, [*keys, CHUNK], skew)
 
 
 def _scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

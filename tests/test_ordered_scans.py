@@ -143,3 +143,13 @@ def test_events_are_sorted_after_their_shuffle_only(spark, tmp_path):
     for tie_breaker in ("t", None):
         plan = apply_changes(events, "k", "s", payload=["v"], tie_breaker=tie_breaker)._jdf.queryExecution().executedPlan().toString()
         assert "Sort" not in plan[plan.rindex("Exchange "):]
+
+
+def test_tasks_hold_few_rows_however_many_there_are(spark):
+    skew = SkewConfig(sample_fraction=1.0, rows_per_chunk=50, rows_per_task=50)
+    rows = spark.range(8000).selectExpr("IF(id % 2 = 0, -1, id) AS k", "id AS s", "CAST(id AS STRING) AS v")
+    chunked = assign_chunks(rows, ["k"], "s", skew)
+    assert chunked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
+    versions = apply_changes(rows, "k", "s", payload=["v"], skew=skew)
+    assert versions.count() == 8000
+    assert versions.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
