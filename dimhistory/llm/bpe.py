@@ -16,13 +16,16 @@ characters are no borders: the words around them are encoded as one piece.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
 import string
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ ENTRY_BYTES = 160  # what a kept piece takes beside its text and ids
 
 _SPACE, _INNER = 0x20, b"\xff"  # a space that is no border is held as a byte that UTF-8 never uses
 _OTHER, _LETTER = 0, 127
+_UNKNOWN, _WORD, _MARK, _GAP = range(4)  # kinds of ASCII characters for the merges
 # Side of a border by its byte: printable ASCII as it is, two-byte letters (Latin, Cyrillic) as one kind.
 _LEADS = np.zeros(256, bool)
 _LEADS[[*range(0xC3, 0xCB), 0xD0, 0xD1]] = True
@@ -41,6 +45,16 @@ _SIDE = np.where((np.arange(256) > 0x20) & (np.arange(256) < 0x7F), np.arange(25
 _NEXT = np.where(_LEADS, _LETTER, _SIDE)
 
 
+def _runs(text: str, size: int = 2000) -> Iterator[str]:
+    """Cut a text after a "! " about every ``size`` characters; the tokenizer is slower on long texts."""
+    start = 0
+    while start < len(text):
+        end = text.find("! ", start + size) + 2
+        end = end if end > 1 else len(text)
+        yield text[start:end]
+        start = end
+
+
 class ChunkEncoder:
     """Encodes texts exactly as the tokenizer does, chunk by chunk."""
 
@@ -95,7 +109,14 @@ class ChunkEncoder:
             marks = ""
         letters = "".join(map(chr, self.forms))
         self.simple = re.compile(f"[{re.escape(letters + marks)}]+")
-        self.pieces = re.compile(f"[{re.escape(letters)}]+|[{re.escape(marks or letters)}]+")
+        one, two = f"[{re.escape(letters)}]", f"[{re.escape(marks)}]"
+        self.meet = re.compile(f"(?<={one})(?={two})|(?<={two})(?={one})" if marks else "(?!)")
+        self.kinds, self.ascii_forms = np.full(256, _UNKNOWN, np.uint8), np.arange(256, dtype=np.uint8)
+        self.kinds[_SPACE] = _GAP
+        self.kinds[list(marks.encode())] = _MARK
+        for letter, form in self.forms.items():
+            if letter < 128 and len(form) == 1 and form.isascii():
+                self.kinds[letter], self.ascii_forms[letter] = _WORD, ord(form)
         bare = Tokenizer.from_str(json.dumps(parts | {
             "normalizer": None, "pre_tokenizer": None, "truncation": None, "padding": None, "added_tokens": []}))
         bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
@@ -109,22 +130,65 @@ class ChunkEncoder:
         return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words that follow a space."""
-        simple, texts = [], []
-        for word in words if self.bare else []:
-            text = word.decode(errors="replace")
-            if self.simple.fullmatch(text):
-                simple.append(word)
-                texts.append(self.prefix + " ".join(self.pieces.findall(text)).translate(self.forms))
+        """Ids of words that follow a space. Each word is given with the space after it."""
+        simple, other, texts = [], [] if self.bare else words, []
+        if self.bare:
+            wide = [w for w in words if not w.isascii()]
+            for group, read in ((wide, self._read_wide), ([w for w in words if w.isascii()] if wide else words, self._read_ascii)):
+                if group:
+                    known, text = read(group)
+                    simple += itertools.compress(group, known)
+                    other += itertools.compress(group, [not k for k in known])
+                    texts += _runs(text)
         out = {}
         if simple:  # many at once, with a mark after each: a call for each takes longer than its merges
-            coded = self.bare.encode_batch_fast([" ! ".join(texts)], add_special_tokens=False)[0]
-            ids = np.array(coded.ids, np.int32)
+            if self.prefix:
+                texts = [self.prefix + t[:-2].replace("! ", f"! {self.prefix}") + "! " for t in texts]
+            coded = self.bare.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(c.ids, np.int32) for c in coded])
             ends = np.flatnonzero(ids == self.end).tolist()
             raw = ids.tobytes()
-            out = {w: raw[4 * a + 4:4 * b] for w, a, b in zip(simple, [-1, *ends], [*ends, len(ids)], strict=True)}
-        other = [w for w in words if w not in out]
-        return out | dict(zip(other, self._plain([b" " + w for w in other]), strict=True))
+            out = {w: raw[4 * a + 4:4 * b] for w, a, b in zip(simple, [-1, *ends[:-1]], ends, strict=True)}
+        out.update(zip(other, self._plain([b" " + w[:-1] for w in other]), strict=True))
+        return out
+
+    def _read_wide(self, words: list[bytes]) -> tuple[list[bool], str]:
+        """Which words have only known letters and marks, and the pieces of these as one text with "! " after each word."""
+        texts = b"".join(words).decode(errors="replace").split(" ")[:-1]
+        known = [bool(self.simple.fullmatch(t)) for t in texts]
+        text = " ! ".join([*itertools.compress(texts, known), ""])
+        return known, self.meet.sub(" ", text).translate(self.forms)
+
+    def _read_ascii(self, words: list[bytes]) -> tuple[list[bool], str]:
+        """As ``_read_wide``, for many words of ASCII at a time."""
+        data = np.frombuffer(b"! ".join([*words, b""]), np.uint8)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        ends = np.cumsum(lengths)
+        kind = self.kinds[data]
+        kind[ends - 2] = _GAP
+        known = np.ones(len(words), bool)
+        known[np.searchsorted(ends, np.flatnonzero(kind == _UNKNOWN), "right")] = False
+        if not known.all():
+            kept = np.repeat(known, lengths)
+            data, kind = data[kept], kind[kept]
+        meet = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] != _GAP) & (kind[:-1] != _GAP)) + 1
+        return known.tolist(), np.insert(self.ascii_forms[data], meet, _SPACE).tobytes().decode()
+
+    def _encode_chunks(self, chunks: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of chunks, put together from their words; each distinct word is looked up once."""
+        if not chunks:
+            return {}
+        text = b" ".join([*chunks, b""])
+        starts = np.r_[0, np.flatnonzero(np.frombuffer(text, np.uint8) == _SPACE) + 1]
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(text)]).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
+        self._keep(self.words, self._encode_words([w for w in distinct if w not in self.words]))
+        ids = pa.array([*map(self.words.__getitem__, distinct)], pa.large_binary()).take(words.indices)
+        _, places, raw = ids.buffers()
+        ends = np.searchsorted(starts, np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)) + 1))
+        ends = np.frombuffer(places, np.int64)[ids.offset + ends].tolist()
+        raw = raw.to_pybytes() if raw else b""
+        return {c: raw[a:b] for c, a, b in zip(chunks, [0, *ends[:-1]], ends, strict=True)}
 
     def _try_border(self, text: bytes, at: int) -> bool:
         """Whether encoding the words around the space at ``at`` as one gives exactly the ids of both."""
@@ -176,10 +240,7 @@ class ChunkEncoder:
                 self.held[id(known)] = 0
         cuts = [self.cut(t) for t in texts]
         unseen = set().union(*[later for _, later in cuts]).difference(self.chunks)
-        parts = {chunk: chunk.split(b" ") for chunk in unseen}
-        self._keep(self.words, self._encode_words(list(set().union(*parts.values()).difference(self.words))))
-        word = self.words.__getitem__
-        self._keep(self.chunks, {chunk: b"".join(map(word, words)) for chunk, words in parts.items()})
+        self._keep(self.chunks, self._encode_chunks(list(unseen)))
         chunk = self.chunks.__getitem__
         starts = self._plain([first for first, _ in cuts])
         return [np.frombuffer(start + b"".join(map(chunk, later)), np.int32)

@@ -78,3 +78,20 @@ def test_digests(spark, tmp_path):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(plain.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    encoder = _encoder("word_bpe_49k.json")
+    encoder.words = Counted()
+    encoder.held[id(encoder.words)] = 0
+    r = random.Random(3)
+    text = " ".join(r.choice(["one", "Two", "drei,", "vier4", "cinq!", "sechs'", "siète"]) for _ in range(5000))
+    assert encoder.encode([text.encode()])[0].tolist() == _plain("word_bpe_49k.json").encode(text, add_special_tokens=False).ids
+    assert encoder.words.lookups == 7
