@@ -2,9 +2,9 @@
 
 A rolling hash over the bytes before each word border cuts a text into chunks
 of about 32 words. Cuts depend on the content alone, so a passage that many
-documents share is cut alike in all of them and is encoded once by a Python
-worker, which keeps recent chunks as long as it lives. A chunk not seen before
-is put together from its words, which are kept in the same way.
+documents share is cut alike in all of them and is encoded once by a task,
+which keeps recent chunks. A chunk not seen before is put together from its
+words, which are kept in the same way.
 
 Chunks and words may only be joined where the tokenizer itself would cut.
 Tokenizers decide that from the characters on both sides, so the first time two
@@ -15,6 +15,7 @@ characters are no borders: the words around them are encoded as one piece.
 
 from __future__ import annotations
 
+import copy
 import functools
 import itertools
 import json
@@ -76,6 +77,10 @@ class ChunkEncoder:
         self._find_bare_form(parts)
         same = self._plain([b"a  b", b"a\n\nb", b"a \nb", b"a\n b"])
         self.lines_are_spaces = len(set(same)) == 1 and self._plain([b"a b"]) == self._plain([b"a\nb"])
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without any kept words and chunks."""
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[bytes, bytes] = {}
         self.held = {id(self.chunks): 0, id(self.words): 0}
@@ -257,11 +262,22 @@ class ChunkEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def worker_encoder(tokenizer_json: str) -> ChunkEncoder:
-    """The encoder of this Python process, with all it has kept from earlier tasks."""
+def _loaded(tokenizer_json: str) -> ChunkEncoder:
     return ChunkEncoder(tokenizer_json)
 
 
+def task_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """An encoder for one task.
+
+    The tokenizer stays in the Python process for later tasks. Kept words and
+    chunks go with the task: a process that Spark reuses would else hold them
+    through jobs that encode nothing.
+    """
+    encoder = copy.copy(_loaded(tokenizer_json))
+    encoder.forget()
+    return encoder
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids``, and ``decoded``, the text that the ids decode to.
 
@@ -274,7 +290,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def prepare():
-        encoder = worker_encoder(shared.value)
+        encoder = task_encoder(shared.value)
 
         def work(texts):
             ids = encoder.encode([t or b"" for t in texts])

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.llm.bpe import worker_encoder
+from dimhistory.llm.bpe import task_encoder
 from dimhistory.llm.text import slices
 
 SENTENCE_CUT, INNER_CUT = 24, 96  # penalties, in tokens of padding
@@ -162,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, width: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = worker_encoder(shared.value)
+        encoder = task_encoder(shared.value)
         size = encoder.tokenizer.get_vocab_size()
         ends = sentence_ends([encoder.tokenizer.id_to_token(i) or "" for i in range(size)])
         ends = np.r_[ends, np.zeros(max(0, end_id + 1 - size), bool)]

@@ -95,3 +95,13 @@ def test_a_repeated_word_is_looked_up_once():
     text = " ".join(r.choice(["one", "Two", "drei,", "vier4", "cinq!", "sechs'", "siète"]) for _ in range(5000))
     assert encoder.encode([text.encode()])[0].tolist() == _plain("word_bpe_49k.json").encode(text, add_special_tokens=False).ids
     assert encoder.words.lookups == 7
+
+
+def test_kept_words_go_with_their_task():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    first = bpe.task_encoder(tokenizer)
+    first.encode([b"some words of one document " * 40])
+    second = bpe.task_encoder(tokenizer)
+    assert first.words and first.chunks and not second.words and not second.chunks
+    assert second.tokenizer is first.tokenizer
