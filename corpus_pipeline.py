@@ -27,8 +27,9 @@ def _vocabulary() -> str:
 
 
 def _hand_over_few_rows(spark: SparkSession) -> None:
-    """Let the session send whole texts to Python in batches of a few MB; by default a batch has 10,000 rows."""
+    """Let the session send whole texts to Python in batches of a few MB; by default a batch has 10,000 rows or 64 MB."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def _apart(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:

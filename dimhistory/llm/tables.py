@@ -11,6 +11,7 @@ from dimhistory.config import job_root
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -51,6 +52,12 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, _CLEANUP, "true", "false")
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Hand rows to Python a thousand at a time in queries run in this block, for rows that hold whole texts or sets."""
-    return _setting(spark, _BATCH_ROWS, "1000", "10000")
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python a thousand or about 4 MB at a time in queries run in this block, for rows that hold whole texts or sets.
+
+    Each running task has its batch in memory several times, in the JVM and in Python. Spark's own
+    limit is 64 MB, which long texts and their near copies reach where they follow one another.
+    """
+    with _setting(spark, _BATCH_ROWS, "1000", "10000"), _setting(spark, _BATCH_BYTES, "4m", "64m"):
+        yield

@@ -4,10 +4,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dimhistory.config import PREFIX, ensure_checkpoint_dir
 from dimhistory.llm.near_duplicates import keep_one_per_group, near_duplicates, shingle_set, tile_keys
+from dimhistory.llm.tables import small_batches
 
 SCHEMA = "doc_id bigint, text string, n bigint, tiles string"
 
@@ -79,6 +82,18 @@ def test_large_steps_go_in_turns_and_leave_no_tiles(spark, monkeypatch):
     assert [spark.read.parquet(str(path)).columns for path in left] == [["doc_id", "n", "content", "bits"]]
 
 
+def test_long_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    long = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    with small_batches(spark):
+        got = long.mapInArrow(sizes, "n bigint, size bigint").collect()
+    assert sum(r.n for r in got) == 300
+    assert max(r.size for r in got) < 5_000_000
+
+
 def test_linked_sets_share_a_tile():
     r = random.Random(5)
     for _ in range(3000):
