user_erasure: join the deleted users' ids from a stored table

Symptom: Cleaning the stored events and their history shuffled both tables in full, though few users are deleted.
Evidence: The ids came from a checkpoint, whose size Spark does not know, so it planned a sort-merge join: 250 MB shuffled for 13,642 ids over 2.05 million events.
Fix: The ids are written as a small table. Spark knows its size and broadcasts it while it is below its usual threshold; above that it joins as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 712 s, shuffle 7.52 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.89 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3977 -> 2924 s, shuffle 37.56 -> 10.98 GB, spill 0.00 -> 0.00 GB, read 36.99 -> 41.32 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 571 -> 470 MB; with hot keys, at 1 GB of input CPU 1006 -> 731 s, shuffle 8.38 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.92 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimhistory.config import job_root, pin
+from dimhistory.config import job_root
 from dimhistory.functions.dates import utc_date
 from dimhistory.operators import changes
 from dimhistory.operators.dominance import count_overtaking
@@ -121,17 +121,21 @@ def erase_deleted_users(spark: SparkSession, events: DataFrame, root: str) -> di
 
     A table keeps its old version until the new one is complete, and a run that
     was stopped goes on with the tables not yet cleaned. Old versions still hold
-    the data: delete their folders once no reader needs them.
+    the data: delete their folders once no reader needs them. The ids of the
+    deleted users are kept in a table of their own.
     """
     tables = {name: VersionedTable(spark, f"{root}/{name}") for name in ("events", "history", "quarantine")}
     stored = {"events": lambda: events, "history": lambda: history(events), "quarantine": lambda: quarantine(events)}
     for name, table in tables.items():
         if not table.exists():
             table.write(stored[name](), "stored")
-    gone = pin(last_deletes(tables["events"].read()).select(KEY))
+    # Spark knows the size of a stored table, so while these ids are few it shuffles none of the tables to be cleaned.
+    gone = VersionedTable(spark, f"{root}/gone")
+    if not gone.exists():
+        gone.write(last_deletes(tables["events"].read()).select(KEY))
     for table in tables.values():
         if "erased" not in table.labels():
-            table.write(erase(table.read(), gone), "erased")
+            table.write(erase(table.read(), gone.read()), "erased")
     return tables
 
 

@@ -86,3 +86,16 @@ def test_erasure_keeps_everybody_elses_data(spark, run_root):
         assert_same_rows(spark_rows(tables[name].read(), columns), want, name)
     again = users.erase_deleted_users(spark, clean, f"{run_root}/again")
     assert_same_rows(spark_rows(again["events"].read()), spark_rows(clean), "erased twice")
+
+
+def test_erasure_shuffles_no_table_for_a_few_deleted_users(spark, run_root):
+    events = spark.createDataFrame([(1, 1, 1, "INSERT", "x"), (2, 1, 2, "DELETE", "y"), (3, 2, 1, "INSERT", "x"), (4, None, 3, None, "z"), (5, 1, None, None, "w")],
+                                   "event_id long, userId long, sequenceNum long, operation string, city string")
+    events = events.selectExpr("*", "city AS email", "city AS plan", "city AS address", "timestamp '2024-01-01' AS ingested_at")
+    tables = users.erase_deleted_users(spark, events, run_root)
+    assert_same_rows(spark_rows(tables["events"].read(), ["event_id", "city"]), [(1, None), (2, None), (3, "x"), (4, "z"), (5, None)])
+    gone = spark.read.parquet(*[e["path"] for e in users.VersionedTable(spark, f"{run_root}/gone").ledger()])
+    plan = users.erase(tables["events"].read(), gone)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    again = users.erase_deleted_users(spark, events, run_root)
+    assert all(len(t.ledger()) == 2 for t in again.values())
