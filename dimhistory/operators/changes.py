user_history_stream_scd2: build versions with one shuffle and fewer scans

Symptom: Building a Type 2 history read the stored events four times and shuffled and sorted them twice; where a heavy key was split, whole steps ran again for its repairs.
Evidence: Event log, 2.05 million events: separate scans to count events, find heavy keys and place split points, then one shuffle by key and sequence and another by key.
Fix: One sample gives the size and the heavy keys; split points are looked for only if a key is heavy. Events are dealt by key and range before equal sequences are collapsed, so the collapse and both ordered scans share a shuffle and a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 577 s, shuffle 7.37 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.50 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3359 -> 2203 s, shuffle 36.61 -> 23.60 GB, spill 0.00 -> 0.00 GB, read 24.73 -> 27.80 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 952 -> 520 s, shuffle 8.26 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -16,7 +16,8 @@
    sequence puts them.
 
 Steps 3 and 4 are ordered scans per key (``operators.ordered``) that split
-heavy keys across tasks; step 2 groups rows dealt by key and sequence.
+heavy keys across tasks. Step 2 groups the rows as they are dealt for these
+scans, so that Type 2 shuffles the events once.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.config import SkewConfig
 from dimhistory.functions.compare import same_values
-from dimhistory.operators.ordered import assign_chunks, drop_chunks, more_tasks, with_next, with_prev
+from dimhistory.operators.ordered import assign_chunks, deal, drop_chunks, with_next, with_prev
 
 START_AT = "__START_AT"
 END_AT = "__END_AT"
@@ -83,30 +84,25 @@ def valid_events(events: DataFrame, keys: Names, sequence_by: Sequencing) -> Dat
     return events.where(cond)
 
 
-def collapse_events(events: DataFrame, keys: Sequence[str], sequence: Sequence[str],
-                    is_delete: Column, tie_breaker: str | None,
-                    conflict_message: str, rows: int, skew: SkewConfig | None = None) -> DataFrame:
-    """One event per (key, sequence), keeping all columns plus the delete flag.
+def collapse_events(events: DataFrame, group: Sequence[str], tie_breaker: str | None, conflict_message: str) -> DataFrame:
+    """One event per ``group`` (key and sequence), keeping all columns.
 
     Rows equal in every column count once. Without a tie-breaker, two rows
     that still differ fail the job; with one, the largest value wins.
-    ``rows`` is the number of events.
+    Rows are sorted to be grouped, so they should be dealt to tasks before.
     """
-    columns = events.columns
-    row = F.struct(*[F.col(c) for c in columns], is_delete.alias(_DELETE))
-    group = [*keys, *sequence]
-    # Rows are sorted to be grouped. After the shuffle a task sorts its share of them, before it a whole split of a file.
-    dealt = more_tasks(events, rows, group, skew or SkewConfig.from_session(events.sparkSession))
-    events = events.repartition(*group) if dealt is events else dealt
+    columns = [c for c in events.columns if c not in group]
+    row = F.struct(*columns)
     if tie_breaker is not None:
-        agg = events.groupBy(*group).agg(F.max_by(row, F.col(tie_breaker)).alias(_ROW))
+        # Events without a tie-breaker value count only beside one that has it.
+        agg = events.groupBy(*group).agg(F.max_by(row, F.col(tie_breaker)).alias(_ROW)).where(F.col(_ROW).isNotNull())
     else:
         agg = (events.groupBy(*group)
                .agg(F.min(row).alias("__dh_lo"), F.max(row).alias("__dh_hi"))
                .select(*group, F.when(F.col("__dh_lo").eqNullSafe(F.col("__dh_hi")), F.col("__dh_lo"))
                        .otherwise(F.raise_error(F.lit(conflict_message))).alias(_ROW)))
-    return agg.select(*[F.col(f"{_ROW}.{c}").alias(c) for c in columns],
-                      F.col(f"{_ROW}.{_DELETE}").alias(_DELETE))
+    # The groups' own columns keep the order of the rows known, so that later steps don't sort again.
+    return agg.select(*group, *[F.col(f"{_ROW}.{c}").alias(c) for c in columns])
 
 
 def apply_changes(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
@@ -144,22 +140,23 @@ def apply_changes(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
         payload = [c for c in events.columns if c not in skip]
     payload, carry = list(payload), list(carry)
 
-    events = valid_events(events, keys, seq)
-    rows = events.count()
-    collapsed = collapse_events(
-        events, keys, seq, is_delete, tie_breaker,
-        f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker", rows, skew)
+    if scd_type not in (1, 2):
+        raise ValueError("scd_type must be 1 or 2")
+    events = valid_events(events, keys, seq).withColumn(_DELETE, is_delete)
+    skew = skew or SkewConfig.from_session(events.sparkSession)
+    conflict = f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker"
 
     if scd_type == 1:
-        latest = (collapsed.groupBy(*keys)
+        group = [*keys, *seq]
+        latest = (collapse_events(deal(events, events.count(), group, skew), group, tie_breaker, conflict).groupBy(*keys)
                   .agg(F.max_by(F.struct(*payload, *carry, _DELETE), F.struct(*seq)).alias(_ROW)))
         return (latest.where(~F.col(f"{_ROW}.{_DELETE}"))
                 .select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in [*payload, *carry]]))
-    if scd_type != 2:
-        raise ValueError("scd_type must be 1 or 2")
 
-    chunked = assign_chunks(collapsed.select(*keys, *seq, *payload, *carry, _DELETE), keys, seq[0], skew,
-                            sample_from=events, rows=rows)
+    if tie_breaker is not None:  # without one, events must be equal in every column to count as copies
+        events = events.select(*dict.fromkeys([*keys, *seq, *payload, *carry, tie_breaker, _DELETE]))
+    chunked = assign_chunks(events, keys, seq[0], skew, collapse=lambda dealt, columns: collapse_events(
+        dealt, [*columns, *seq], tie_breaker, conflict))
     prev = {f"__dh_prev_{i}": F.col(c) for i, c in enumerate(payload)}
     prev["__dh_prev_delete"] = F.col(_DELETE)
     marked = with_prev(chunked, keys, seq, prev)
@@ -185,10 +182,10 @@ def latest_state(events: DataFrame, keys: Names, sequence_by: Sequencing, *,
         if deletes is None:
             deletes = F.col(CHANGE_TYPE) == "delete"
     is_delete = F.coalesce(deletes, F.lit(False)) if deletes is not None else F.lit(False)
-    events = valid_events(events, keys, seq)
-    collapsed = collapse_events(
-        events, keys, seq, is_delete, tie_breaker,
-        f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker", events.count())
+    events = valid_events(events, keys, seq).withColumn(_DELETE, is_delete)
+    group = [*keys, *seq]
+    collapsed = collapse_events(deal(events, events.count(), group, SkewConfig.from_session(events.sparkSession)), group, tie_breaker,
+                                f"distinct events share key {keys} and sequence {seq}; pass a tie_breaker")
     latest = (collapsed.groupBy(*keys)
               .agg(F.max_by(F.struct(*columns, _DELETE), F.struct(*seq)).alias(_ROW)))
     return (latest.where(~F.col(f"{_ROW}.{_DELETE}"))

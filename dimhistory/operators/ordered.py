@@ -25,7 +25,7 @@ The answer never depends on the sample; only the balance does.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,9 +52,15 @@ def more_tasks(df: DataFrame, rows: int, columns: Sequence[str], skew: SkewConfi
     return df.repartition(tasks, *columns) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
 
 
+def deal(df: DataFrame, rows: int, columns: Sequence[str], skew: SkewConfig) -> DataFrame:
+    """``df`` dealt by ``columns`` to the tasks of a usual shuffle, or to more where its ``rows`` need them."""
+    dealt = more_tasks(df, rows, columns, skew)
+    return df.repartition(*columns) if dealt is df else dealt
+
+
 def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
                   skew: SkewConfig | None = None, sample_from: DataFrame | None = None,
-                  rows: int | None = None) -> DataFrame:
+                  collapse: Callable[[DataFrame, list[str]], DataFrame] | None = None) -> DataFrame:
     """Add ``CHUNK`` and ``HOT`` columns splitting heavy keys by ``order_col``.
 
     Rows of one key with equal ``order_col`` always share a chunk, and a
@@ -64,18 +70,22 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     ``sample_from`` (default ``df``) is what split points are estimated from.
     Pass the raw input when ``df`` is derived from it by a shuffle (an
     aggregation, say): the estimate then costs one pruned scan of the key and
-    order columns instead of running that shuffle a second time. ``rows`` is
-    its number of rows, where known.
+    order columns instead of running that shuffle a second time.
+
+    ``collapse(rows, columns)`` may make one row of those that share key and
+    ``order_col``. It gets the rows dealt to tasks by ``columns``, so a grouping by
+    these and ``order_col`` needs no shuffle, and neither do the scans after it.
     """
     keys = list(keys)
     skew = skew or SkewConfig.from_session(df.sparkSession)
     source = df if sample_from is None else sample_from
-    rows = source.count() if rows is None else rows
-    whole = df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
+
+    def unsplit(rows: int) -> DataFrame:
+        whole = more_tasks(df, rows, keys, skew) if collapse is None else collapse(deal(df, rows, keys, skew), keys)
+        return whole.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
+
     if skew.sample_fraction <= 0 or not _orderable_for_quantiles(df, order_col):
-        return more_tasks(whole, rows, [*keys, CHUNK], skew)
-    if rows <= skew.rows_per_chunk:  # no key can be heavy, so the plan needs no repairs
-        return more_tasks(whole, rows, [*keys, CHUNK], skew)
+        return unsplit(source.count())
 
     fraction = min(1.0, skew.sample_fraction)
     min_hits = max(2, math.ceil(skew.rows_per_chunk * fraction))
@@ -84,11 +94,18 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
         not_null = not_null & F.col(k).isNotNull()
     sample = (source.select(*keys, order_col).where(not_null)
               .sample(withReplacement=False, fraction=fraction, seed=skew.seed))
-    hot = (sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__dh_hits"))
-           .where(F.col("__dh_hits") >= min_hits))
-    hot = pin(hot)
+
+    def hits(sampled: DataFrame) -> DataFrame:
+        return sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("__dh_hits"))
+
+    seen, largest = hits(sample).agg(F.coalesce(F.sum("__dh_hits"), F.lit(0)), F.coalesce(F.max("__dh_hits"), F.lit(0))).first()
+    rows = math.ceil(seen / fraction)
+    if largest <= min_hits:  # no key is heavy, so the plan needs no repairs
+        return unsplit(rows)
+    sample = pin(sample)
+    hot = hits(sample).where(F.col("__dh_hits") > min_hits)
     # As many ranges as the largest key needs; smaller keys use every n-th of them.
-    grid_size = max(2, math.ceil((hot.agg(F.max("__dh_hits")).first()[0] or 0) / min_hits))
+    grid_size = math.ceil(largest / min_hits)
     grid = [i / grid_size for i in range(1, grid_size)]
     chunks = F.least(F.lit(grid_size), F.ceil(F.col("__dh_hits") / F.lit(min_hits)))
     stride = F.ceil(F.lit(grid_size) / chunks)
@@ -96,7 +113,6 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
         sample.join(hot, keys)
         .groupBy(*keys, "__dh_hits")
         .agg(F.percentile_approx(order_col, grid, max(10_000, 10 * grid_size)).alias("__dh_q"))
-        .where(chunks > 1)
         .select(*keys, F.array_distinct(
             F.filter("__dh_q", lambda x, i: ((i + 1) % stride) == 0)).alias(_SPLITS))
     )
@@ -109,7 +125,9 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
                              HOT: F.col(_SPLITS).isNotNull()})
                .drop(_SPLITS)
                .select(*df.columns, CHUNK, HOT))
-    return more_tasks(chunked, rows, [*keys, CHUNK], skew)
+    if collapse is None:
+        return more_tasks(chunked, rows, [*keys, CHUNK], skew)
+    return collapse(deal(chunked, rows, [*keys, CHUNK], skew), [*keys, CHUNK, HOT])
 
 
 def _scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

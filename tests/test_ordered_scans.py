@@ -145,6 +145,30 @@ def test_events_are_sorted_after_their_shuffle_only(spark, tmp_path):
         assert "Sort" not in plan[plan.rindex("Exchange "):]
 
 
+def test_versions_need_one_shuffle_and_one_sort(spark, tmp_path):
+    spark.range(100).selectExpr("id AS k", "id AS s", "'a' AS v", "id AS t").write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    for skew in (SkewConfig(), SkewConfig(rows_per_task=2)):
+        for tie_breaker in ("t", None):
+            plan = apply_changes(events, "k", "s", payload=["v"], tie_breaker=tie_breaker, skew=skew)._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange ") == plan.count("- Sort ") == 1
+
+
+def test_odd_events_give_the_same_versions_however_keys_are_split(spark):
+    rows = [(1, s, "ab"[s // 3 % 2], s, "INSERT") for s in range(40)] * 2  # every event comes twice
+    rows += [(1, 7, "tie", 100, None), (1, 90, "no tie-breaker", None, "INSERT"), (1, 95, None, 101, "DELETE")]
+    rows += [(None, 5, "x", 102, "INSERT"), (1, None, "x", 103, "INSERT"), (2, 1, None, 104, None), (2, 2, None, 105, None)]
+    events = spark.createDataFrame(rows, "k long, s long, v string, t long, op string").repartition(3)
+    starts = [(s, "ab"[s // 3 % 2]) for s in range(0, 40, 3)] + [(7, "tie"), (8, "a")]
+    starts.sort()
+    ends = [s for s, _ in starts[1:]] + [95]
+    want = {(1, v, s, e) for (s, v), e in zip(starts, ends, strict=True)} | {(2, None, 1, None)}
+    for skew in (SPLIT, SkewConfig(), SkewConfig(sample_fraction=0.0)):
+        got = apply_changes(events, "k", "s", payload=["v"], apply_as_deletes="op = 'DELETE'", tie_breaker="t", skew=skew).collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
+        assert apply_changes(events.limit(0), "k", "s", payload=["v"], tie_breaker="t", skew=skew).count() == 0
+
+
 def test_tasks_hold_few_rows_however_many_there_are(spark):
     skew = SkewConfig(sample_fraction=1.0, rows_per_chunk=50, rows_per_task=50)
     rows = spark.range(8000).selectExpr("IF(id % 2 = 0, -1, id) AS k", "id AS s", "CAST(id AS STRING) AS v")
