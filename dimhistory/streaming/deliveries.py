stream_out_of_order_batches: read a micro-batch once for all its deliveries

Symptom: A micro-batch with many deliveries was read in full twice for each of them.
Evidence: Event log, 406,000 rows in 12 deliveries: 25 scans of the source, 10.1 of 19.2 million rows read.
Fix: A micro-batch with several deliveries is first stored with a folder for each, and every step reads only its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1120 -> 923 s, shuffle 4.93 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.97 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3165 -> 2260 s, shuffle 29.61 -> 25.06 GB, spill 0.00 -> 0.00 GB, read 22.14 -> 11.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1277 -> 884 s, shuffle 5.62 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.37 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 117 -> 151 MB.

@@ -54,9 +54,18 @@ class DeliveryRecorder:
         self.table = PartitionedTable(spark, f"{root}/known", PART, key)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        for number, step in open_steps(batch, self.delivery, batch_id, self.table.resume()):
+        steps = list(open_steps(batch, self.delivery, batch_id, self.table.resume()))
+        if len(steps) > 1:
+            batch = self._by_delivery(batch, batch_id)
+        for number, step in steps:
             self._record(batch.where(F.col(self.delivery) == number), number, step)
 
+    def _by_delivery(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The micro-batch, stored with a folder for each delivery, so that a step reads only its own rows."""
+        path = f"{self.root}/deliveries/batch={batch_id}"
+        batch.hint("rebalance", F.col(self.delivery)).write.mode("overwrite").partitionBy(self.delivery).parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
+
     def _record(self, rows: DataFrame, number: int, step: int) -> None:
         keys = [self.key]
         changes.invalid_events(rows, keys, self.sequence_by).write.mode("overwrite").parquet(f"{self.root}/quarantine/step={step}")

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimhistory.operators.changes import versions_sql
-from dimhistory.plans import employees, streams
+from dimhistory.plans import employees, streams, users
 from dimhistory.sources.tables import read_table
+from dimhistory.streaming.deliveries import DeliveryRecorder
 from support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 
@@ -19,13 +20,13 @@ def run_root(spark):
 
 def _history(rows):
     """All versions by the rows delivered so far, one user after another."""
-    users, out = defaultdict(dict), set()
+    by_user, out = defaultdict(dict), set()
     for r in rows:
         if r.userId is not None and r.sequenceNum is not None:
-            old = users[r.userId].get(r.sequenceNum)
+            old = by_user[r.userId].get(r.sequenceNum)
             if old is None or old.event_id < r.event_id:
-                users[r.userId][r.sequenceNum] = r
-    for user, events in users.items():
+                by_user[r.userId][r.sequenceNum] = r
+    for user, events in by_user.items():
         kept = []
         for s in sorted(events):
             state = None if events[s].operation == "DELETE" else (events[s].city, events[s].plan)
@@ -56,6 +57,24 @@ def test_versions_say_which_delivery_wrote_and_corrected_them(spark, run_root, t
     assert_same_rows(spark_rows(deliver(6, 12)), want, "after a restart")
 
 
+def test_micro_batch_is_read_as_often_for_many_deliveries_as_for_few(spark, run_root):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(i, i % 4 + 1, i % 3 or None, i, "DELETE" if i > 9 else None, "x", None) for i in range(12)]
+    schema = "event_id long, arrival_batch long, userId long, sequenceNum long, operation string, city string, plan string"
+    recorder = DeliveryRecorder(spark, run_root, users.KEY, users.SEQUENCE, users.DELIVERY, users.DELIVERY_PAYLOAD,
+                                {"apply_as_deletes": users.is_delete(), "tie_breaker": users.TIE_BREAKER})
+    recorder(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema), 0)
+    assert read.value == 2 * len(rows)
+    assert spark.read.parquet(f"{run_root}/quarantine").count() == 4
+    known = recorder.history().where("replaced_in IS NULL")
+    assert_same_rows(spark_rows(known), [(1, "x", None, 1, 10, 3, None), (2, "x", None, 2, 11, 4, None)])
+
+
 def test_the_tables_own_feed_builds_its_history(spark, run_root):
     folder = data_dir("odd")
     master, updates = read_table(spark, folder, "emp_master"), read_table(spark, folder, "emp_updates")
